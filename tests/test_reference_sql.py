@@ -1,0 +1,21 @@
+"""Each job with a DuckDB statement beside it returns exactly that statement's rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from hearth.plans import reference_sql, reference_sql_names
+from hearth.plans.catalog import JOBS
+from tests.compare import assert_same
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_sql(spark, sf_small, name):
+    df = JOBS[name](spark, sf_small)
+    assert_same(df, sf_small, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = JOBS[name](spark, odd_dir)
+    assert_same(df, odd_dir, reference_sql(name))
