@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import withdrawals
+from hearth.plans import sales, withdrawals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,4 +22,18 @@ JOBS: dict[str, Job] = {
     "withdrawal_history_null_tolerant": withdrawals.withdrawal_history_null_tolerant,
     "withdrawal_history_by_metro": withdrawals.withdrawal_history_by_metro,
     "withdrawal_report": withdrawals.withdrawal_report,
+    "solds_summary": sales.solds_summary,
+    "solds_summary_top50": sales.solds_summary_top50,
+    "solds_summary_mapped": sales.solds_summary_mapped,
+    "sold_monthly_counts": sales.sold_monthly_counts,
+    "solds_by_metro": sales.solds_by_metro,
+    "listed_on_histogram": sales.listed_on_histogram,
+    "pending_on_histogram": sales.pending_on_histogram,
+    "sold_date_coverage": sales.sold_date_coverage,
+    "sale_to_list_by_state_month": sales.sale_to_list_by_state_month,
+    "sold_reload_check": sales.sold_reload_check,
+    "estimate_accuracy_by_metro": sales.estimate_accuracy_by_metro,
+    "time_to_sale_by_market": sales.time_to_sale_by_market,
+    "agent_office_activity": sales.agent_office_activity,
+    "sales_summary_report": sales.sales_summary_report,
 }
