@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import sales, withdrawals
+from hearth.plans import markets, quality, sales, withdrawals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,4 +36,19 @@ JOBS: dict[str, Job] = {
     "time_to_sale_by_market": sales.time_to_sale_by_market,
     "agent_office_activity": sales.agent_office_activity,
     "sales_summary_report": sales.sales_summary_report,
+    "table_counts": quality.table_counts,
+    "daily_counts": quality.daily_counts,
+    "latest_dates": quality.latest_dates,
+    "missing_parcels": quality.missing_parcels,
+    "listing_sample": quality.listing_sample,
+    "unmapped_zips": quality.unmapped_zips,
+    "zips_in_many_metros": quality.zips_in_many_metros,
+    "code_format_audit": quality.code_format_audit,
+    "null_property_ids_by_week": quality.null_property_ids_by_week,
+    "snapshot_gaps": quality.snapshot_gaps,
+    "table_schema_report": quality.table_schema_report,
+    "top_zips_by_listings": quality.top_zips_by_listings,
+    "weekly_market_snapshot": markets.weekly_market_snapshot,
+    "days_on_market_by_metro": markets.days_on_market_by_metro,
+    "price_per_sqft_by_metro": markets.price_per_sqft_by_metro,
 }
