@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import markets, quality, sales, withdrawals
+from hearth.plans import markets, properties, quality, sales, withdrawals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,4 +51,14 @@ JOBS: dict[str, Job] = {
     "weekly_market_snapshot": markets.weekly_market_snapshot,
     "days_on_market_by_metro": markets.days_on_market_by_metro,
     "price_per_sqft_by_metro": markets.price_per_sqft_by_metro,
+    "common_properties": properties.common_properties,
+    "common_properties_sold_only": properties.common_properties_sold_only,
+    "find_address": properties.find_address,
+    "property_timeline": properties.property_timeline,
+    "relisted_properties": properties.relisted_properties,
+    "listing_outcomes": properties.listing_outcomes,
+    "type_changes": properties.type_changes,
+    "listing_price_changes": properties.listing_price_changes,
+    "new_listings_by_week": properties.new_listings_by_week,
+    "weekly_inventory_flow": properties.weekly_inventory_flow,
 }
