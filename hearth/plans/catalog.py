@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import markets, properties, quality, sales, withdrawals
+from hearth.plans import loads, markets, properties, quality, sales, withdrawals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +61,15 @@ JOBS: dict[str, Job] = {
     "listing_price_changes": properties.listing_price_changes,
     "new_listings_by_week": properties.new_listings_by_week,
     "weekly_inventory_flow": properties.weekly_inventory_flow,
+    "load_listings_feed": loads.load_listings_feed,
+    "load_pendings_feed": loads.load_pendings_feed,
+    "load_solds_feed": loads.load_solds_feed,
+    "weekly_load": loads.weekly_load,
+    "feed_rejects": loads.feed_rejects,
+    "feed_file_audit": loads.feed_file_audit,
+    "feed_listing_duplicates": loads.feed_listing_duplicates,
+    "delete_snapshot_week": loads.delete_snapshot_week,
+    "import_zip_metros": loads.import_zip_metros,
+    "assign_display_names": loads.assign_display_names,
+    "display_name_match_counts": loads.display_name_match_counts,
 }
