@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import loads, markets, properties, quality, sales, withdrawals
+from hearth.plans import approx, loads, markets, properties, quality, sales, withdrawals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,4 +72,8 @@ JOBS: dict[str, Job] = {
     "import_zip_metros": loads.import_zip_metros,
     "assign_display_names": loads.assign_display_names,
     "display_name_match_counts": loads.display_name_match_counts,
+    "approx_median_sold_price": approx.approx_median_sold_price,
+    "approx_distinct_properties_by_week": approx.approx_distinct_properties_by_week,
+    "approx_listing_price_quantiles": approx.approx_listing_price_quantiles,
+    "property_identity_resolution": approx.property_identity_resolution,
 }
