@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import approx, loads, markets, properties, quality, sales, withdrawals
+from hearth.plans import (approx, loads, markets, models, properties, quality, sales,
+                          withdrawals)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +77,6 @@ JOBS: dict[str, Job] = {
     "approx_distinct_properties_by_week": approx.approx_distinct_properties_by_week,
     "approx_listing_price_quantiles": approx.approx_listing_price_quantiles,
     "property_identity_resolution": approx.property_identity_resolution,
+    "sold_price_model": models.sold_price_model,
+    "withdrawal_risk_model": models.withdrawal_risk_model,
 }
