@@ -1,7 +1,7 @@
 -- Listings of a property that start after another of its listings ended.
 WITH s AS (
   SELECT property_id, listing_id, MIN(date) AS first_date, MAX(date) AS last_date,
-         arg_min(price, date) AS first_price, arg_max(price, date) AS last_price
+         arg_min_null(price, date) AS first_price, arg_max_null(price, date) AS last_price
   FROM listing_snaps WHERE property_id IS NOT NULL GROUP BY 1, 2),
 pairs AS (
   SELECT a.property_id, a.listing_id, a.first_date, a.first_price,
