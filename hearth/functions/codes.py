@@ -27,6 +27,8 @@ def load_code(c: Column) -> Column:
 def normalize_code(c: Column) -> Column:
     """Comparable form of a code: trimmed, without a trailing ``.0``, a
     five-digit ZIP+4 cut to five digits, short all-digit text zero-padded."""
-    t = F.regexp_replace(F.trim(c), r"\.0$", "")
-    t = F.when(t.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(t, 1, 5)).otherwise(t)
+    # A flat chain of replacements keeps the expression small: nested
+    # branches would repeat the whole chain in every branch.
+    t = F.regexp_replace(F.regexp_replace(F.trim(c), r"\.0$", ""),
+                         r"^([0-9]{5})-[0-9]{4}$", "$1")
     return F.when(t.rlike(r"^[0-9]{1,4}$"), F.lpad(t, 5, "0")).otherwise(t)

@@ -16,6 +16,7 @@ its component.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,10 @@ def link_keys(df: DataFrame) -> DataFrame:
     zipc = normalize_code(F.col("zip"))
     parcel = F.upper(F.trim(F.regexp_replace(F.col("parcel_number"), r"(?U)^\s+|\s+$", "")))
     address = _clean_text(F.col("street_address"))
-    parcel_key = F.when(fips.isNotNull() & parcel.isNotNull() & (parcel != ""),
-                        F.concat_ws("|", F.lit("P"), fips, parcel))
-    address_key = F.when(zipc.isNotNull() & address.isNotNull() & (address != ""),
-                         F.concat_ws("|", F.lit("A"), zipc, address))
+    # concat is NULL when any part is NULL, so each normalized value is used
+    # once and a missing code or empty text yields no key.
+    parcel_key = F.concat(F.lit("P|"), fips, F.lit("|"), F.nullif(parcel, F.lit("")))
+    address_key = F.concat(F.lit("A|"), zipc, F.lit("|"), F.nullif(address, F.lit("")))
     return (df.where(F.col("property_id").isNotNull())
             .select("property_id", F.explode(F.array(parcel_key, address_key)).alias("key"))
             .where(F.col("key").isNotNull()))
@@ -67,19 +68,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Materialize a round's edges once (persisted, then checkpointed to the
+    shared checkpoint folder so the next round starts from files)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, root)`` for every node on an edge, root the smallest node of
     its component.  ``edges`` has columns ``u`` and ``v``."""
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+    current = _settle(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
+    rounds = 0
+    while current.limit(1).count():
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        nxt = _settle(_small_star(_large_star(current)))
         changed = (nxt.exceptAll(current).limit(1).count()
                    + current.exceptAll(nxt).limit(1).count())
+        current.unpersist()
         current = nxt
+        rounds += 1
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     # Settled: every edge points from a node to its component's smallest node.
     return (current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
             .groupBy("node").agg(F.min("root").alias("root")))

@@ -45,11 +45,14 @@ def last_per_key(rows: DataFrame, table: str) -> DataFrame:
     return rows.groupBy(*KEYS[table]).agg(latest.alias("_row")).select("_row.*")
 
 
-def upsert_snapshots(wh: Warehouse, table: str, rows: DataFrame, load: str) -> None:
+def upsert_snapshots(wh: Warehouse, table: str, rows: DataFrame, load: str,
+                     dates: list | None = None) -> None:
     """Replace stored rows of the same key with ``rows`` (one per key); stored
-    rows of other keys stay.  Only the dates present in ``rows`` are rewritten."""
+    rows of other keys stay.  Only the dates present in ``rows`` (``dates``,
+    when the caller already knows them) are rewritten."""
     keys = list(KEYS[table])
-    dates = [r[0] for r in rows.select("date").distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in rows.select("date").distinct().collect()]
     if not dates:
         return
     stored = wh.read(table).where(F.col("date").isin(dates)) if wh.exists(table) else None
@@ -77,15 +80,18 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
     refused = sorted(r["feed_file"] for r in heads if r["unknown"])
     accepted_files = sorted(r["feed_file"] for r in heads if not r["unknown"])
     parsed = feed.parse(feed_lines, kind, load_day).persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass for the counts and the (calendar-bounded) list of loaded dates.
     counts = (parsed.where(~F.col("feed_file").isin(refused) if refused else F.lit(True))
               .agg(F.count_if(F.col("reason").isNull()).alias("ok"),
-                   F.count_if(F.col("reason").isNotNull()).alias("bad")).first())
+                   F.count_if(F.col("reason").isNotNull()).alias("bad"),
+                   F.collect_set(F.when(F.col("reason").isNull(), F.col("date"))).alias("dates"))
+              .first())
     write_rejects(wh, parsed.where(F.col("reason").isNotNull()))
     good = parsed.where(F.col("reason").isNull())
     load = load_id(table, load_day, *accepted_files)
     if accepted_files:
         if KEYS[table]:
-            upsert_snapshots(wh, table, last_per_key(good, table), load)
+            upsert_snapshots(wh, table, last_per_key(good, table), load, sorted(counts["dates"]))
         else:
             wh.append_batch(table, good.withColumn(BATCH, F.col("feed_file")))
     parsed.unpersist()
