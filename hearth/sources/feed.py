@@ -17,9 +17,10 @@ from hearth.functions.codes import load_code
 from hearth.operators.metro import bounded_broadcast
 from hearth.schemas import FEED_KINDS, KEYS, SCHEMAS, SOLD_FEED_ALIASES, columns
 
-# A comma followed by an even number of quotes up to the end of the line
-# lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# With a comma put in front of the line, every field is a comma followed by
+# either a quoted run (with "" for a quote) or text without commas; one
+# left-to-right scan finds them all.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _PLAIN_INT = r"^-?[0-9]+$"
 _INT_WITH_POINT_ZERO = r"^-?[0-9]+(\.0)?$"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -32,13 +33,14 @@ HEADER_BROADCAST_ROWS = 1_000_000
 
 
 def unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'(?s)^".*"$'), inner).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
     """CSV fields of one line: unquoted, with empty fields as NULL."""
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.nullif(unquote(f), F.lit("")))
 
 
