@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.operators.median import group_medians
 from hearth.operators.metro import attach_metro
 
 
@@ -12,9 +13,9 @@ def weekly_market_snapshot(listings: DataFrame, pendings: DataFrame,
                            zip_metros: DataFrame) -> DataFrame:
     """Per date and metro: active listings, their exact median price, pending
     listings and the pending-to-active ratio (rows multiply over mapping rows)."""
-    active = (attach_metro(listings.select("date", "zip", "price"), zip_metros)
-              .groupBy("date", "metro")
-              .agg(F.count("*").alias("active_listings"), F.median("price").alias("median_list_price")))
+    active = group_medians(attach_metro(listings.select("date", "zip", "price"), zip_metros),
+                           ["date", "metro"], [F.count("*").alias("active_listings")],
+                           {"median_list_price": F.col("price")})
     pending = (attach_metro(pendings.select("date", "zip"), zip_metros)
                .groupBy("date", "metro").agg(F.count("*").alias("pending_listings")))
     out = active.join(pending, ["date", "metro"], "full")
@@ -31,9 +32,10 @@ def days_on_market_by_metro(pendings: DataFrame, zip_metros: DataFrame) -> DataF
     first = pendings.groupBy("pending_id").agg(
         F.min_by(F.struct("date", "zip", "days_on_market"), F.col("date")).alias("_f"))
     rows = first.select("_f.*").withColumn("month", F.date_format("date", "yyyy-MM"))
-    return (attach_metro(rows, zip_metros).groupBy("month", "metro")
-            .agg(F.count("*").alias("new_pendings"),
-                 F.median("days_on_market").alias("median_days_on_market")))
+    out = group_medians(attach_metro(rows, zip_metros), ["month", "metro"],
+                        [F.count("*").alias("new_pendings")],
+                        {"median_days_on_market": F.col("days_on_market")})
+    return out.select("month", "metro", "new_pendings", "median_days_on_market")
 
 
 def price_per_sqft_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataFrame:
@@ -41,5 +43,6 @@ def price_per_sqft_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataF
     median asking price per square foot."""
     rows = (listings.where(F.col("price").isNotNull() & (F.col("floor_size") > 0))
             .select("date", "zip", (F.col("price") / F.col("floor_size")).alias("_v")))
-    return (attach_metro(rows, zip_metros).groupBy("date", "metro")
-            .agg(F.count("*").alias("listings"), F.median("_v").alias("median_price_per_sqft")))
+    out = group_medians(attach_metro(rows, zip_metros), ["date", "metro"],
+                        [F.count("*").alias("listings")], {"median_price_per_sqft": F.col("_v")})
+    return out.select("date", "metro", "listings", "median_price_per_sqft")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hearth.functions.dates import sale_date, sale_month
 from hearth.functions.numbers import bounded_ratio, sale_to_list_ratio
 from hearth.functions.text import contains_like
+from hearth.operators.median import group_medians
 from hearth.operators.metro import attach_metro, market_name, mapping_side
 from hearth.schemas import columns
 
@@ -46,14 +47,17 @@ def monthly_summary(solds: DataFrame, zip_metros: DataFrame, keep_unmapped: bool
         rows = rows.where(F.col("display_name").isNotNull() & (F.col("display_name") != ""))
     rows = (rows.where(F.col("type").isNotNull())
             .withColumn("market_name", market_name(F.col("display_name"), F.col("metro"))))
-    median = F.median("sold_price").alias("median_sold_price")
-    count = F.count("*").alias("sold_count")
-    aggs = [count, median] if count_first else [median, count]
+    aggs = [F.count("*").alias("sold_count")]
     if ratio == "bounded":
         aggs.append(F.avg(bounded_ratio(_ratio())).alias("average_sale_to_list_ratio"))
     elif ratio == "unbounded":
         aggs.append(F.avg(_ratio()).alias("average_sale_to_list_ratio"))
-    return rows.groupBy("sold_month", "market_name", "type").agg(*aggs)
+    keys = ["sold_month", "market_name", "type"]
+    out = group_medians(rows, keys, aggs, {"median_sold_price": F.col("sold_price")})
+    order = ["sold_count", "median_sold_price"] if count_first else ["median_sold_price", "sold_count"]
+    if ratio:
+        order.append("average_sale_to_list_ratio")
+    return out.select(*keys, *order)
 
 
 def monthly_counts(solds: DataFrame, zip_metros: DataFrame, top50: bool = False) -> DataFrame:
@@ -93,10 +97,11 @@ def sale_to_list_by_state_month(solds: DataFrame) -> DataFrame:
     """Per sale month and state: sales with a defined ratio, its exact median
     and the share sold above list."""
     rows = dated_sales(solds).withColumn("_r", _ratio()).where(F.col("_r").isNotNull())
-    return rows.groupBy("sold_month", "state").agg(
-        F.count("*").alias("sales"),
-        F.median("_r").alias("median_ratio"),
-        F.avg(F.when(F.col("_r") > 1, 1.0).otherwise(0.0)).alias("above_list_share"))
+    out = group_medians(rows, ["sold_month", "state"],
+                        [F.count("*").alias("sales"),
+                         F.avg(F.when(F.col("_r") > 1, 1.0).otherwise(0.0)).alias("above_list_share")],
+                        {"median_ratio": F.col("_r")})
+    return out.select("sold_month", "state", "sales", "median_ratio", "above_list_share")
 
 
 def sold_reload_check(solds: DataFrame) -> DataFrame:
@@ -121,10 +126,11 @@ def estimate_accuracy_by_metro(solds: DataFrame, zip_metros: DataFrame) -> DataF
             .select("sold_month", "zip", "estimated_value", "sold_price"))
     rows = attach_metro(rows, zip_metros).withColumn(
         "_e", F.abs(F.col("estimated_value") - F.col("sold_price")) / F.col("sold_price") * 100.0)
-    return rows.groupBy("sold_month", "metro").agg(
-        F.count("*").alias("sales"),
-        F.median("_e").alias("median_abs_pct_error"),
-        F.avg(F.when(F.col("_e") <= 5, 1.0).otherwise(0.0)).alias("within_5pct_share"))
+    out = group_medians(rows, ["sold_month", "metro"],
+                        [F.count("*").alias("sales"),
+                         F.avg(F.when(F.col("_e") <= 5, 1.0).otherwise(0.0)).alias("within_5pct_share")],
+                        {"median_abs_pct_error": F.col("_e")})
+    return out.select("sold_month", "metro", "sales", "median_abs_pct_error", "within_5pct_share")
 
 
 def time_to_sale_by_market(solds: DataFrame, zip_metros: DataFrame) -> DataFrame:
@@ -138,10 +144,11 @@ def time_to_sale_by_market(solds: DataFrame, zip_metros: DataFrame) -> DataFrame
             .withColumn("sold_month", F.date_format("_sold", "yyyy-MM")))
     rows = attach_metro(rows, zip_metros, with_display=True).withColumn(
         "market_name", market_name(F.col("display_name"), F.col("metro")))
-    return rows.groupBy("sold_month", "market_name").agg(
-        F.count("*").alias("sales"),
-        F.median(F.datediff("_sold", "_listed")).alias("median_days_listed_to_sold"),
-        F.median(F.datediff("_sold", "_pending")).alias("median_days_pending_to_sold"))
+    out = group_medians(rows, ["sold_month", "market_name"], [F.count("*").alias("sales")],
+                        {"median_days_listed_to_sold": F.datediff("_sold", "_listed"),
+                         "median_days_pending_to_sold": F.datediff("_sold", "_pending")})
+    return out.select("sold_month", "market_name", "sales", "median_days_listed_to_sold",
+                      "median_days_pending_to_sold")
 
 
 def agent_office_activity(pendings: DataFrame, solds: DataFrame) -> DataFrame:
@@ -152,8 +159,9 @@ def agent_office_activity(pendings: DataFrame, solds: DataFrame) -> DataFrame:
                         F.lit(0).alias("_sale"))
     s = solds.select("agent_office", "agent_name", F.lit(None).cast("bigint").alias("pending_id"),
                      "sold_price", F.lit(1).alias("_sale"))
-    return p.unionByName(s).groupBy("agent_office").agg(
-        F.count_distinct("pending_id").alias("pending_listings"),
-        F.sum("_sale").cast("bigint").alias("sale_rows"),
-        F.median("sold_price").alias("median_sold_price"),
-        F.count_distinct("agent_name").alias("agents"))
+    out = group_medians(p.unionByName(s), ["agent_office"],
+                        [F.count_distinct("pending_id").alias("pending_listings"),
+                         F.sum("_sale").cast("bigint").alias("sale_rows"),
+                         F.count_distinct("agent_name").alias("agents")],
+                        {"median_sold_price": F.col("sold_price")})
+    return out.select("agent_office", "pending_listings", "sale_rows", "median_sold_price", "agents")
