@@ -137,9 +137,18 @@ def feed_file_audit(feed_lines: DataFrame, load_day: str) -> DataFrame:
     return out
 
 
+DUPLICATE_CHUNK_LINES = 100_000
+
+
 def feed_listing_duplicates(feed_lines: DataFrame) -> DataFrame:
     """Delivered listing lines whose trimmed (date, property_id, listing_id)
-    text repeats on another line, numbered in (feed_file, line_no) order."""
+    text repeats on another line, numbered in (feed_file, line_no) order.
+
+    A key group can be huge (every line without ids shares one key), so the
+    numbering is built in three levels: line counts per (key, file, chunk of
+    line numbers), running offsets of those chunks per key, then a row number
+    inside each chunk.  No window ever holds more than one chunk of lines.
+    """
     from pyspark.sql import Window
 
     rows = feed.bound_text(feed_lines, "listings", ["date", "property_id", "listing_id", "price"])
@@ -147,10 +156,18 @@ def feed_listing_duplicates(feed_lines: DataFrame) -> DataFrame:
     def trimmed(c: str) -> F.Column:
         return F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"(?U)^\s+|\s+$", "")
 
-    rows = rows.select("feed_file", "line_no", *[trimmed(c).alias(c) for c in
-                                                 ("date", "property_id", "listing_id")], "price")
-    group = Window.partitionBy("date", "property_id", "listing_id")
-    ordered = group.orderBy("feed_file", "line_no")
-    return (rows.withColumn("_n", F.count("*").over(group)).where(F.col("_n") > 1)
-            .select("feed_file", "line_no", "date", "property_id", "listing_id", "price",
-                    F.row_number().over(ordered).cast("int").alias("dupe")))
+    key = ["date", "property_id", "listing_id"]
+    rows = rows.select("feed_file", "line_no", *[trimmed(c).alias(c) for c in key], "price",
+                       F.floor(F.col("line_no") / DUPLICATE_CHUNK_LINES).alias("_chunk"))
+    chunks = rows.groupBy(*key, "feed_file", "_chunk").agg(F.count("*").alias("_lines"))
+    group = Window.partitionBy(*key)
+    running = group.orderBy("feed_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (chunks.withColumn("_total", F.sum("_lines").over(group))
+               .where(F.col("_total") > 1)
+               .withColumn("_offset", F.coalesce(F.sum("_lines").over(running), F.lit(0)))
+               .drop("_lines", "_total"))
+    within = Window.partitionBy(*key, "feed_file", "_chunk").orderBy("line_no")
+    numbered = rows.join(offsets, [*key, "feed_file", "_chunk"])
+    return numbered.select("feed_file", "line_no", *key, "price",
+                           (F.col("_offset") + F.row_number().over(within)).cast("int")
+                           .alias("dupe"))

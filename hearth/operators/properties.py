@@ -94,26 +94,33 @@ def listing_spells(listings: DataFrame) -> DataFrame:
 def relisted_properties(listings: DataFrame) -> DataFrame:
     """Listings that follow an ended listing of the same property.
 
-    Starts and ends of all spells of a property are merged into one ordered
-    stream (starts before ends on the same day, since the earlier spell must
-    end strictly before); a running maximum over ends of (end date, -id)
-    gives, at each start, the latest earlier spell with the smallest id on ties.
+    The answer for a listing depends only on its property and first date,
+    and the candidates only on their property and last date, so both sides
+    are first reduced to one row per property and day (the best ending spell
+    of each day: latest, then smallest id).  Per property, days merge into one
+    ordered stream (starts before ends on the same day, since the earlier
+    spell must end strictly before); a running maximum over ends gives each
+    start day its previous spell.  A window thus holds at most two rows per
+    snapshot date, however many listings a property has; the answers join
+    back to the listings on ``(property_id, first_date)``.
     """
     spells = listing_spells(listings)
-    starts = spells.select("property_id", "listing_id", F.col("first_date").alias("_t"),
-                           F.lit(0).alias("_kind"), "first_date", "first_price",
-                           F.lit(None).cast("struct<d:date,neg_id:bigint,id:bigint,price:bigint>")
-                           .alias("_end"))
-    ends = spells.select("property_id", "listing_id", F.col("last_date").alias("_t"),
-                         F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("first_date"),
-                         F.lit(None).cast("bigint").alias("first_price"),
-                         F.struct(F.col("last_date").alias("d"), (-F.col("listing_id")).alias("neg_id"),
-                                  F.col("listing_id").alias("id"),
-                                  F.col("last_price").alias("price")).alias("_end"))
+    end_type = "struct<d:date,neg_id:bigint,id:bigint,price:bigint>"
+    ends = (spells.groupBy("property_id", F.col("last_date").alias("_t"))
+            .agg(F.max(F.struct(F.col("last_date").alias("d"),
+                                (-F.col("listing_id")).alias("neg_id"),
+                                F.col("listing_id").alias("id"),
+                                F.col("last_price").alias("price"))).alias("_end"))
+            .withColumn("_kind", F.lit(1)))
+    starts = (spells.select("property_id", F.col("first_date").alias("_t")).distinct()
+              .withColumn("_kind", F.lit(0))
+              .withColumn("_end", F.lit(None).cast(end_type)))
     w = (Window.partitionBy("property_id").orderBy("_t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stream = starts.unionByName(ends).withColumn("_prev", F.max("_end").over(w))
-    found = stream.where((F.col("_kind") == 0) & F.col("_prev").isNotNull())
+    previous = (starts.unionByName(ends).withColumn("_prev", F.max("_end").over(w))
+                .where((F.col("_kind") == 0) & F.col("_prev").isNotNull())
+                .select("property_id", F.col("_t").alias("first_date"), "_prev"))
+    found = spells.join(previous, ["property_id", "first_date"])
     return found.select(
         "property_id", "listing_id", "first_date",
         F.col("_prev.id").alias("previous_listing_id"),
@@ -131,23 +138,25 @@ def listing_outcomes(listings: DataFrame, pendings: DataFrame, solds: DataFrame)
         .getField("property_id").alias("property_id"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("date").alias("weeks_listed"))
-    # Earliest pending date on or after each listing's first date, from one
-    # ordered stream per property (pending days and listing starts).
-    starts = per.where(F.col("property_id").isNotNull()).select(
-        "property_id", "listing_id", F.unix_date("first_date").alias("_t"))
+    # Earliest pending day on or after each start day, from one ordered
+    # stream per property of distinct start days and distinct pending days
+    # (at most two rows per snapshot date, however many listings it has).
+    starts = (per.where(F.col("property_id").isNotNull())
+              .select("property_id", F.unix_date("first_date").alias("_t")).distinct()
+              .withColumn("_start", F.lit(True)))
     pdays = (pendings.where(F.col("property_id").isNotNull())
              .select("property_id", F.unix_date("date").alias("_t")).distinct()
-             .withColumn("listing_id", F.lit(None).cast("bigint")))
+             .withColumn("_start", F.lit(False)))
     ahead = (Window.partitionBy("property_id").orderBy("_t")
              .rangeBetween(0, Window.unboundedFollowing))
     nxt = (starts.unionByName(pdays)
-           .withColumn("_next_pending", F.min(F.when(F.col("listing_id").isNull(), F.col("_t")))
-                       .over(ahead))
-           .where(F.col("listing_id").isNotNull())
-           .select("listing_id", F.date_from_unix_date("_next_pending").alias("_next_pending")))
+           .withColumn("_next_pending", F.min(F.when(~F.col("_start"), F.col("_t"))).over(ahead))
+           .where(F.col("_start"))
+           .select("property_id", F.date_from_unix_date("_t").alias("first_date"),
+                   F.date_from_unix_date("_next_pending").alias("_next_pending")))
     sold = (solds.where(F.col("property_id").isNotNull()).groupBy("property_id")
             .agg(F.max("date").alias("_last_sale")))
-    out = per.join(nxt, "listing_id", "left").join(sold, "property_id", "left")
+    out = per.join(nxt, ["property_id", "first_date"], "left").join(sold, "property_id", "left")
     outcome = (F.when(F.col("last_date") == F.lit(latest), "active")
                .when(F.col("_next_pending") <= F.date_add("last_date", 7), "pending")
                .otherwise("gone"))

@@ -160,3 +160,14 @@ def test_mapping_import_strips_pads_and_keeps_repeats(spark):
                                       '" Austin, TX ", 501 ', '"Reno, NV",89501']})
     rows = sorted(tuple(r) for r in M.mapping_from_file(lines).collect() if r.zipcode)
     assert rows[:2] == [("Austin, TX", "00501", None)] * 2
+
+
+def test_duplicate_numbering_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(L, "DUPLICATE_CHUNK_LINES", 2)
+    body = ["date,property_id,listing_id"] + ["2025-07-04,,"] * 5 + ["2025-07-04,1,2"]
+    lines = feed(spark, {"listings_2025-07-04_a.csv": body,
+                         "listings_2025-07-04_b.csv": body[:4]})
+    out = sorted((r.feed_file[-5], r.line_no, r.dupe)
+                 for r in L.feed_listing_duplicates(lines).collect())
+    assert out == [("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("a", 5, 4), ("a", 6, 5),
+                   ("b", 2, 6), ("b", 3, 7), ("b", 4, 8)]
