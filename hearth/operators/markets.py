@@ -46,3 +46,74 @@ def price_per_sqft_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataF
     out = group_medians(attach_metro(rows, zip_metros), ["date", "metro"],
                         [F.count("*").alias("listings")], {"median_price_per_sqft": F.col("_v")})
     return out.select("date", "metro", "listings", "median_price_per_sqft")
+
+
+def state_price_trend(listings: DataFrame) -> DataFrame:
+    """Per snapshot date and state (NULL is a group): single-family listings,
+    their exact median asking price, the median of exactly seven days earlier
+    and the change in percent (NULL without a previous week or when it was 0)."""
+    rows = listings.where(F.col("type") == "single_family").select("date", "state", "price")
+    weekly = group_medians(rows, ["date", "state"], [F.count("*").alias("listings")],
+                           {"median_price": F.col("price")})
+    previous = weekly.select(F.date_add("date", 7).alias("_date"), F.col("state").alias("_state"),
+                             F.col("median_price").alias("previous_median_price"))
+    cond = (weekly["date"] == previous["_date"]) & weekly["state"].eqNullSafe(previous["_state"])
+    out = weekly.join(previous, cond, "left")
+    change = F.try_divide(F.col("median_price") - F.col("previous_median_price"),
+                          F.col("previous_median_price")) * 100.0
+    return out.select("date", "state", "listings", "median_price", "previous_median_price",
+                      change.alias("change_pct"))
+
+
+def pending_conversion_by_metro(pendings: DataFrame, solds: DataFrame,
+                                zip_metros: DataFrame) -> DataFrame:
+    """Per month of each contract's first pending row and metro: new
+    contracts, those whose property shows up in the sale records on or after
+    that day, the conversion rate and the median days until that delivery."""
+    from pyspark.sql import Window
+
+    first = pendings.groupBy("pending_id").agg(
+        F.min_by(F.struct("date", "zip", "property_id"), F.col("date")).alias("_f"))
+    starts = first.select("_f.*")
+    # Next sale delivery on or after each start day, per property: one row per
+    # distinct start day and sale day, at most two per snapshot date.
+    days = (starts.where(F.col("property_id").isNotNull())
+            .select("property_id", F.unix_date("date").alias("_t")).distinct()
+            .withColumn("_start", F.lit(True))
+            .unionByName(solds.where(F.col("property_id").isNotNull())
+                         .select("property_id", F.unix_date("date").alias("_t")).distinct()
+                         .withColumn("_start", F.lit(False))))
+    ahead = Window.partitionBy("property_id").orderBy("_t").rangeBetween(0, Window.unboundedFollowing)
+    nxt = (days.withColumn("_sale", F.min(F.when(~F.col("_start"), F.col("_t"))).over(ahead))
+           .where(F.col("_start"))
+           .select("property_id", F.date_from_unix_date("_t").alias("date"),
+                   (F.col("_sale") - F.col("_t")).alias("_days")))
+    rows = (starts.join(nxt, ["property_id", "date"], "left")
+            .withColumn("month", F.date_format("date", "yyyy-MM")))
+    rows = attach_metro(rows, zip_metros)
+    out = group_medians(rows, ["month", "metro"],
+                        [F.count("*").alias("new_pendings"),
+                         F.count("_days").alias("converted")],
+                        {"median_days_to_sale": F.col("_days")})
+    return out.select("month", "metro", "new_pendings", "converted",
+                      (F.col("converted") / F.col("new_pendings")).alias("conversion_rate"),
+                      "median_days_to_sale")
+
+
+AGE_BUCKETS = (("1", 1, 1), ("2-4", 2, 4), ("5-12", 5, 12), ("13+", 13, None))
+
+
+def inventory_age_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataFrame:
+    """Per snapshot date, metro and age bucket (weeks this listing id has been
+    in the snapshots so far: 1, 2-4, 5-12, 13+): active listing rows."""
+    from pyspark.sql import Window
+
+    spell = Window.partitionBy("listing_id").orderBy("date")
+    weeks = F.row_number().over(spell)
+    bucket = None
+    for name, low, high in AGE_BUCKETS:
+        cond = (weeks >= low) if high is None else weeks.between(low, high)
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    rows = listings.select("date", "zip", bucket.alias("age_bucket"))
+    return (attach_metro(rows, zip_metros).groupBy("date", "metro", "age_bucket")
+            .agg(F.count("*").alias("listings")))

@@ -52,6 +52,9 @@ JOBS: dict[str, Job] = {
     "weekly_market_snapshot": markets.weekly_market_snapshot,
     "days_on_market_by_metro": markets.days_on_market_by_metro,
     "price_per_sqft_by_metro": markets.price_per_sqft_by_metro,
+    "state_price_trend": markets.state_price_trend,
+    "pending_conversion_by_metro": markets.pending_conversion_by_metro,
+    "inventory_age_by_metro": markets.inventory_age_by_metro,
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,

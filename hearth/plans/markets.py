@@ -21,3 +21,17 @@ def days_on_market_by_metro(spark: SparkSession, base: str) -> DataFrame:
 def price_per_sqft_by_metro(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.price_per_sqft_by_metro(t.listings, t.zip_metros)
+
+
+def state_price_trend(spark: SparkSession, base: str) -> DataFrame:
+    return M.state_price_trend(Tables(spark, base).listings)
+
+
+def pending_conversion_by_metro(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.pending_conversion_by_metro(t.pendings, t.solds, t.zip_metros)
+
+
+def inventory_age_by_metro(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.inventory_age_by_metro(t.listings, t.zip_metros)
