@@ -139,14 +139,18 @@ def _with_rate(df: DataFrame) -> DataFrame:
 
 
 def withdrawal_state_stats(listings: DataFrame, pendings: DataFrame, zip_metros: DataFrame,
-                           week: str, single_family: bool = True, market: str = "") -> DataFrame:
+                           week: str, single_family: bool = True, market: str = "",
+                           withdrawn: DataFrame | None = None) -> DataFrame:
     """Withdrawal rate per state for one week and market.
 
     Numerators count withdrawn rows after the metro join (so a ZIP in two
     metros counts twice); denominators are plain prior-week counts.
+    ``withdrawn`` passes in the rows of :func:`withdrawn_by_market` for the
+    same week and market when they are already at hand.
     """
     denominators = listings_by_state(listings, week, single_family)
-    withdrawn = withdrawn_by_market(listings, pendings, zip_metros, week, single_family, market)
+    if withdrawn is None:
+        withdrawn = withdrawn_by_market(listings, pendings, zip_metros, week, single_family, market)
     numerators = (withdrawn.where(F.col("state").isNotNull())
                   .groupBy("state").agg(F.count("*").alias("withdrawn_count")))
     kind = market_kind(market)
@@ -162,18 +166,20 @@ def withdrawal_state_stats(listings: DataFrame, pendings: DataFrame, zip_metros:
 
 
 def withdrawal_metro_stats(listings: DataFrame, pendings: DataFrame, zip_metros: DataFrame,
-                           week: str, single_family: bool = True, market: str = "") -> DataFrame:
+                           week: str, single_family: bool = True, market: str = "",
+                           withdrawn: DataFrame | None = None) -> DataFrame:
     """Withdrawal rate per metro for one week; a metro-pattern market narrows
     both sides, a state narrows only the withdrawn rows."""
     kind = market_kind(market)
     if kind == "top50":
         return withdrawal_top50_metro_stats(listings, pendings, zip_metros, week,
-                                            single_family).drop("display_name")
+                                            single_family, withdrawn).drop("display_name")
     denominators = listings_by_metro(listings, zip_metros, week, single_family)
     if kind == "metro":
         denominators = denominators.where(F.col("metro").rlike(metro_regex(market.strip())))
-    numerators = (withdrawn_by_market(listings, pendings, zip_metros, week, single_family, market)
-                  .groupBy("metro").agg(F.count("*").alias("withdrawn_count")))
+    if withdrawn is None:
+        withdrawn = withdrawn_by_market(listings, pendings, zip_metros, week, single_family, market)
+    numerators = withdrawn.groupBy("metro").agg(F.count("*").alias("withdrawn_count"))
     out = denominators.join(numerators, "metro", "left")
     return _with_rate(out).select("metro", "prior_week_listings", "withdrawn_count",
                                   "withdrawal_percentage")
@@ -181,13 +187,16 @@ def withdrawal_metro_stats(listings: DataFrame, pendings: DataFrame, zip_metros:
 
 def withdrawal_top50_metro_stats(listings: DataFrame, pendings: DataFrame,
                                  zip_metros: DataFrame, week: str,
-                                 single_family: bool = True) -> DataFrame:
+                                 single_family: bool = True,
+                                 withdrawn: DataFrame | None = None) -> DataFrame:
     """Withdrawal rate per top metro, one row per distinct display name it has."""
     tops = F.broadcast(top_metros(zip_metros))
     denominators = listings_by_metro(listings, zip_metros, week, single_family).join(
         tops, "metro", "left_semi")
-    numerators = (withdrawn_by_market(listings, pendings, zip_metros, week, single_family, "top50")
-                  .groupBy("metro").agg(F.count("*").alias("withdrawn_count")))
+    if withdrawn is None:
+        withdrawn = withdrawn_by_market(listings, pendings, zip_metros, week, single_family,
+                                        "top50")
+    numerators = withdrawn.groupBy("metro").agg(F.count("*").alias("withdrawn_count"))
     names = (zip_metros.where(F.col("display_name").isNotNull())
              .select("metro", "display_name").distinct())
     out = denominators.join(numerators, "metro", "left").join(F.broadcast(names), "metro", "inner")

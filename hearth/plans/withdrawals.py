@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.operators import withdrawals as W
 from hearth.sources.sinks import report
@@ -91,16 +91,17 @@ def withdrawal_report(spark: SparkSession, base: str, week: str = TARGET_WEEK,
 
     t = Tables(spark, base)
     out = output_dir or work_dir(spark, "withdrawal-report")
+    # The withdrawn rows feed all three reports: compute them once.
     withdrawn = W.withdrawn_by_market(t.listings, t.pendings, t.zip_metros, week, single_family,
-                                      market)
+                                      market).persist(StorageLevel.MEMORY_AND_DISK)
     states = W.withdrawal_state_stats(t.listings, t.pendings, t.zip_metros, week, single_family,
-                                      market)
+                                      market, withdrawn)
     if market_kind(market) == "top50":
         metros = W.withdrawal_top50_metro_stats(t.listings, t.pendings, t.zip_metros, week,
-                                                single_family)
+                                                single_family, withdrawn)
     else:
         metros = W.withdrawal_metro_stats(t.listings, t.pendings, t.zip_metros, week,
-                                          single_family, market)
+                                          single_family, market, withdrawn)
     counts = [("withdrawn_listings", write_csv(withdrawn, f"{out}/withdrawn_listings")),
               ("state_stats", write_csv(states, f"{out}/state_stats")),
               ("metro_stats", write_csv(metros, f"{out}/metro_stats"))]
