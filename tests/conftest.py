@@ -37,5 +37,4 @@ def sf_tiny() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(f"{data_root()}/odd") else f"{data_root()}/odd"
+    return f"{data_root()}/odd"

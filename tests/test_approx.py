@@ -23,8 +23,8 @@ def test_median_price_within_one_percent_of_rank(spark, sf_small):
            for r in approx.approx_median_sold_price(spark, sf_small).collect()}
     con = duck(sf_small)
     exact = {}
-    from hearth.plans import reference_sql
-    sql = reference_sql("solds_summary").replace(
+    from hearth.plans import sql_statement
+    sql = sql_statement("solds_summary").replace(
         "SELECT sold_month, market_name, type, median(sold_price) AS median_sold_price,",
         "SELECT sold_month, market_name, type, list(sold_price) FILTER (WHERE sold_price IS NOT NULL) AS v,")
     for row in con.execute(sql).fetchall():
