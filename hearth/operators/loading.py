@@ -79,14 +79,16 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
         return None
     refused = sorted(r["feed_file"] for r in heads if r["unknown"])
     accepted_files = sorted(r["feed_file"] for r in heads if not r["unknown"])
-    parsed = feed.parse(feed_lines, kind, load_day).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = feed.parse(feed_lines, kind, load_day, len(heads)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     # One pass for the counts and the (calendar-bounded) list of loaded dates.
     counts = (parsed.where(~F.col("feed_file").isin(refused) if refused else F.lit(True))
               .agg(F.count_if(F.col("reason").isNull()).alias("ok"),
                    F.count_if(F.col("reason").isNotNull()).alias("bad"),
                    F.collect_set(F.when(F.col("reason").isNull(), F.col("date"))).alias("dates"))
               .first())
-    write_rejects(wh, parsed.where(F.col("reason").isNotNull()))
+    if counts["bad"] or refused:
+        write_rejects(wh, parsed.where(F.col("reason").isNotNull()))
     good = parsed.where(F.col("reason").isNull())
     load = load_id(table, load_day, *accepted_files)
     if accepted_files:

@@ -54,10 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is.  A session without it (a laptop or a test) gets a fresh folder.
+    is (and must be set).  A local session without it (a laptop or a test)
+    gets a fresh folder.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage: "
+                             "checkpoints and work tables must survive lost executors")
         root = tempfile.mkdtemp(prefix="hearth-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -96,13 +96,22 @@ def _day(raw: Column) -> Column:
     return F.when(raw.rlike(_ISO_DAY), F.try_to_date(raw, "yyyy-MM-dd"))
 
 
-def parse(feed_lines: DataFrame, kind: str, load_day: str) -> DataFrame:
+def parse(feed_lines: DataFrame, kind: str, load_day: str,
+          file_count: int | None = None) -> DataFrame:
     """Every data line of ``kind`` files with its typed table columns,
-    ``feed_file``, ``line_no`` and ``reason`` (NULL when the line loads)."""
+    ``feed_file``, ``line_no`` and ``reason`` (NULL when the line loads).
+
+    ``file_count``, when the caller already counted the files, spares the
+    size check before the (one row per file) header table is broadcast.
+    """
     table = FEED_KINDS[kind]
     schema = SCHEMAS[table]
     lines = files_of_kind(feed_lines, kind)
-    head = bounded_broadcast(headers(lines, kind), HEADER_BROADCAST_ROWS)
+    head = headers(lines, kind)
+    if file_count is not None and file_count <= HEADER_BROADCAST_ROWS:
+        head = F.broadcast(head)
+    else:
+        head = bounded_broadcast(head, HEADER_BROADCAST_ROWS)
     data = (lines.where(F.col("line_no") > 1)
             .join(head, "feed_file")
             .withColumn("_fields", split_fields(F.col("line"))))
