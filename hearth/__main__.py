@@ -3,9 +3,13 @@
     python -m hearth list
     python -m hearth run withdrawal_history /data/weekly --show 20
     python -m hearth run solds_summary /data/weekly --out /reports/solds_summary
+    python -m hearth init /warehouse /data/weekly
+    python -m hearth load /warehouse /incoming/*.csv --load-day 2025-07-05
 
 ``run`` reads the stored tables of the data folder, runs the job with its
 default parameters and shows rows or writes them as a headed CSV folder.
+``init`` creates a warehouse (date-partitioned tables) from the stored
+tables of a data folder; ``load`` applies delivered CSV files to it.
 """
 
 from __future__ import annotations
@@ -28,10 +32,35 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--out", help="write the result as a headed CSV folder here")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the cluster")
+    init = sub.add_parser("init", help="create a warehouse from a data folder")
+    init.add_argument("warehouse")
+    init.add_argument("data_dir")
+    init.add_argument("--master")
+    load = sub.add_parser("load", help="load delivered CSV files into a warehouse")
+    load.add_argument("warehouse")
+    load.add_argument("paths", nargs="+")
+    load.add_argument("--load-day", help="stamp for load_date (default today)")
+    load.add_argument("--master")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.command == "init":
+        from hearth.sources.tables import Tables
+        from hearth.sources.warehouse import Warehouse
+
+        spark = build_session(master=args.master, app_name="hearth-init")
+        wh, src = Warehouse(spark, args.warehouse), Tables(spark, args.data_dir)
+        for name in ("listing_snaps", "pending_snaps", "sold_records", "zip_metros"):
+            wh.create(name, src[name])
+        print(f"warehouse created at {args.warehouse}")
+        return 0
+    if args.command == "load":
+        from hearth.plans.loads import load_files
+
+        spark = build_session(master=args.master, app_name="hearth-load")
+        load_files(spark, args.warehouse, args.paths, args.load_day).show(truncate=False)
+        return 0
     spark = build_session(master=args.master, app_name=f"hearth-{args.job}")
     df = JOBS[args.job](spark, args.data_dir)
     if args.out:

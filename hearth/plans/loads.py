@@ -69,6 +69,23 @@ def weekly_load(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
                                        " loaded_rows bigint, rejected_rows bigint")
 
 
+def load_files(spark: SparkSession, warehouse: str, paths: str | list[str],
+               load_day: str | None = None) -> DataFrame:
+    """Load delivered CSV files (any mix of listing, pending and sale files)
+    into the warehouse at ``warehouse``; one stats row per kind loaded.
+    ``load_day`` defaults to today."""
+    from hearth.sources.feed import read_feed_files
+
+    day = load_day or dt.date.today().isoformat()
+    wh = Warehouse(spark, warehouse)
+    feed_lines = read_feed_files(spark, paths).persist()
+    stats = [L.load_kind(wh, feed_lines, kind, day) for kind in ("listings", "pendings", "solds")]
+    rows = [(s.table_name, s.files, s.refused_files, s.loaded_rows, s.rejected_rows)
+            for s in stats if s is not None]
+    return spark.createDataFrame(rows, "table_name string, files bigint, refused_files bigint,"
+                                       " loaded_rows bigint, rejected_rows bigint")
+
+
 def feed_rejects(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> DataFrame:
     return L.feed_rejects(Tables(spark, base).feed_lines, load_day)
 

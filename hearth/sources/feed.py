@@ -162,3 +162,32 @@ def bound_text(feed_lines: DataFrame, kind: str, names: list[str]) -> DataFrame:
         pos = F.array_position("header", c).cast("int")
         cols.append(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(c))
     return data.select("feed_file", "line_no", *cols)
+
+
+def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
+    """Delivered CSV files as feed lines: ``feed_file`` (the file name),
+    ``line_no`` (1-based) and ``line``.
+
+    Large files are read in parallel splits.  Within a split, lines keep
+    their order and get consecutive ids; each split's first line number is
+    the running total of the lines of the earlier splits of the same file
+    (one small row per split), so numbering never needs a file in one task.
+    """
+    from pyspark.sql import Window
+
+    raw = (spark.read.text(paths)
+           .select(F.col("_metadata.file_name").alias("feed_file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"),
+                   F.col("value").alias("line")))
+    blocks = raw.groupBy("feed_file", "_block").agg(F.count("*").alias("_lines"),
+                                                    F.min("_id").alias("_first_id"))
+    earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = raw.join(blocks.select("feed_file", "_block", "_first_id", "_offset"),
+                        ["feed_file", "_block"])
+    return numbered.select("feed_file",
+                           (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1)
+                           .cast("bigint").alias("line_no"),
+                           "line")

@@ -171,3 +171,31 @@ def test_duplicate_numbering_across_chunks(spark, monkeypatch):
                  for r in L.feed_listing_duplicates(lines).collect())
     assert out == [("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("a", 5, 4), ("a", 6, 5),
                    ("b", 2, 6), ("b", 3, 7), ("b", 4, 8)]
+
+
+def test_csv_files_become_numbered_feed_lines(spark, tmp_path):
+    from hearth.plans.loads import load_files
+    from hearth.sources.feed import read_feed_files
+
+    rows = [f"2025-07-04,{i},{1000 + i}" for i in range(1, 2001)]
+    big = tmp_path / "listings_2025-07-04_b0001.csv"
+    big.write_text("\n".join(["date,property_id,listing_id"] + rows) + "\n")
+    small = tmp_path / "solds_2025-07-04_b0001.csv"
+    small.write_text('date,sold_price,street_address\n2025-07-04,100,"1, A ""B"" St"\n')
+    # A tiny split size makes Spark read the larger file in many pieces.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_feed_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.feed_file, []).append((r.line_no, r.line))
+    assert sorted(by_file[big.name]) == list(enumerate(["date,property_id,listing_id"] + rows, 1))
+    assert sorted(by_file[small.name])[1][1] == '2025-07-04,100,"1, A ""B"" St"'
+    wh = fresh_warehouse(spark)
+    stats = {r.table_name: r for r in load_files(spark, wh.root, str(tmp_path), "2025-07-05").collect()}
+    assert stats["listing_snaps"].loaded_rows == 2000
+    assert wh.read("listing_snaps").count() == 2000
+    sold = wh.read("sold_records").where(F.col("street_address") == '1, A "B" St')
+    assert sold.count() == 1
