@@ -71,7 +71,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _settle(df: DataFrame) -> DataFrame:
     """Materialize a round's edges once (persisted, then checkpointed to the
     shared checkpoint folder so the next round starts from files)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    settled = cached.checkpoint()
+    cached.unpersist()
+    return settled
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -85,7 +88,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         nxt = _settle(_small_star(_large_star(current)))
         changed = (nxt.exceptAll(current).limit(1).count()
                    + current.exceptAll(nxt).limit(1).count())
-        current.unpersist()
         current = nxt
         rounds += 1
         if changed == 0:

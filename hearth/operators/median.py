@@ -93,7 +93,7 @@ def exact_median(rows: DataFrame, keys: list[str], value: str,
         failed = stats.where(~F.col("_holds"))
         if failed.limit(1).count():
             done.append(_keyed_join(vals, failed.select(*keys), keys, "left_semi")
-                        .groupBy(*keys).agg(F.median("_v").alias("median")))
+                        .groupBy(*keys).agg(F.median("_v").alias("median")).checkpoint())
         ready = stats.where(F.col("_holds") & (F.col("_m") <= collect_bound))
         if ready.limit(1).count():
             picked = (_keyed_join(vals, ready.select(*keys, "_lo", "_hi", "_below", "_k1", "_k2"),
@@ -106,9 +106,10 @@ def exact_median(rows: DataFrame, keys: list[str], value: str,
                           F.first("_k2").alias("_k2")))
             a = F.element_at("_s", (F.col("_k1") - F.col("_below")).cast("int"))
             b = F.element_at("_s", (F.col("_k2") - F.col("_below")).cast("int"))
-            done.append(picked.select(*keys, ((a + b) / 2).alias("median")))
+            done.append(picked.select(*keys, ((a + b) / 2).alias("median")).checkpoint())
         rest = stats.where(F.col("_holds") & (F.col("_m") > collect_bound))
         if rest.limit(1).count() == 0:
+            stats.unpersist()
             break
         # Grid index j estimates rank below + m * j / GRID within the interval,
         # off by at most m / ACCURACY; widen by one grid step on each side.
@@ -121,6 +122,7 @@ def exact_median(rows: DataFrame, keys: list[str], value: str,
         new_hi = F.when(j_hi < GRID, F.element_at("_grid", j_hi + 1)).otherwise(F.col("_hi"))
         state = rest.select(*keys, F.lit(0).alias("_n"), "_k1", "_k2",
                             new_lo.alias("_lo"), new_hi.alias("_hi")).checkpoint()
+        stats.unpersist()
     else:
         leftover = _keyed_join(vals, state.select(*keys), keys, "left_semi")
         done.append(leftover.groupBy(*keys).agg(F.median("_v").alias("median")))

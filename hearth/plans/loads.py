@@ -80,6 +80,7 @@ def load_files(spark: SparkSession, warehouse: str, paths: str | list[str],
     wh = Warehouse(spark, warehouse)
     feed_lines = read_feed_files(spark, paths).persist()
     stats = [L.load_kind(wh, feed_lines, kind, day) for kind in ("listings", "pendings", "solds")]
+    feed_lines.unpersist()
     rows = [(s.table_name, s.files, s.refused_files, s.loaded_rows, s.rejected_rows)
             for s in stats if s is not None]
     return spark.createDataFrame(rows, "table_name string, files bigint, refused_files bigint,"

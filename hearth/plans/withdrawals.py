@@ -105,4 +105,5 @@ def withdrawal_report(spark: SparkSession, base: str, week: str = TARGET_WEEK,
     counts = [("withdrawn_listings", write_csv(withdrawn, f"{out}/withdrawn_listings")),
               ("state_stats", write_csv(states, f"{out}/state_stats")),
               ("metro_stats", write_csv(metros, f"{out}/metro_stats"))]
+    withdrawn.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")

@@ -24,21 +24,32 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
     """Write ``df`` as a headed CSV folder and return the rows written.
 
-    The frame is persisted first so the count and the write share one
-    computation.  With ``skip_empty`` nothing is written for an empty frame.
+    The frame is persisted while it is counted and written, so both share
+    one computation, and released afterwards.  With ``skip_empty`` nothing is
+    written for an empty frame.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    if rows or not skip_empty:
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    try:
+        rows = df.count()
+        if rows or not skip_empty:
+            df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    finally:
+        df.unpersist()
     return rows
 
 
 def report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None,
            skip_empty: bool = False) -> DataFrame:
     """Write a report as headed CSV (under ``output_dir`` or a fresh work
-    folder) and return the persisted frame for further use."""
-    target = f"{output_dir.rstrip('/')}/{name}" if output_dir else f"{work_dir(spark, 'reports')}/{name}"
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(df, target, skip_empty=skip_empty)
-    return df
+    folder) and return it for further use.
+
+    The report is computed once into a Parquet work table (types, NULLs and
+    empty text kept exactly); the CSV is written from that table and the
+    returned frame reads it, so nothing stays cached and lineage is cut.
+    """
+    work = work_dir(spark, "reports")
+    target = f"{output_dir.rstrip('/')}/{name}" if output_dir else f"{work}/{name}"
+    df.write.mode("overwrite").parquet(f"{work}/{name}.parquet")
+    stored = spark.read.parquet(f"{work}/{name}.parquet")
+    write_csv(stored, target, skip_empty=skip_empty)
+    return stored
