@@ -26,13 +26,14 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
 
     The frame is persisted while it is counted and written, so both share
     one computation, and released afterwards.  With ``skip_empty`` nothing is
-    written for an empty frame.
+    written for an empty frame.  An existing folder at ``path`` is an error,
+    never overwritten.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = df.count()
         if rows or not skip_empty:
-            df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+            df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     finally:
         df.unpersist()
     return rows
@@ -49,7 +50,7 @@ def report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None
     """
     work = work_dir(spark, "reports")
     target = f"{output_dir.rstrip('/')}/{name}" if output_dir else f"{work}/{name}"
-    df.write.mode("overwrite").parquet(f"{work}/{name}.parquet")
+    df.write.mode("errorifexists").parquet(f"{work}/{name}.parquet")
     stored = spark.read.parquet(f"{work}/{name}.parquet")
     write_csv(stored, target, skip_empty=skip_empty)
     return stored

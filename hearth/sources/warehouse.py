@@ -9,10 +9,11 @@ Layout under a warehouse root::
     _staging/<table>/<load id>/...          (content prepared before a swap)
 
 Snapshot tables change by rewriting only the dates a load touches: the new
-content of those dates is first written in full to a staging folder named
-after the load, then swapped in with a dynamic partition overwrite.  A rerun
-of the same load after a stop finds the finished staging folder and repeats
-only the swap, so a stop can never lose the stored rows of a date.
+content of those dates is first written in full to a fresh attempt folder
+under a staging folder named after the load, then swapped in with a
+dynamic partition overwrite.  A rerun of the same load after a stop finds a
+finished attempt and repeats only the swap, so a stop can never lose the
+stored rows of a date; an unfinished attempt is left alone.
 
 Sale records only append.  Each delivered file lands in its own
 ``load_batch`` partition, written with a dynamic overwrite, so loading the
@@ -23,6 +24,7 @@ partitions instead of appending twice.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,22 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def finished_attempt(spark: SparkSession, staging: str) -> str | None:
+    """A completed attempt folder (holding ``_SUCCESS``) under ``staging``."""
+    hpath, fs = _jvm_path(spark, staging)
+    if not fs.exists(hpath):
+        return None
+    for status in fs.listStatus(hpath):
+        attempt = status.getPath().toString()
+        if status.isDirectory() and path_exists(spark, f"{attempt}/_SUCCESS"):
+            return attempt
+    return None
+
+
+def new_attempt(staging: str) -> str:
+    return f"{staging}/attempt-{uuid.uuid4().hex[:12]}"
+
+
 def load_id(*parts: object) -> str:
     """Stable name of one load (same inputs, same name), for staging."""
     return hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
@@ -84,7 +102,8 @@ class Warehouse:
 
     # -- creating ----------------------------------------------------------
     def create(self, table: str, df: DataFrame) -> None:
-        """Create (or reset) a table from ``df``; fact tables are partitioned by date."""
+        """Create a table from ``df`` (fact tables partitioned by date); an
+        existing table at that place is an error, never overwritten."""
         df = df.select(*columns(table))
         writer_df = df
         parts: list[str] = []
@@ -95,17 +114,18 @@ class Warehouse:
             parts = ["date"]
         if parts:
             writer_df = writer_df.hint("rebalance", *parts)
-        writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer_df.write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
     def replace_whole(self, table: str, df: DataFrame, load: str) -> None:
         """Replace an unpartitioned table: stage the new content, then swap."""
-        staging = f"{self.root}/_staging/{table}/{load}"
-        wrote = not path_exists(self.spark, f"{staging}/_SUCCESS")
+        staging = finished_attempt(self.spark, f"{self.root}/_staging/{table}/{load}")
+        wrote = staging is None
         if wrote:
-            df.select(*columns(table)).write.mode("overwrite").parquet(staging)
+            staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
+            df.select(*columns(table)).write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
             self.path(table))
@@ -119,11 +139,12 @@ class Warehouse:
         ``content`` is written to ``_staging/<table>/<load>`` first; a rerun
         with the same ``load`` reuses a finished staging folder.
         """
-        staging = f"{self.root}/_staging/{table}/{load}"
-        wrote = not path_exists(self.spark, f"{staging}/_SUCCESS")
+        staging = finished_attempt(self.spark, f"{self.root}/_staging/{table}/{load}")
+        wrote = staging is None
         if wrote:
+            staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
             (content.select(*columns(table)).hint("rebalance", "date")
-             .write.mode("overwrite").partitionBy("date").parquet(staging))
+             .write.mode("errorifexists").partitionBy("date").parquet(staging))
         staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging)
         (staged.select(*columns(table)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date")

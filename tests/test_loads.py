@@ -199,3 +199,21 @@ def test_csv_files_become_numbered_feed_lines(spark, tmp_path):
     assert wh.read("listing_snaps").count() == 2000
     sold = wh.read("sold_records").where(F.col("street_address") == '1, A "B" St')
     assert sold.count() == 1
+
+
+def test_rerun_after_a_stop_reuses_finished_staging(spark):
+    import os
+
+    wh = fresh_warehouse(spark, [stored("2025-06-27", 1, 100), stored("2025-06-20", 1, 90)])
+    staging = f"{wh.root}/_staging/listing_snaps/load-x"
+    # A stopped run left one finished attempt (new content of 2025-06-27) and
+    # one unfinished attempt behind.
+    finished = f"{staging}/attempt-finished"
+    (table(spark, "listing_snaps", [stored("2025-06-27", 1, 111), stored("2025-06-27", 2, 222)])
+     .write.partitionBy("date").parquet(finished))
+    os.makedirs(f"{staging}/attempt-unfinished")
+    other = table(spark, "listing_snaps", [stored("2025-06-27", 9, 999)])
+    wh.replace_dates("listing_snaps", other, "load-x")
+    got = sorted((r.date.isoformat(), r.listing_id, r.price) for r in wh.read("listing_snaps").collect())
+    assert got == [("2025-06-20", 1, 90), ("2025-06-27", 1, 111), ("2025-06-27", 2, 222)]
+    assert os.path.isdir(finished) and os.path.isdir(f"{staging}/attempt-unfinished")
