@@ -27,6 +27,7 @@ def file_fields(feed_lines: DataFrame, file_name: str, names: list[list[str]]) -
     lines = feed_lines.where(F.col("feed_file") == file_name)
     head = lines.where(F.col("line_no") == 1).select(
         "feed_file", split_fields(F.col("line")).alias("header"))
+    # One header row: the file is named, so the table holds a single line.
     data = lines.where(F.col("line_no") > 1).join(F.broadcast(head), "feed_file")
     cols = []
     for options in names:

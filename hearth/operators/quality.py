@@ -86,7 +86,8 @@ def zips_in_many_metros(zip_metros: DataFrame, listings: DataFrame) -> DataFrame
             .agg(F.sort_array(F.collect_set("metro")).alias("metros"),
                  F.count("*").alias("mapping_rows"))
             .where(F.size("metros") > 1))
-    hits = (listings.join(F.broadcast(zips.select(F.col("zipcode").alias("zip"))), "zip", "left_semi")
+    hits = (listings.join(bounded_broadcast(zips.select(F.col("zipcode").alias("zip"))), "zip",
+                          "left_semi")
             .groupBy(F.col("zip").alias("zipcode")).agg(F.count("*").alias("listing_rows")))
     return (zips.join(hits, "zipcode", "left")
             .select("zipcode", "metros", "mapping_rows",

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import rate_percent
-from hearth.operators.metro import (attach_metro, market_kind, metro_regex, top_metros)
+from hearth.operators.metro import (attach_metro, bounded_broadcast, market_kind, metro_regex,
+                                    top_metros)
 from hearth.schemas import SINGLE_FAMILY, columns
 
 WEEK = "_week"
@@ -106,7 +107,7 @@ def narrow_to_market(rows: DataFrame, zip_metros: DataFrame, market: str) -> Dat
     kind = market_kind(market)
     text = (market or "").strip()
     if kind == "top50":
-        return rows.join(F.broadcast(top_metros(zip_metros)), "metro", "left_semi")
+        return rows.join(bounded_broadcast(top_metros(zip_metros)), "metro", "left_semi")
     if kind == "state":
         return rows.where(F.upper("state") == text.upper())
     if kind == "metro":
@@ -168,15 +169,16 @@ def withdrawal_state_stats(listings: DataFrame, pendings: DataFrame, zip_metros:
 def withdrawal_metro_stats(listings: DataFrame, pendings: DataFrame, zip_metros: DataFrame,
                            week: str, single_family: bool = True, market: str = "",
                            withdrawn: DataFrame | None = None) -> DataFrame:
-    """Withdrawal rate per metro for one week; a metro-pattern market narrows
-    both sides, a state narrows only the withdrawn rows."""
+    """Withdrawal rate per metro for one week; a metro-pattern market or
+    ``top50`` narrows both sides, a state narrows only the withdrawn rows
+    (:func:`withdrawal_top50_metro_stats` adds the display names)."""
     kind = market_kind(market)
-    if kind == "top50":
-        return withdrawal_top50_metro_stats(listings, pendings, zip_metros, week,
-                                            single_family, withdrawn).drop("display_name")
     denominators = listings_by_metro(listings, zip_metros, week, single_family)
     if kind == "metro":
         denominators = denominators.where(F.col("metro").rlike(metro_regex(market.strip())))
+    elif kind == "top50":
+        denominators = denominators.join(bounded_broadcast(top_metros(zip_metros)), "metro",
+                                         "left_semi")
     if withdrawn is None:
         withdrawn = withdrawn_by_market(listings, pendings, zip_metros, week, single_family, market)
     numerators = withdrawn.groupBy("metro").agg(F.count("*").alias("withdrawn_count"))
@@ -190,7 +192,7 @@ def withdrawal_top50_metro_stats(listings: DataFrame, pendings: DataFrame,
                                  single_family: bool = True,
                                  withdrawn: DataFrame | None = None) -> DataFrame:
     """Withdrawal rate per top metro, one row per distinct display name it has."""
-    tops = F.broadcast(top_metros(zip_metros))
+    tops = bounded_broadcast(top_metros(zip_metros))
     denominators = listings_by_metro(listings, zip_metros, week, single_family).join(
         tops, "metro", "left_semi")
     if withdrawn is None:
@@ -199,7 +201,8 @@ def withdrawal_top50_metro_stats(listings: DataFrame, pendings: DataFrame,
     numerators = withdrawn.groupBy("metro").agg(F.count("*").alias("withdrawn_count"))
     names = (zip_metros.where(F.col("display_name").isNotNull())
              .select("metro", "display_name").distinct())
-    out = denominators.join(numerators, "metro", "left").join(F.broadcast(names), "metro", "inner")
+    out = denominators.join(numerators, "metro", "left").join(bounded_broadcast(names), "metro",
+                                                              "inner")
     return _with_rate(out).select("metro", "display_name", "prior_week_listings",
                                   "withdrawn_count", "withdrawal_percentage")
 

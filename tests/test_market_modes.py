@@ -70,9 +70,12 @@ def test_withdrawn_rows_and_state_rates(spark, sf_small, market):
     assert_same(states, sf_small, sql)
 
 
-@pytest.mark.parametrize("market", ["", "tx", "dale|FORD"])
+@pytest.mark.parametrize("market", ["", "tx", "dale|FORD", "TOP50"])
 def test_metro_rates(spark, sf_small, market):
     t = Tables(spark, sf_small)
     metros = W.withdrawal_metro_stats(t.listings, t.pendings, t.zip_metros, "2025-04-25", True,
                                       market)
-    assert_same(metros, sf_small, _sql(market, "metros"))
+    sql = _sql(market, "metros")
+    if market == "TOP50":
+        sql = sql.replace("WHERE None", "WHERE mden.metro IN (SELECT metro FROM tops)")
+    assert_same(metros, sf_small, sql)
