@@ -117,3 +117,25 @@ def inventory_age_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataFr
     rows = listings.select("date", "zip", bucket.alias("age_bucket"))
     return (attach_metro(rows, zip_metros).groupBy("date", "metro", "age_bucket")
             .agg(F.count("*").alias("listings")))
+
+
+def price_cut_share_by_metro(listings: DataFrame, zip_metros: DataFrame) -> DataFrame:
+    """Per snapshot date and metro: listings whose listing id also had a
+    price exactly seven days earlier (both prices non-NULL), how many of them
+    cut the price, that share, and the median cut in percent of the old price."""
+    cur = listings.select("date", "listing_id", "zip", "price")
+    prev = listings.select(F.date_add("date", 7).alias("date"), "listing_id",
+                           F.col("price").alias("_prev"))
+    rows = (cur.join(prev, ["date", "listing_id"])
+            .where(F.col("price").isNotNull() & F.col("_prev").isNotNull())
+            .withColumn("_cut", F.when(F.col("price") < F.col("_prev"),
+                                       F.try_divide((F.col("_prev") - F.col("price")).cast("double"),
+                                                    F.col("_prev")) * 100.0)))
+    rows = attach_metro(rows, zip_metros)
+    out = group_medians(rows, ["date", "metro"],
+                        [F.count("*").alias("comparable_listings"),
+                         F.count_if(F.col("price") < F.col("_prev")).alias("price_cuts")],
+                        {"median_cut_pct": F.col("_cut")})
+    return out.select("date", "metro", "comparable_listings", "price_cuts",
+                      (F.col("price_cuts") / F.col("comparable_listings")).alias("cut_share"),
+                      "median_cut_pct")

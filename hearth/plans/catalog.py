@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "state_price_trend": markets.state_price_trend,
     "pending_conversion_by_metro": markets.pending_conversion_by_metro,
     "inventory_age_by_metro": markets.inventory_age_by_metro,
+    "price_cut_share_by_metro": markets.price_cut_share_by_metro,
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,

@@ -35,3 +35,8 @@ def pending_conversion_by_metro(spark: SparkSession, base: str) -> DataFrame:
 def inventory_age_by_metro(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.inventory_age_by_metro(t.listings, t.zip_metros)
+
+
+def price_cut_share_by_metro(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.price_cut_share_by_metro(t.listings, t.zip_metros)
