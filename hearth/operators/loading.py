@@ -81,16 +81,21 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
     accepted_files = sorted(r["feed_file"] for r in heads if not r["unknown"])
     parsed = feed.parse(feed_lines, kind, load_day, len(heads)).persist(
         StorageLevel.MEMORY_AND_DISK)
-    # One pass for the counts and the (calendar-bounded) list of loaded dates.
+    # One pass for the counts, the (calendar-bounded) list of loaded dates and
+    # an order-independent checksum of the accepted lines, which names the
+    # load's staging: a redelivery under the same file names stages anew.
+    ok = F.col("reason").isNull()
+    fingerprint = F.xxhash64("feed_file", "line_no", *columns(table))
     counts = (parsed.where(~F.col("feed_file").isin(refused) if refused else F.lit(True))
-              .agg(F.count_if(F.col("reason").isNull()).alias("ok"),
-                   F.count_if(F.col("reason").isNotNull()).alias("bad"),
-                   F.collect_set(F.when(F.col("reason").isNull(), F.col("date"))).alias("dates"))
+              .agg(F.count_if(ok).alias("ok"),
+                   F.count_if(~ok).alias("bad"),
+                   F.collect_set(F.when(ok, F.col("date"))).alias("dates"),
+                   F.bit_xor(F.when(ok, fingerprint)).alias("checksum"))
               .first())
     if counts["bad"] or refused:
         write_rejects(wh, parsed.where(F.col("reason").isNotNull()))
     good = parsed.where(F.col("reason").isNull())
-    load = load_id(table, load_day, *accepted_files)
+    load = load_id(table, load_day, counts["checksum"], *accepted_files)
     if accepted_files:
         if KEYS[table]:
             upsert_snapshots(wh, table, last_per_key(good, table), load, sorted(counts["dates"]))
