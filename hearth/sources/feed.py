@@ -54,6 +54,7 @@ def table_header(names: Column, kind: str) -> Column:
     """Header names as table columns (sale files rename two list prices)."""
     if kind != "solds":
         return names
+
     def rename(h: Column) -> Column:
         out = h
         for old, new in SOLD_FEED_ALIASES.items():
