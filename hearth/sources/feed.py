@@ -165,22 +165,32 @@ def bound_text(feed_lines: DataFrame, kind: str, names: list[str]) -> DataFrame:
     return data.select("feed_file", "line_no", *cols)
 
 
-def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
-    """Delivered CSV files as feed lines: ``feed_file`` (the file name),
-    ``line_no`` (1-based) and ``line``.
+def line_columns() -> list[Column]:
+    """File name, split start and text of each line of a text source."""
+    return [F.col("_metadata.file_name").alias("feed_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line")]
+
+
+def text_lines(spark, paths: str | list[str]) -> DataFrame:
+    """Raw lines of text files with what :func:`number_lines` needs."""
+    return spark.read.text(paths).select(*line_columns())
+
 
-    Large files are read in parallel splits.  Within a split, lines keep
-    their order and get consecutive ids; each split's first line number is
-    the running total of the lines of the earlier splits of the same file
-    (one small row per split), so numbering never needs a file in one task.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Feed lines (``feed_file``, 1-based ``line_no``, ``line``) from raw
+    text lines of a file scan carrying ``feed_file`` and ``_block`` (split
+    start), in read order.
+
+    Within a split, lines keep their order and get consecutive ids; each
+    split's first line number is the running total of the lines of the
+    earlier splits of the same file (one small row per split), so numbering
+    never needs a whole file in one task.
     """
     from pyspark.sql import Window
 
-    raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_name").alias("feed_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id"),
-                   F.col("value").alias("line")))
+    # Ids increase in read order within a split; taken right on the scan.
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     blocks = raw.groupBy("feed_file", "_block").agg(F.count("*").alias("_lines"),
                                                     F.min("_id").alias("_first_id"))
     earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(
@@ -192,3 +202,10 @@ def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
                            (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1)
                            .cast("bigint").alias("line_no"),
                            "line")
+
+
+def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
+    """Delivered CSV files as feed lines: ``feed_file`` (the file name),
+    ``line_no`` (1-based) and ``line``; large files are read in parallel
+    splits (see :func:`number_lines`)."""
+    return number_lines(text_lines(spark, paths))

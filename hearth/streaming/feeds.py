@@ -1,8 +1,10 @@
 """Continuous loading of delivered feed files.
 
-Deliveries land in a folder as Parquet files of feed lines (``feed_file``,
-``line_no``, ``line``), one file per delivered CSV.  The stream takes them
-one at a time, in arrival order, and applies each with the batch load rules
+Deliveries land in a folder either as the delivered CSV files themselves
+(``landing_format="csv"``: each micro-batch's lines are numbered per file in
+parallel splits) or as Parquet files of feed lines (``feed_file``,
+``line_no``, ``line``).  The stream takes them one at a time, in arrival
+order, and applies each with the batch load rules
 (:func:`hearth.operators.loading.load_kind`): listing and pending files
 upsert the dates they touch, sale files append under their own
 ``load_batch``, rejected lines go to the rejects table.  The checkpoint
@@ -17,21 +19,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.loading import load_kind
 from hearth.schemas import FEED_LINES
+from hearth.sources.feed import line_columns, number_lines
 from hearth.sources.warehouse import Warehouse
 
 LOAD_DAY = "2025-07-05"
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Feed lines of the files landing under ``landing`` (a folder or glob)."""
-    return (spark.readStream.schema(FEED_LINES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+                landing_format: str = "parquet") -> DataFrame:
+    """Lines of the files landing under ``landing`` (a folder or glob):
+    feed lines for Parquet landings, raw text lines (numbered per batch)
+    for CSV landings."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if landing_format == "csv":
+        return reader.format("text").load(landing).select(*line_columns())
+    return reader.schema(FEED_LINES).parquet(landing)
 
 
 def run_feed_stream(spark: SparkSession, landing: str, warehouse_root: str, kind: str,
                     checkpoint: str, load_day: str = LOAD_DAY, until_idle: bool = True,
-                    interval: str = "1 minute") -> StreamingQuery:
+                    interval: str = "1 minute",
+                    landing_format: str = "parquet") -> StreamingQuery:
     """Apply landing files of ``kind`` (``listings``, ``pendings`` or
     ``solds``) to the warehouse as they arrive.
 
@@ -41,9 +49,11 @@ def run_feed_stream(spark: SparkSession, landing: str, warehouse_root: str, kind
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_kind(wh, batch, kind, load_day)
+        lines = number_lines(batch) if landing_format == "csv" else batch
+        load_kind(wh, lines, kind, load_day)
 
-    writer = (feed_stream(spark, landing).writeStream.foreachBatch(apply)
+    writer = (feed_stream(spark, landing, landing_format=landing_format)
+              .writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint)
               .queryName(f"load_{kind}"))
     writer = writer.trigger(availableNow=True) if until_idle else writer.trigger(
