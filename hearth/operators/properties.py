@@ -17,6 +17,8 @@ from hearth.operators.withdrawals import only_type
 from hearth.schemas import columns
 
 COMMON_KEYS = ("date", "property_id", "county_fips_code", "street_address", "city", "state", "zip")
+# Buckets that share out the pairs of NULL property ids with NULL-id sales.
+NULL_SALT = 64
 
 
 def common_properties(listings: DataFrame, pendings: DataFrame, solds: DataFrame, week: str,
@@ -38,8 +40,20 @@ def common_properties(listings: DataFrame, pendings: DataFrame, solds: DataFrame
         *[F.coalesce(f"l_{k}", f"p_{k}").alias(k) for k in COMMON_KEYS],
         "listing_id", "pending_id", "listing_price", "pending_price", "days_in_contract")
     sales = solds.select(F.col("property_id").alias("_sale_pid"), "sold_date", "sold_price")
-    joined = sides.join(sales, sides["property_id"].eqNullSafe(sales["_sale_pid"]),
-                        "inner" if sold_only else "left")
+    how = "inner" if sold_only else "left"
+    known = sides.where(F.col("property_id").isNotNull()).join(
+        sales.where(F.col("_sale_pid").isNotNull()),
+        F.col("property_id") == F.col("_sale_pid"), how)
+    # NULL ids match every NULL-id sale: that group is salted so its pairs
+    # are produced by NULL_SALT tasks instead of one.  Each NULL-id row goes
+    # to one bucket (a hash of its values), every NULL-id sale to all buckets.
+    bucket = (F.abs(F.xxhash64(*COMMON_KEYS, "listing_id", "pending_id", "listing_price",
+                               "pending_price", "days_in_contract")) % NULL_SALT).cast("int")
+    unknown_rows = sides.where(F.col("property_id").isNull()).withColumn("_salt", bucket)
+    unknown_sales = (sales.where(F.col("_sale_pid").isNull())
+                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NULL_SALT - 1)))))
+    unknown = unknown_rows.join(unknown_sales, "_salt", how).drop("_salt")
+    joined = known.unionByName(unknown)
     return joined.select("date", "property_id", "listing_id", "pending_id", "county_fips_code",
                          "street_address", "city", "state", "zip", "listing_price",
                          "pending_price", "days_in_contract", "sold_date", "sold_price")
