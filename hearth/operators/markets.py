@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.operators.joins import left_join_keyed
 from hearth.operators.median import group_medians
 from hearth.operators.metro import attach_metro
 
@@ -88,7 +89,7 @@ def pending_conversion_by_metro(pendings: DataFrame, solds: DataFrame,
            .where(F.col("_start"))
            .select("property_id", F.date_from_unix_date("_t").alias("date"),
                    (F.col("_sale") - F.col("_t")).alias("_days")))
-    rows = (starts.join(nxt, ["property_id", "date"], "left")
+    rows = (left_join_keyed(starts, nxt, ["property_id", "date"])
             .withColumn("month", F.date_format("date", "yyyy-MM")))
     rows = attach_metro(rows, zip_metros)
     out = group_medians(rows, ["month", "metro"],

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.text import contains_like
+from hearth.operators.joins import left_join_keyed
 from hearth.operators.withdrawals import only_type
 from hearth.schemas import columns
 
@@ -170,7 +171,8 @@ def listing_outcomes(listings: DataFrame, pendings: DataFrame, solds: DataFrame)
                    F.date_from_unix_date("_next_pending").alias("_next_pending")))
     sold = (solds.where(F.col("property_id").isNotNull()).groupBy("property_id")
             .agg(F.max("date").alias("_last_sale")))
-    out = per.join(nxt, ["property_id", "first_date"], "left").join(sold, "property_id", "left")
+    out = left_join_keyed(left_join_keyed(per, nxt, ["property_id", "first_date"]), sold,
+                          ["property_id"])
     outcome = (F.when(F.col("last_date") == F.lit(latest), "active")
                .when(F.col("_next_pending") <= F.date_add("last_date", 7), "pending")
                .otherwise("gone"))
@@ -226,7 +228,7 @@ def new_listings_by_week(listings: DataFrame, pendings: DataFrame) -> DataFrame:
     seen = (listings.select(F.date_add("date", 7).alias("date"), "property_id")
             .unionByName(pendings.select(F.date_add("date", 7).alias("date"), "property_id"))
             .where(F.col("property_id").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
-    out = cur.join(seen, ["date", "property_id"], "left")
+    out = left_join_keyed(cur, seen, ["date", "property_id"])
     is_new = F.col("property_id").isNotNull() & F.col("_seen").isNull()
     return out.groupBy("date", "state").agg(F.count("*").alias("current_listings"),
                                             F.count_if(is_new).alias("new_listings"))
@@ -243,7 +245,7 @@ def weekly_inventory_flow(listings: DataFrame, pendings: DataFrame) -> DataFrame
                                         F.lit(1).alias("_p")))
            .where(F.col("property_id").isNotNull())
            .groupBy("date", "property_id").agg(F.max("_l").alias("_l"), F.max("_p").alias("_p")))
-    out = prior.join(now, ["date", "property_id"], "left")
+    out = left_join_keyed(prior, now, ["date", "property_id"])
     null_id = F.col("property_id").isNull()
     listed = ~null_id & (F.col("_l") == 1)
     pending = ~null_id & ~F.coalesce(F.col("_l") == 1, F.lit(False)) & (F.col("_p") == 1)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import rate_percent
+from hearth.operators.joins import left_join_keyed
 from hearth.operators.metro import (attach_metro, bounded_broadcast, market_kind, metro_regex,
                                     top_metros)
 from hearth.schemas import SINGLE_FAMILY, columns
@@ -45,7 +46,7 @@ def flag_withdrawn(prior: DataFrame, active: DataFrame, null_tolerant: bool = Fa
     """
     ids = (active.where(F.col("property_id").isNotNull()).distinct()
            .withColumn("_hit", F.lit(True)))
-    flagged = prior.join(ids, [WEEK, "property_id"], "left")
+    flagged = left_join_keyed(prior, ids, [WEEK, "property_id"])
     pid_gone = F.col("property_id").isNotNull() & F.col("_hit").isNull()
     if null_tolerant:
         return flagged.withColumn(WITHDRAWN, pid_gone).drop("_hit")
