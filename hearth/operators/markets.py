@@ -66,16 +66,16 @@ def state_price_trend(listings: DataFrame) -> DataFrame:
                       change.alias("change_pct"))
 
 
-def pending_conversion_by_metro(pendings: DataFrame, solds: DataFrame,
-                                zip_metros: DataFrame) -> DataFrame:
-    """Per month of each contract's first pending row and metro: new
-    contracts, those whose property shows up in the sale records on or after
-    that day, the conversion rate and the median days until that delivery."""
+def contract_outcomes(pendings: DataFrame, solds: DataFrame) -> DataFrame:
+    """One row per contract (``pending_id``) from its first pending row:
+    ``date``, ``zip``, ``property_id``, ``agent_office`` and ``days_to_sale``,
+    the days until the property's next sale delivery on or after that day
+    (NULL if none)."""
     from pyspark.sql import Window
 
     first = pendings.groupBy("pending_id").agg(
-        F.min_by(F.struct("date", "zip", "property_id"), F.col("date")).alias("_f"))
-    starts = first.select("_f.*")
+        F.min_by(F.struct("date", "zip", "property_id", "agent_office"), F.col("date")).alias("_f"))
+    starts = first.select("pending_id", "_f.*")
     # Next sale delivery on or after each start day, per property: one row per
     # distinct start day and sale day, at most two per snapshot date.
     days = (starts.where(F.col("property_id").isNotNull())
@@ -88,19 +88,40 @@ def pending_conversion_by_metro(pendings: DataFrame, solds: DataFrame,
     nxt = (days.withColumn("_sale", F.min(F.when(~F.col("_start"), F.col("_t"))).over(ahead))
            .where(F.col("_start"))
            .select("property_id", F.date_from_unix_date("_t").alias("date"),
-                   (F.col("_sale") - F.col("_t")).alias("_days")))
-    rows = (left_join_keyed(starts, nxt, ["property_id", "date"])
-            .withColumn("month", F.date_format("date", "yyyy-MM")))
+                   (F.col("_sale") - F.col("_t")).alias("days_to_sale")))
+    return left_join_keyed(starts, nxt, ["property_id", "date"])
+
+
+def pending_conversion_by_metro(pendings: DataFrame, solds: DataFrame,
+                                zip_metros: DataFrame) -> DataFrame:
+    """Per month of each contract's first pending row and metro: new
+    contracts, those whose property shows up in the sale records on or after
+    that day, the conversion rate and the median days until that delivery."""
+    rows = contract_outcomes(pendings, solds).withColumn("month", F.date_format("date", "yyyy-MM"))
     rows = attach_metro(rows, zip_metros)
     out = group_medians(rows, ["month", "metro"],
                         [F.count("*").alias("new_pendings"),
-                         F.count("_days").alias("converted")],
-                        {"median_days_to_sale": F.col("_days")})
+                         F.count("days_to_sale").alias("converted")],
+                        {"median_days_to_sale": F.col("days_to_sale")})
     return out.select("month", "metro", "new_pendings", "converted",
                       (F.col("converted") / F.col("new_pendings")).alias("conversion_rate"),
                       "median_days_to_sale")
 
 
+def agent_office_conversion(pendings: DataFrame, solds: DataFrame) -> DataFrame:
+    """Per agent office of each contract's first pending row (NULL is a
+    group): contracts, those whose property later shows up in the sale
+    records, the conversion rate and the median days until that delivery."""
+    rows = contract_outcomes(pendings, solds)
+    out = group_medians(rows, ["agent_office"],
+                        [F.count("*").alias("contracts"),
+                         F.count("days_to_sale").alias("converted")],
+                        {"median_days_to_sale": F.col("days_to_sale")})
+    return out.select("agent_office", "contracts", "converted",
+                      (F.col("converted") / F.col("contracts")).alias("conversion_rate"),
+                      "median_days_to_sale")
+
+
 AGE_BUCKETS = (("1", 1, 1), ("2-4", 2, 4), ("5-12", 5, 12), ("13+", 13, None))
 
 

@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "pending_conversion_by_metro": markets.pending_conversion_by_metro,
     "inventory_age_by_metro": markets.inventory_age_by_metro,
     "price_cut_share_by_metro": markets.price_cut_share_by_metro,
+    "agent_office_conversion": markets.agent_office_conversion,
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,

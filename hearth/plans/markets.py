@@ -40,3 +40,8 @@ def inventory_age_by_metro(spark: SparkSession, base: str) -> DataFrame:
 def price_cut_share_by_metro(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.price_cut_share_by_metro(t.listings, t.zip_metros)
+
+
+def agent_office_conversion(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.agent_office_conversion(t.pendings, t.solds)
