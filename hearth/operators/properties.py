@@ -48,8 +48,8 @@ def common_properties(listings: DataFrame, pendings: DataFrame, solds: DataFrame
     # NULL ids match every NULL-id sale: that group is salted so its pairs
     # are produced by NULL_SALT tasks instead of one.  Each NULL-id row goes
     # to one bucket (a hash of its values), every NULL-id sale to all buckets.
-    bucket = (F.abs(F.xxhash64(*COMMON_KEYS, "listing_id", "pending_id", "listing_price",
-                               "pending_price", "days_in_contract")) % NULL_SALT).cast("int")
+    bucket = F.pmod(F.xxhash64(*COMMON_KEYS, "listing_id", "pending_id", "listing_price",
+                               "pending_price", "days_in_contract"), F.lit(NULL_SALT)).cast("int")
     unknown_rows = sides.where(F.col("property_id").isNull()).withColumn("_salt", bucket)
     unknown_sales = (sales.where(F.col("_sale_pid").isNull())
                      .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NULL_SALT - 1)))))
