@@ -44,15 +44,18 @@ def flag_withdrawn(prior: DataFrame, active: DataFrame, null_tolerant: bool = Fa
     ``active`` holds ``(_week, property_id)`` of every active row (NULL ids
     included).
     """
-    ids = (active.where(F.col("property_id").isNotNull()).distinct()
-           .withColumn("_hit", F.lit(True)))
+    # One aggregation of the active rows per (week, id) gives both the ids to
+    # match and the per-week counts of rows and NULL ids.
+    per_id = active.groupBy(WEEK, "property_id").agg(F.count("*").alias("_n"))
+    # A week's NULL id may stay in: it equals nothing in the join.
+    ids = per_id.select(WEEK, "property_id", (F.col("_n") > 0).alias("_hit"))
     flagged = left_join_keyed(prior, ids, [WEEK, "property_id"])
     pid_gone = F.col("property_id").isNotNull() & F.col("_hit").isNull()
     if null_tolerant:
         return flagged.withColumn(WITHDRAWN, pid_gone).drop("_hit")
-    weeks = active.groupBy(WEEK).agg(
-        F.count("*").alias("_active_rows"),
-        F.count_if(F.col("property_id").isNull()).alias("_null_ids"))
+    weeks = per_id.groupBy(WEEK).agg(
+        F.sum("_n").alias("_active_rows"),
+        F.sum(F.when(F.col("property_id").isNull(), F.col("_n")).otherwise(0)).alias("_null_ids"))
     # One row per snapshot date: a calendar-bounded table, safe to broadcast.
     flagged = flagged.join(F.broadcast(weeks), WEEK, "left")
     rule = (F.when(F.col("_active_rows").isNull(), F.lit(True))
