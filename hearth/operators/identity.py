@@ -5,24 +5,17 @@ number) or an address key (ZIP + street address), after normalizing both.
 Each key links its ids as a star around the key's smallest id, so a key
 shared by many ids yields one edge per id, never all pairs.
 
-Components are found with the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
-each round is a few joins and aggregations over the edge list, the number
-of rounds grows with the logarithm of the component size, and the edge list
-is checkpointed after each round so lineage stays short and a lost executor
-only repeats one round.  At the end every id points at the smallest id of
-its component.
+The groups are the connected components of those links, and every id gets the
+smallest id of its group.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.codes import normalize_code
-
-MAX_ROUNDS = 64
+from hearth.operators.components import connected_components
 
 
 def _clean_text(c: F.Column) -> F.Column:
@@ -52,51 +45,6 @@ def star_edges(keyed: DataFrame) -> DataFrame:
             .select(F.col("property_id").alias("u"), "v").distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(low, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    joined = oriented.join(low, "u")
-    out = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-        joined.select("u", F.col("m").alias("v")))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _settle(df: DataFrame) -> DataFrame:
-    """Materialize a round's edges once (persisted, then checkpointed to the
-    shared checkpoint folder so the next round starts from files)."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    settled = cached.checkpoint()
-    cached.unpersist()
-    return settled
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, root)`` for every node on an edge, root the smallest node of
-    its component.  ``edges`` has columns ``u`` and ``v``."""
-    current = _settle(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    rounds = 0
-    while current.limit(1).count():
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-        nxt = _settle(_small_star(_large_star(current)))
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        rounds += 1
-        if changed == 0:
-            break
-    # Settled: every edge points from a node to its component's smallest node.
-    return (current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
-            .groupBy("node").agg(F.min("root").alias("root")))
-
-
 def property_groups(tables: list[DataFrame]) -> DataFrame:
     """``property_id, group_id, group_size`` for every non-NULL id."""
     keyed = None
