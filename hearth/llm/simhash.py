@@ -28,9 +28,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hearth.llm.tables import lower_words, stored
 from hearth.operators.components import connected_components
+from hearth.operators.metro import bounded_broadcast
 
 HASH_SEED = 42
 # Shingles hashed at a time, which bounds the memory that a very long text takes.
@@ -199,6 +201,17 @@ def _with_end(batches):
     yield None
 
 
+def fingerprint_groups(rows: DataFrame, id_column: str, max_bits: int) -> DataFrame:
+    """``fingerprint`` and ``component_id`` of each distinct fingerprint of ``rows``."""
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")),
+                      "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return grouped.join(names, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (long) and
@@ -211,11 +224,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "t
     """
     rows = stored(fingerprints(docs.select(F.col(id_column), F.col(column).alias("_text")),
                                "_text", shingle_words).drop("_text"), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
-    distinct = stored(distinct, "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(names, "root").select("fingerprint", "component_id")
+    groups = fingerprint_groups(rows, id_column, max_bits).select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(id_column, "fingerprint", "component_id")
+
+
+def first_of_groups(docs: DataFrame, id_column: str = "doc_id", column: str = "text",
+                    shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each group of near-duplicates in ``docs``, with all its columns:
+    the one with the smallest id, or any if none has one."""
+    names = docs.columns
+    marked = stored(docs.select(F.struct(*names).alias("doc"), F.col(id_column).alias("id"),
+                                F.col(column).alias("text"))
+                    .transform(fingerprints, "text", shingle_words).drop("text"), "fingerprints")
+    groups = fingerprint_groups(marked, "id", max_bits)
+    # A row is known by id and fingerprint; only repeated ones need to be told apart.
+    keys = marked.groupBy("id", "fingerprint").count().join(groups, "fingerprint")
+    first = keys.groupBy("root").agg(F.min_by(
+        F.struct("id", "fingerprint", "count"),
+        F.struct(F.col("id").isNull(), "id", "fingerprint")).alias("first")).select("first.*")
+    first = stored(first.select(F.col("id").alias("_id"), F.col("fingerprint").alias("_print"),
+                                "count"), "first-of-groups")
+    kept = marked.join(bounded_broadcast(first), marked["id"].eqNullSafe(first["_id"])
+                       & (marked["fingerprint"] == first["_print"]))
+    copies = Window.partitionBy("id", "fingerprint").orderBy(F.lit(0))
+    repeated = (kept.where(F.col("count") > 1).withColumn("copy", F.row_number().over(copies))
+                .where(F.col("copy") == 1))
+    return kept.where(F.col("count") == 1).select("doc.*").union(repeated.select("doc.*"))
