@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm import line_quality, quality_rules, simhash, source_mix, word_bpe
 from hearth.llm.queries import MIN_QUALITY
-from hearth.llm.tables import WORD, stored
+from hearth.llm.tables import WORD, stored, text_batches
 from hearth.sources.tables import read_table
 
 
@@ -28,6 +28,7 @@ def sound_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose lines are good.  The fit uses the labelled documents of the
     whole table, bad ones that an earlier stage has rejected included."""
+    text_batches(spark)
     model = line_quality.train(read_table(spark, base, "documents"),
                                read_table(spark, base, "labels"))
     scored = line_quality.score_documents(docs, model, score_column="_score")
@@ -36,6 +37,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    text_batches(spark)
     return simhash.first_of_groups(docs, shingle_words=4, max_bits=4)
 
 
@@ -48,11 +50,12 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, and a digest of the text that they decode to."""
+    text_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = docs.select("doc_id", "lang", "source",
                           word_bpe.encode(F.col("text"), path).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).withColumn(
-        "decoded_sha256", F.sha2(word_bpe.decode(F.col("token_ids"), path), 256))
+        "decoded_sha256", word_bpe.digests(F.col("token_ids"), path)["decoded"])
 
 
 STAGES = [

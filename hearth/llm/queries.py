@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm import (kneser_ney, line_quality, main_text, quality_rules, simhash, source_mix,
                         token_spans, url_rules, vector_links, word_bpe)
-from hearth.llm.tables import WORD
+from hearth.llm.tables import WORD, text_batches
 from hearth.sources.tables import read_table
 
 # Documents that score less are taken for bad.
@@ -34,6 +34,7 @@ def quality_ngram_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
+    text_batches(spark)
     grouped = simhash.near_duplicates(read_table(spark, base, "documents"),
                                       shingle_words=4, max_bits=4)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
@@ -47,6 +48,7 @@ def _held_out(modulus: int, remainder: int) -> Column:
 def line_quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document from its lines; a fifth of the documents is held
     out from the fit."""
+    text_batches(spark)
     docs = read_table(spark, base, "documents").select("doc_id", "text").withColumn(
         "held_out", _held_out(5, 0))
     model = line_quality.train(docs.where("not held_out"), read_table(spark, base, "labels"))
@@ -58,16 +60,19 @@ def word_piece_round_trip(spark: SparkSession, base: str, path: str | None = Non
     """Word pieces of every document and the text they decode to, as digests.
     ``path`` defaults to the vocabulary in the folder that TOKENIZER_DIR names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text_batches(spark)
     docs = read_table(spark, base, "documents").select(
         "doc_id", word_bpe.encode(F.col("text"), path).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       word_bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
-                       F.sha2(word_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+                       word_bpe.digests(F.col("ids"), path).alias("sha256")).select(
+        "doc_id", "n_tokens", F.col("sha256.ids").alias("ids_sha256"),
+        F.col("sha256.decoded").alias("decoded_sha256"))
 
 
 def line_token_counts(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Tokens of every line of every document, each document encoded once."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    text_batches(spark)
     docs = read_table(spark, base, "documents").select(
         "doc_id", token_spans.text_lines(F.col("text")).alias("lines"))
     counted = docs.select("doc_id", F.transform("lines", F.length).alias("chars"),
@@ -89,6 +94,7 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of every document under a model of all that are not held out."""
+    text_batches(spark)
     docs = read_table(spark, base, "documents").select("doc_id", "text").withColumn(
         "held_out", _held_out(7, 2))
     model = kneser_ney.train(docs.where("not held_out"))
@@ -106,6 +112,7 @@ def vector_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page."""
+    text_batches(spark)
     pages = read_table(spark, base, "pages").select(
         "page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from hearth.operators.metro import bounded_broadcast
 
 BLOCK_WORDS = 20_000
-SHARD_BLOCKS = 200
+SHARD_BLOCKS = 50
 # A source's documents are ordered by a hash; slices of its range are added up
 # apart, so that no task orders a whole source.
 SLICES = 1024

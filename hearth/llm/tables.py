@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import work_dir
 
@@ -10,6 +10,9 @@ from hearth.session import work_dir
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
+# Documents that a Python worker is sent at a time.
+TEXTS_AT_ONCE = 2000
+
 # Lower-cases A-Z in UTF-8 bytes and leaves every other character alone.
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -20,6 +23,15 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
+def text_batches(spark: SparkSession) -> None:
+    """Have the session send fewer rows at a time to Python than is usual, since
+    whole documents are long; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    if not 0 < rows <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared work area and return
     the written table: its rows are computed once, its lineage ends there, and

@@ -15,7 +15,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,9 @@ class WordBpe:
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.tokens = {i: t for t, i in (vocabulary | self.special).items()}
+        self.tokens = np.empty(1 + max((vocabulary | self.special).values()), object)
+        for token, number in (vocabulary | self.special).items():
+            self.tokens[number] = token
         characters = byte_characters()
         self.first_ids = np.array([vocabulary[characters[b]] for b in range(256)])
         self.last_ids = np.array([vocabulary[characters[b] + WORD_END] for b in range(256)])
@@ -119,7 +123,7 @@ class WordBpe:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that are not remembered yet."""
-        pieces = [PIECES.findall(w) for w in words]
+        pieces = [[w] if w.isalpha() else PIECES.findall(w) for w in words]
         ids, counts = self.encode_pieces([p.encode() for x in pieces for p in x])
         ends = np.r_[0, np.cumsum(counts)][np.cumsum([len(x) for x in pieces])] * 4
         data, start = ids.astype("<u4").tobytes(), 0
@@ -140,9 +144,11 @@ class WordBpe:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         split = [[self._words(part) if i % 2 == 0 else part
                   for i, part in enumerate(self.specials.split(text))] for text in texts]
+        used = {w for parts in split for words in parts[::2] for w in words}
+        new = used - self.known.keys()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {w for parts in split for words in parts[::2] for w in words} - self.known.keys()
+            # Words in use now are likely to come again.
+            self.known = {w: self.known[w] for w in used - new}
         if new:
             self._learn(list(new))
         known = self.known.__getitem__
@@ -150,9 +156,9 @@ class WordBpe:
                          else self.special[part].to_bytes(4, "little")
                          for i, part in enumerate(parts)) for parts in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens, word ends included, with a space between them."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(self.tokens[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -188,17 +194,26 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
         bpe = vocabulary(path)
-        return pa.array([bpe.decode(x.as_py() or []) for x in arrays], pa.string())
+        return pa.array([bpe.decode(x) for x in id_arrays(arrays)], pa.string())
 
     return text(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit numbers, in hex."""
+def id_arrays(arrays: pa.Array) -> Iterator[np.ndarray]:
+    return (x.values.to_numpy() if x.is_valid else np.empty(0, np.int32) for x in arrays)
 
-    @F.arrow_udf("binary")
-    def as_bytes(arrays: pa.Array) -> pa.Array:
-        return pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b""
-                         for x in arrays], pa.binary())
 
-    return F.sha2(as_bytes(ids), 256)
+def digests(ids: Column, path: str) -> Column:
+    """SHA-256 in hex of token ids as little-endian unsigned 32-bit numbers (``ids``)
+    and of the text that they decode to (``decoded``), which takes far more room
+    than the digest and so never leaves the task."""
+
+    @F.arrow_udf("struct<ids:string,decoded:string>")
+    def both(arrays: pa.Array) -> pa.Array:
+        bpe = vocabulary(path)
+        found = [(sha256(x.astype("<u4").tobytes()).hexdigest(), sha256(bpe.decode(x).encode()).hexdigest())
+                 for x in id_arrays(arrays)]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.string())
+                                           for i in range(2)], names=["ids", "decoded"])
+
+    return both(ids)

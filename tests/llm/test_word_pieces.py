@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -32,11 +33,14 @@ def test_same_ids_and_text_as_the_library(spark):
     texts = TEXTS + random_texts()
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, None)], "id long, text string")
     rows = docs.withColumn("ids", word_bpe.encode(F.col("text"), PATH)).withColumn(
-        "back", word_bpe.decode(F.col("ids"), PATH)).collect()
+        "back", word_bpe.decode(F.col("ids"), PATH)).withColumn(
+        "digests", word_bpe.digests(F.col("ids"), PATH)).collect()
     for r in rows:
         want = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == want, r.text
         assert r.back == library.decode(want, skip_special_tokens=False)
+        assert r.digests.ids == sha256(b"".join(i.to_bytes(4, "little") for i in want)).hexdigest()
+        assert r.digests.decoded == sha256(r.back.encode()).hexdigest()
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
