@@ -182,7 +182,8 @@ def enlarged_lists(members: DataFrame, threshold: float) -> DataFrame:
         return pa.table({"node": np.r_[nodes[one], nodes[other]],
                          "linked": np.r_[near @ weight[other], weight[one] @ near]})
 
-    return tasks.groupBy("root", "task").applyInArrow(count, "node long, linked long").groupBy(
+    # Dealt by both: a component's tasks would otherwise stay together.
+    return tasks.repartition("root", "task").groupBy("root", "task").applyInArrow(count, "node long, linked long").groupBy(
         "node").agg(F.sum("linked").alias("linked"))
 
 
