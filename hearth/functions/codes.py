@@ -20,8 +20,8 @@ def load_code(c: Column) -> Column:
     """Code as stored by a load: all-digit text (optionally ending ``.0``)
     loses the ``.0`` and is left-padded with zeros to five; anything else
     stays as delivered."""
-    digits = F.regexp_replace(c, r"\.0$", "")
-    return F.when(c.rlike(r"^[0-9]+(\.0)?$"), _pad5(digits)).otherwise(c)
+    digits = F.regexp_replace(c, r"\.0\z", "")
+    return F.when(c.rlike(r"^[0-9]+(\.0)?\z"), _pad5(digits)).otherwise(c)
 
 
 def normalize_code(c: Column) -> Column:
@@ -29,6 +29,6 @@ def normalize_code(c: Column) -> Column:
     five-digit ZIP+4 cut to five digits, short all-digit text zero-padded."""
     # A flat chain of replacements keeps the expression small: nested
     # branches would repeat the whole chain in every branch.
-    t = F.regexp_replace(F.regexp_replace(F.trim(c), r"\.0$", ""),
-                         r"^([0-9]{5})-[0-9]{4}$", "$1")
-    return F.when(t.rlike(r"^[0-9]{1,4}$"), F.lpad(t, 5, "0")).otherwise(t)
+    t = F.regexp_replace(F.regexp_replace(F.trim(c), r"\.0\z", ""),
+                         r"^([0-9]{5})-[0-9]{4}\z", "$1")
+    return F.when(t.rlike(r"^[0-9]{1,4}\z"), F.lpad(t, 5, "0")).otherwise(t)

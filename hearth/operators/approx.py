@@ -1,9 +1,9 @@
 """Approximate aggregates for large groups.
 
 Quantiles use Spark's ``percentile_approx`` (a mergeable sketch per group,
-rank error at most ``n / accuracy``), and distinct counts HyperLogLog++,
-so no group ever needs its values in one place.  Distinct counts of small
-groups are recounted exactly, which a sketch cannot promise.
+rank error at most ``n / accuracy``), and distinct counts a HyperLogLog
+sketch that is exact for small groups, so no group ever needs its values in one
+place and every table is read once.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from hearth.operators.sales import dated_sales
 
 # Rank error at most n / ACCURACY, well inside one percent of the group.
 ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1_000
+# A sketch of 2 ** 14 registers is within one percent for most groups.
+SKETCH_BITS = 14
 
 
 def approx_median_sold_price(solds: DataFrame, zip_metros: DataFrame) -> DataFrame:
@@ -36,22 +34,12 @@ def approx_median_sold_price(solds: DataFrame, zip_metros: DataFrame) -> DataFra
 
 
 def approx_distinct_properties_by_week(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and estimated distinct property ids per table and date; groups
-    estimated below ``EXACT_BELOW`` get their exact count instead."""
+    """Rows and estimated distinct property ids per table and date."""
     stacked = tagged(tables, "date", "property_id")
-    keys = ["table_name", "date"]
-    est = stacked.groupBy(*keys).agg(
+    sketch = F.hll_sketch_agg("property_id", F.lit(SKETCH_BITS))
+    return stacked.groupBy("table_name", "date").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("property_id", DISTINCT_RSD).alias("_approx"))
-    # One row per table and date: a calendar-bounded set, broadcast.
-    small = est.where(F.col("_approx") < EXACT_BELOW).select(*keys)
-    exact = (stacked.join(F.broadcast(small), keys, "left_semi")
-             .where(F.col("property_id").isNotNull())
-             .groupBy(*keys).agg(F.count_distinct("property_id").alias("_exact")))
-    out = est.join(exact, keys, "left")
-    value = F.when(F.col("_approx") < EXACT_BELOW, F.coalesce("_exact", F.lit(0))).otherwise(
-        F.col("_approx"))
-    return out.select("table_name", "date", "rows", value.cast("double").alias("approx_properties"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_properties"))
 
 
 def approx_listing_price_quantiles(listings: DataFrame, zip_metros: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def upsert_snapshots(wh: Warehouse, table: str, rows: DataFrame, load: str,
     rows of other keys stay.  Only the dates present in ``rows`` (``dates``,
     when the caller already knows them) are rewritten."""
     keys = list(KEYS[table])
+    wh.finish_open_swap(table)
     if dates is None:
         dates = [r[0] for r in rows.select("date").distinct().collect()]
     if not dates:
@@ -63,13 +64,24 @@ def upsert_snapshots(wh: Warehouse, table: str, rows: DataFrame, load: str,
     wh.replace_dates(table, content, load)
 
 
-def write_rejects(wh: Warehouse, rejects: DataFrame) -> None:
-    """Keep rejected lines per delivered file; reloading a file rewrites its own."""
-    (rejects.select("feed_file", "line_no", "reason").write.mode("overwrite")
+def write_rejects(wh: Warehouse, rejects: DataFrame, files: DataFrame) -> None:
+    """Keep rejected lines per delivered file; reloading a file replaces its own.
+
+    Every loaded file has a line without a number or reason, so that a corrected
+    file without rejects replaces its old ones too."""
+    loaded = files.select("feed_file", F.lit(None).cast("long").alias("line_no"),
+                          F.lit(None).cast("string").alias("reason"))
+    (rejects.select("feed_file", "line_no", "reason").unionByName(loaded).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("feed_file")
      .parquet(f"{wh.root}/{REJECTS_TABLE}"))
 
 
+def read_rejects(wh: Warehouse) -> DataFrame:
+    """The rejected lines of the last load of each file."""
+    stored = wh.spark.read.parquet(f"{wh.root}/{REJECTS_TABLE}")
+    return stored.select("feed_file", "line_no", "reason").where(F.col("reason").isNotNull())
+
+
 def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) -> LoadStats | None:
     """Load every delivered file of one kind; ``None`` when none was delivered."""
     table = FEED_KINDS[kind]
@@ -92,8 +104,8 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
                    F.collect_set(F.when(ok, F.col("date"))).alias("dates"),
                    F.bit_xor(F.when(ok, fingerprint)).alias("checksum"))
               .first())
-    if counts["bad"] or refused:
-        write_rejects(wh, parsed.where(F.col("reason").isNotNull()))
+    write_rejects(wh, parsed.where(F.col("reason").isNotNull()), wh.spark.createDataFrame(
+        [(r["feed_file"],) for r in heads], "feed_file string"))
     good = parsed.where(F.col("reason").isNull())
     load = load_id(table, load_day, counts["checksum"], *accepted_files)
     if accepted_files:

@@ -120,10 +120,10 @@ def relisted_properties(listings: DataFrame) -> DataFrame:
     back to the listings on ``(property_id, first_date)``.
     """
     spells = listing_spells(listings)
-    end_type = "struct<d:date,neg_id:bigint,id:bigint,price:bigint>"
+    end_type = "struct<d:date,low_id:bigint,id:bigint,price:bigint>"
     ends = (spells.groupBy("property_id", F.col("last_date").alias("_t"))
             .agg(F.max(F.struct(F.col("last_date").alias("d"),
-                                (-F.col("listing_id")).alias("neg_id"),
+                                F.bitwise_not("listing_id").alias("low_id"),
                                 F.col("listing_id").alias("id"),
                                 F.col("last_price").alias("price"))).alias("_end"))
             .withColumn("_kind", F.lit(1)))

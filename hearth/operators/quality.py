@@ -97,10 +97,10 @@ def zips_in_many_metros(zip_metros: DataFrame, listings: DataFrame) -> DataFrame
 def code_form(c: F.Column) -> F.Column:
     """Textual form of a ZIP or FIPS value (untrimmed)."""
     return (F.when(c.isNull(), "null")
-            .when(c.rlike(r"^[0-9]{5}$"), "five_digits")
-            .when(c.rlike(r"^[0-9]{1,4}$"), "short_digits")
-            .when(c.rlike(r"^[0-9]+\.0$"), "decimal_suffix")
-            .when(c.rlike(r"^[0-9]{5}-[0-9]{4}$"), "zip_plus4")
+            .when(c.rlike(r"^[0-9]{5}\z"), "five_digits")
+            .when(c.rlike(r"^[0-9]{1,4}\z"), "short_digits")
+            .when(c.rlike(r"^[0-9]+\.0\z"), "decimal_suffix")
+            .when(c.rlike(r"^[0-9]{5}-[0-9]{4}\z"), "zip_plus4")
             .otherwise("other"))
 
 

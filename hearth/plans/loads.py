@@ -117,6 +117,7 @@ def delete_snapshot_week(spark: SparkSession, base: str, table: str = "listing_s
         raise ValueError(f"day must be a valid yyyy-mm-dd date, got {day!r}")
     wh = open_warehouse(spark, base, [table], warehouse)
     from pyspark.sql import functions as F
+    wh.finish_open_swap(table)
     deleted = wh.read(table).where(F.col("date") == F.lit(day).cast("date")).count()
     if deleted:
         wh.drop_date(table, day)
@@ -127,6 +128,7 @@ def delete_snapshot_week(spark: SparkSession, base: str, table: str = "listing_s
 def import_zip_metros(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Replace the stored mapping with the delivered mapping file."""
     wh = open_warehouse(spark, base, ["zip_metros"], warehouse)
+    wh.finish_open_swap("zip_metros")
     new = M.mapping_from_file(Tables(spark, base).feed_lines)
     wh.replace_whole("zip_metros", new, load_id("zip_metros", M.ZIP_FILE))
     return wh.read("zip_metros")
@@ -135,6 +137,7 @@ def import_zip_metros(spark: SparkSession, base: str, warehouse: str | None = No
 def assign_display_names(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Set display names from the delivered pattern list and store the mapping."""
     wh = open_warehouse(spark, base, ["zip_metros"], warehouse)
+    wh.finish_open_swap("zip_metros")
     patterns = M.name_patterns(Tables(spark, base).feed_lines)
     updated = M.assign_display_names(wh.read("zip_metros"), patterns)
     wh.replace_whole("zip_metros", updated, load_id("zip_metros", M.NAMES_FILE))

@@ -19,8 +19,9 @@ from hearth.schemas import FEED_KINDS, KEYS, SCHEMAS, SOLD_FEED_ALIASES, columns
 
 # With a comma put in front of the line, every field is a comma followed by
 # either a quoted run (with "" for a quote) or text without commas; one
-# left-to-right scan finds them all.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# left-to-right scan finds them all.  A quoted run ends at a comma or the line's
+# end, and its possessive groups never backtrack, so long fields cost no stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 _PLAIN_INT = r"^-?[0-9]+$"
 _INT_WITH_POINT_ZERO = r"^-?[0-9]+(\.0)?$"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -11,9 +11,10 @@ Layout under a warehouse root::
 Snapshot tables change by rewriting only the dates a load touches: the new
 content of those dates is first written in full to a fresh attempt folder
 under a staging folder named after the load, then swapped in with a
-dynamic partition overwrite.  A rerun of the same load after a stop finds a
-finished attempt and repeats only the swap, so a stop can never lose the
-stored rows of a date; an unfinished attempt is left alone.
+dynamic partition overwrite and marked as used.  A stop can leave one finished
+attempt that is not marked; whatever changes the table next first swaps it in,
+before it reads the table, so no rows are lost and no old content comes back.
+An unfinished attempt is left alone.
 
 Sale records only append.  Each delivered file lands in its own
 ``load_batch`` partition, written with a dynamic overwrite, so loading the
@@ -34,6 +35,7 @@ from hearth.schemas import SCHEMAS, columns
 
 BATCH = "load_batch"
 INITIAL_BATCH = "stored"
+USED = "_USED"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -55,16 +57,12 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def finished_attempt(spark: SparkSession, staging: str) -> str | None:
-    """A completed attempt folder (holding ``_SUCCESS``) under ``staging``."""
-    hpath, fs = _jvm_path(spark, staging)
-    if not fs.exists(hpath):
-        return None
-    for status in fs.listStatus(hpath):
-        attempt = status.getPath().toString()
-        if status.isDirectory() and path_exists(spark, f"{attempt}/_SUCCESS"):
-            return attempt
-    return None
+def open_attempts(spark: SparkSession, staging: str) -> list[str]:
+    """Attempts under the loads of ``staging`` that were written in full but not
+    marked as used."""
+    pattern, fs = _jvm_path(spark, f"{staging}/*/attempt-*/_SUCCESS")
+    found = [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
+    return sorted(a for a in found if not path_exists(spark, f"{a}/{USED}"))
 
 
 def new_attempt(staging: str) -> str:
@@ -121,36 +119,41 @@ class Warehouse:
 
     def replace_whole(self, table: str, df: DataFrame, load: str) -> None:
         """Replace an unpartitioned table: stage the new content, then swap."""
-        staging = finished_attempt(self.spark, f"{self.root}/_staging/{table}/{load}")
-        wrote = staging is None
-        if wrote:
-            staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
-            df.select(*columns(table)).write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(table))
-        if wrote:
-            _delete_own(self.spark, staging)
+        staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
+        df.select(*columns(table)).write.mode("errorifexists").parquet(staging)
+        self._swap(table, staging)
+        _delete_own(self.spark, staging)
+
+    def _swap(self, table: str, staging: str) -> None:
+        """Put staged content in place and mark it as used.  Repeating a swap
+        changes nothing, as long as no other load came in between."""
+        staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging).select(*columns(table))
+        writer = staged.write.mode("overwrite")
+        if "date" in staged.columns:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("date")
+        else:
+            writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table))
+        marker, fs = _jvm_path(self.spark, f"{staging}/{USED}")
+        fs.create(marker, True).close()
+
+    def finish_open_swap(self, table: str) -> None:
+        """Finish what a stopped run had staged in full.  To be called before
+        the table is read for a change."""
+        for staging in open_attempts(self.spark, f"{self.root}/_staging/{table}"):
+            self._swap(table, staging)
 
     # -- changing ----------------------------------------------------------
     def replace_dates(self, table: str, content: DataFrame, load: str) -> None:
         """Swap in ``content`` as the full new rows of the dates it holds.
 
-        ``content`` is written to ``_staging/<table>/<load>`` first; a rerun
-        with the same ``load`` reuses a finished staging folder.
+        ``content`` is written to ``_staging/<table>/<load>`` first.
         """
-        staging = finished_attempt(self.spark, f"{self.root}/_staging/{table}/{load}")
-        wrote = staging is None
-        if wrote:
-            staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
-            (content.select(*columns(table)).hint("rebalance", "date")
-             .write.mode("errorifexists").partitionBy("date").parquet(staging))
-        staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging)
-        (staged.select(*columns(table)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(self.path(table)))
-        if wrote:
-            _delete_own(self.spark, staging)
+        staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
+        (content.select(*columns(table)).hint("rebalance", "date")
+         .write.mode("errorifexists").partitionBy("date").parquet(staging))
+        self._swap(table, staging)
+        _delete_own(self.spark, staging)
 
     def append_batch(self, table: str, rows: DataFrame) -> None:
         """Append rows tagged with their ``load_batch`` (one per delivered

@@ -201,19 +201,44 @@ def test_csv_files_become_numbered_feed_lines(spark, tmp_path):
     assert sold.count() == 1
 
 
-def test_rerun_after_a_stop_reuses_finished_staging(spark):
-    import os
+def deliver(spark, wh, name, *rows):
+    lines = feed(spark, {name: ["date,property_id,listing_id,price", *rows]})
+    L.load_kind(wh, lines, "listings", "2025-07-05")
 
-    wh = fresh_warehouse(spark, [stored("2025-06-27", 1, 100), stored("2025-06-20", 1, 90)])
-    staging = f"{wh.root}/_staging/listing_snaps/load-x"
-    # A stopped run left one finished attempt (new content of 2025-06-27) and
-    # one unfinished attempt behind.
-    finished = f"{staging}/attempt-finished"
-    (table(spark, "listing_snaps", [stored("2025-06-27", 1, 111), stored("2025-06-27", 2, 222)])
-     .write.partitionBy("date").parquet(finished))
-    os.makedirs(f"{staging}/attempt-unfinished")
-    other = table(spark, "listing_snaps", [stored("2025-06-27", 9, 999)])
-    wh.replace_dates("listing_snaps", other, "load-x")
-    got = sorted((r.date.isoformat(), r.listing_id, r.price) for r in wh.read("listing_snaps").collect())
-    assert got == [("2025-06-20", 1, 90), ("2025-06-27", 1, 111), ("2025-06-27", 2, 222)]
-    assert os.path.isdir(finished) and os.path.isdir(f"{staging}/attempt-unfinished")
+
+def prices(wh):
+    return {k[1]: r.price for k, r in rows_by_key(wh.read("listing_snaps")).items()}
+
+
+@pytest.mark.parametrize("stop_at", ["_swap", "_delete_own"])
+def test_a_stopped_load_neither_loses_nor_restores_rows(spark, monkeypatch, stop_at):
+    from hearth.sources import warehouse
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    wh = fresh_warehouse(spark, [stored("2025-06-27", 1, 100)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse if stop_at == "_swap" else warehouse, stop_at, stop)
+        with pytest.raises(KeyboardInterrupt):
+            deliver(spark, wh, "listings_a.csv", "2025-06-27,1,1,111", "2025-06-27,1,2,222")
+    deliver(spark, wh, "listings_b.csv", "2025-06-27,1,2,333", "2025-06-27,1,3,444")
+    assert prices(wh) == {1: 111, 2: 333, 3: 444}
+    deliver(spark, wh, "listings_a.csv", "2025-06-27,1,1,111", "2025-06-27,1,2,222")
+    assert prices(wh) == {1: 111, 2: 222, 3: 444}
+
+
+def test_a_corrected_file_clears_its_rejects(spark):
+    wh = fresh_warehouse(spark)
+    deliver(spark, wh, "listings_a.csv", "2025-06-27,1,,1", "2025-06-27,1,5,1")
+    assert [r.reason for r in L.read_rejects(wh).collect()] == ["bad_key"]
+    deliver(spark, wh, "listings_a.csv", "2025-06-27,1,4,1", "2025-06-27,1,5,1")
+    assert L.read_rejects(wh).count() == 0
+
+
+def test_long_and_oddly_quoted_fields(spark):
+    long = "p; " * 60_000
+    lines = [f'1,"{long}",x', '"Oak" St,"a ""b"", c",', '"open,2']
+    fields = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(
+        feedmod.split_fields(F.col("line"))).collect()]
+    assert fields == [["1", long, "x"], ['"Oak" St', 'a "b", c', None], ['"open', "2"]]
