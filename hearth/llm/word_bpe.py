@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space, as the tokenizer's patterns see it.
-SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # What str.split takes for white space beyond that.
 SEPARATOR_CODES = "\x1c\x1d\x1e\x1f"
 # How a word without white space falls apart.
