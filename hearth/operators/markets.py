@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.joins import left_join_keyed
 from hearth.operators.median import group_medians
-from hearth.operators.metro import attach_metro
+from hearth.operators.metro import attach_metro, market_name
+from hearth.operators.sales import dated_sales, distinct_sales
 
 
 def weekly_market_snapshot(listings: DataFrame, pendings: DataFrame,
@@ -161,3 +164,58 @@ def price_cut_share_by_metro(listings: DataFrame, zip_metros: DataFrame) -> Data
     return out.select("date", "metro", "comparable_listings", "price_cuts",
                       (F.col("price_cuts") / F.col("comparable_listings")).alias("cut_share"),
                       "median_cut_pct")
+
+
+def week_by_market(listings: DataFrame, pendings: DataFrame, solds: DataFrame,
+                   zip_metros: DataFrame, week: str | None = None) -> DataFrame:
+    """One week (default: that of the latest listings) per market: listings, contracts
+    and sales dated that day, listings withdrawn since seven days earlier (NULL ids
+    ignored), and the median prices of listings and sales."""
+    day = F.lit(week or listings.agg(F.max("date")).first()[0]).cast("date")
+
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        price = {"listing": F.col("price"), "sale": F.col("sold_price")}.get(kind, F.lit(None))
+        return df.select("zip", F.lit(kind).alias("kind"), price.cast("bigint").alias("price"))
+
+    now, waiting = listings.where(F.col("date") == day), pendings.where(F.col("date") == day)
+    active = now.select("property_id").union(waiting.select("property_id")).distinct()
+    gone = (listings.where((F.col("date") == F.date_sub(day, 7)) & F.col("property_id").isNotNull())
+            .join(active, "property_id", "left_anti"))
+    rows = reduce(DataFrame.unionByName, [
+        tagged(now, "listing"), tagged(waiting, "pending"), tagged(gone, "withdrawn"),
+        tagged(solds.where(F.col("date") == day), "sale")])
+    rows = attach_metro(rows, zip_metros, with_display=True).withColumn(
+        "market_name", market_name(F.col("display_name"), F.col("metro")))
+
+    def count(kind: str) -> F.Column:
+        return F.count_if(F.col("kind") == kind)
+
+    return group_medians(
+        rows, ["market_name"],
+        [count("listing").alias("active_listings"), count("pending").alias("pending_listings"),
+         count("withdrawn").alias("withdrawn"), count("sale").alias("sales")],
+        {"median_list_price": F.when(F.col("kind") == "listing", F.col("price")),
+         "median_sold_price": F.when(F.col("kind") == "sale", F.col("price"))}).select(
+        day.alias("date"), "market_name", "active_listings", "median_list_price",
+        "pending_listings", "withdrawn", "sales", "median_sold_price")
+
+
+def months_of_supply(listings: DataFrame, solds: DataFrame, zip_metros: DataFrame) -> DataFrame:
+    """Per month with listings and market: listings on the month's latest date, sales
+    of the month (a reloaded sale counts once), and how many months the listings
+    would last at that pace."""
+    last_days = listings.groupBy(F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.max("date").alias("date"))
+    # One row per calendar month.
+    last_days = F.broadcast(last_days)
+    stock = listings.select("date", "zip").join(last_days, "date").select(
+        "month", "zip", F.lit(1).alias("_listed"))
+    sales = dated_sales(distinct_sales(solds))
+    sold = sales.withColumnRenamed("sold_month", "month").join(
+        last_days, "month", "left_semi").select("month", "zip", F.lit(0).alias("_listed"))
+    rows = attach_metro(stock.unionByName(sold), zip_metros, with_display=True).withColumn(
+        "market_name", market_name(F.col("display_name"), F.col("metro")))
+    return rows.groupBy("month", "market_name").agg(
+        F.count_if(F.col("_listed") == 1).alias("active_listings"),
+        F.count_if(F.col("_listed") == 0).alias("sales")).withColumn(
+        "months_of_supply", F.try_divide("active_listings", "sales"))

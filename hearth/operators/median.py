@@ -1,47 +1,29 @@
 """Exact medians that stay distributed for very large groups.
 
-Spark's ``median`` merges one count per distinct value of a group in one
-task: fine for whole-dollar prices or day counts, not for a double-valued
-measure of a group holding a third of the data.  :func:`group_medians`
-checks the group sizes first.  When every group is small it is a plain
-aggregation with ``median``.  Otherwise each large group's median is found by
-narrowing an interval around the middle ranks:
-
-1. one pass computes, per large group, a fixed grid of approximate
-   quantiles of the values inside the current interval (a mergeable sketch,
-   rank error at most ``m / ACCURACY``) and the exact count of values below
-   the interval and inside it;
-2. the grid points just outside the middle ranks (with room for the
-   sketch's error) become the next interval, about ``1 / 400`` of the last;
-3. once an interval holds at most ``COLLECT_BOUND`` values, they are
-   collected, sorted and the middle one or two picked, offset by the exact
-   count below.
-
-Each pass is a join of the rows to one bracket row per unresolved group and
-an aggregation, so a hot group is spread over every task of the pass.  A
-group whose interval fails to narrow falls back to ``median``.
+Spark's ``median`` merges one count per distinct value of a group in one task.
+That suits whole numbers such as prices or day counts, which repeat a lot.  A
+measure with fractions can have as many values as rows, so its median is found
+in another way, whatever the size of the groups:
+
+1. equal values of a group are counted, and the counts are sorted by group and
+   value into ranges of about equal size;
+2. running totals over the ranges of a group tell which one or two of them hold
+   the middle ranks;
+3. only in those, running totals over the values pick the middle ones.
+
+A group may span any number of ranges, so no task ever holds a whole group.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.session import ensure_checkpoint_dir
+from hearth.sources.sinks import work_table
 
-# Groups with at most this many values use Spark's median directly.
-SMALL_GROUP = 500_000
-# An interval is collected once it holds at most this many values.
-COLLECT_BOUND = 100_000
-ACCURACY = 10_000
-GRID = 1_000
-MAX_PASSES = 8
-
-
-def _same(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys], F.lit(True))
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def _keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -53,102 +35,51 @@ def _keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _middle_ranks(n: Column) -> tuple[Column, Column]:
-    return F.floor((n + 1) / 2).cast("long"), F.ceil((n + 1) / 2).cast("long")
-
-
-def exact_median(rows: DataFrame, keys: list[str], value: str,
-                 small: int = SMALL_GROUP, collect_bound: int = COLLECT_BOUND) -> DataFrame:
+def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``keys`` and ``median`` (mean of the two middle values) of the non-NULL
     ``value`` of each group that has one."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    vals = rows.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
-    big = sizes.where(F.col("_n") > small)
-    if big.limit(1).count() == 0:
-        return vals.groupBy(*keys).agg(F.median("_v").alias("median"))
-    small_part = (_keyed_join(vals, big.select(*keys), keys, "left_anti")
-                  .groupBy(*keys).agg(F.median("_v").alias("median")))
-    k1, k2 = _middle_ranks(F.col("_n"))
-    state = big.select(*keys, "_n", k1.alias("_k1"), k2.alias("_k2"),
-                       F.lit(None).cast("double").alias("_lo"),
-                       F.lit(None).cast("double").alias("_hi"))
-    grid = [i / GRID for i in range(GRID + 1)]
-    done: list[DataFrame] = []
-    for _ in range(MAX_PASSES):
-        joined = _keyed_join(vals, state, keys, "inner")
-        inside = ((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-                  & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
-        below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-        stats = joined.groupBy(*keys).agg(
-            F.first("_k1").alias("_k1"), F.first("_k2").alias("_k2"),
-            F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-            F.count_if(below).alias("_below"), F.count_if(inside).alias("_m"),
-            F.percentile_approx(F.when(inside, F.col("_v")), grid, ACCURACY).alias("_grid"))
-        # The middle ranks must lie inside the interval; a group where the
-        # sketch's bound failed is finished by the plain median instead.
-        holds = ((F.col("_k1") - F.col("_below") >= 1)
-                 & (F.col("_k2") - F.col("_below") <= F.col("_m")))
-        stats = stats.withColumn("_holds", holds).persist()
-        failed = stats.where(~F.col("_holds"))
-        if failed.limit(1).count():
-            done.append(_keyed_join(vals, failed.select(*keys), keys, "left_semi")
-                        .groupBy(*keys).agg(F.median("_v").alias("median")).checkpoint())
-        ready = stats.where(F.col("_holds") & (F.col("_m") <= collect_bound))
-        if ready.limit(1).count():
-            picked = (_keyed_join(vals, ready.select(*keys, "_lo", "_hi", "_below", "_k1", "_k2"),
-                                  keys, "inner")
-                      .where((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-                             & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
-                      .groupBy(*keys).agg(
-                          F.sort_array(F.collect_list("_v")).alias("_s"),
-                          F.first("_below").alias("_below"), F.first("_k1").alias("_k1"),
-                          F.first("_k2").alias("_k2")))
-            a = F.element_at("_s", (F.col("_k1") - F.col("_below")).cast("int"))
-            b = F.element_at("_s", (F.col("_k2") - F.col("_below")).cast("int"))
-            done.append(picked.select(*keys, ((a + b) / 2).alias("median")).checkpoint())
-        rest = stats.where(F.col("_holds") & (F.col("_m") > collect_bound))
-        if rest.limit(1).count() == 0:
-            stats.unpersist()
-            break
-        # Grid index j estimates rank below + m * j / GRID within the interval,
-        # off by at most m / ACCURACY; widen by one grid step on each side.
-        m = F.col("_m")
-        f1 = (F.col("_k1") - F.col("_below")) / m
-        f2 = (F.col("_k2") - F.col("_below")) / m
-        j_lo = F.greatest(F.floor(f1 * GRID) - 2, F.lit(0)).cast("int")
-        j_hi = F.least(F.ceil(f2 * GRID) + 2, F.lit(GRID)).cast("int")
-        new_lo = F.when(j_lo > 0, F.element_at("_grid", j_lo + 1)).otherwise(F.col("_lo"))
-        new_hi = F.when(j_hi < GRID, F.element_at("_grid", j_hi + 1)).otherwise(F.col("_hi"))
-        state = rest.select(*keys, F.lit(0).alias("_n"), "_k1", "_k2",
-                            new_lo.alias("_lo"), new_hi.alias("_hi")).checkpoint()
-        stats.unpersist()
-    else:
-        leftover = _keyed_join(vals, state.select(*keys), keys, "left_semi")
-        done.append(leftover.groupBy(*keys).agg(F.median("_v").alias("median")))
-    return reduce(lambda a, b: a.unionByName(b), done, small_part)
+    counts = (rows.select(*keys, F.col(value).cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count("*").alias("_count"))
+              .repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()))
+    # Written down, so that every later step sees the same ranges.
+    counts = work_table(counts, "value-counts")
+
+    group = Window.partitionBy(*keys)
+    up_to = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_held").over(group)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_held"))
+              .select(*keys, "_range", "_held",
+                      (F.sum("_held").over(up_to) - F.col("_held")).alias("_before"),
+                      F.floor((total + 1) / 2).alias("_low"), F.ceil((total + 1) / 2).alias("_high"))
+              .where((F.col("_before") < F.col("_high"))
+                     & (F.col("_before") + F.col("_held") >= F.col("_low"))).drop("_held"))
+
+    values = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = _keyed_join(counts, ranges, [*keys, "_range"], "inner").withColumn(
+        "_rank", F.col("_before") + F.sum("_count").over(values))
+    low, high = (F.min(F.when(F.col("_rank") >= F.col(rank), F.col("_v")))
+                 for rank in ("_low", "_high"))
+    return ranked.groupBy(*keys).agg(((low + high) / 2).alias("median"))
 
 
 def group_medians(rows: DataFrame, keys: list[str], aggs: list[Column],
-                  medians: dict[str, Column], small: int = SMALL_GROUP,
-                  collect_bound: int = COLLECT_BOUND) -> DataFrame:
-    """``rows`` grouped by ``keys`` with ``aggs`` and the exact median of each
-    ``medians`` expression (NULL when a group has no value).
-
-    Plain ``median`` aggregates when no group holds more than ``small``
-    values; otherwise each median comes from :func:`exact_median` and is
-    joined back (NULL keys match).
+                  medians: dict[str, Column]) -> DataFrame:
+    """``rows`` grouped by ``keys`` with ``aggs`` (at least one) and the exact median
+    of each ``medians`` expression (NULL when a group has no value).
+
+    Medians of whole numbers are part of the same aggregation; others come from
+    :func:`exact_median` and are joined back (NULL keys match).
     """
     named = rows.select(*keys, *[expr.alias(f"_med_{i}") for i, expr in enumerate(medians.values())],
                         *[c for c in rows.columns if c not in keys])
-    counts = named.groupBy(*keys).agg(
-        *[F.count(f"_med_{i}").alias(f"_c{i}") for i in range(len(medians))])
-    largest = counts.agg(*[F.max(f"_c{i}") for i in range(len(medians))]).first()
-    if largest is None or all((x or 0) <= small for x in largest):
-        return named.groupBy(*keys).agg(
-            *aggs, *[F.median(f"_med_{i}").alias(name) for i, name in enumerate(medians)])
-    out = named.groupBy(*keys).agg(*aggs)
-    for i, name in enumerate(medians):
-        med = exact_median(named, keys, f"_med_{i}", small, collect_bound)
-        out = _keyed_join(out, med.withColumnRenamed("median", name), keys, "left")
+    kinds = dict(named.dtypes)
+    whole = [i for i in range(len(medians)) if kinds[f"_med_{i}"] in WHOLE_NUMBERS]
+    names = list(medians)
+    out = named.groupBy(*keys).agg(*aggs, *[F.median(f"_med_{i}").alias(names[i]) for i in whole])
+    for i, name in enumerate(names):
+        if i not in whole:
+            found = exact_median(named, keys, f"_med_{i}").withColumnRenamed("median", name)
+            out = _keyed_join(out, found, keys, "left")
     return out

@@ -12,8 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.numbers import sale_to_list_ratio
 from hearth.functions.text import contains_like
 from hearth.operators.joins import left_join_keyed
+from hearth.operators.median import group_medians
+from hearth.operators.sales import distinct_sales
 from hearth.operators.withdrawals import only_type
 from hearth.schemas import columns
 
@@ -42,19 +45,17 @@ def common_properties(listings: DataFrame, pendings: DataFrame, solds: DataFrame
         "listing_id", "pending_id", "listing_price", "pending_price", "days_in_contract")
     sales = solds.select(F.col("property_id").alias("_sale_pid"), "sold_date", "sold_price")
     how = "inner" if sold_only else "left"
-    known = sides.where(F.col("property_id").isNotNull()).join(
-        sales.where(F.col("_sale_pid").isNotNull()),
-        F.col("property_id") == F.col("_sale_pid"), how)
     # NULL ids match every NULL-id sale: that group is salted so its pairs
     # are produced by NULL_SALT tasks instead of one.  Each NULL-id row goes
-    # to one bucket (a hash of its values), every NULL-id sale to all buckets.
+    # to one bucket (a hash of its values), every NULL-id sale to all buckets,
+    # and whatever has an id to bucket 0.
     bucket = F.pmod(F.xxhash64(*COMMON_KEYS, "listing_id", "pending_id", "listing_price",
                                "pending_price", "days_in_contract"), F.lit(NULL_SALT)).cast("int")
-    unknown_rows = sides.where(F.col("property_id").isNull()).withColumn("_salt", bucket)
-    unknown_sales = (sales.where(F.col("_sale_pid").isNull())
-                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NULL_SALT - 1)))))
-    unknown = unknown_rows.join(unknown_sales, "_salt", how).drop("_salt")
-    joined = known.unionByName(unknown)
+    sides = sides.withColumn("_salt", F.when(F.col("property_id").isNull(), bucket).otherwise(0))
+    buckets = F.when(F.col("_sale_pid").isNull(), F.sequence(F.lit(0), F.lit(NULL_SALT - 1)))
+    sales = sales.withColumn("_sale_salt", F.explode(F.coalesce(buckets, F.array(F.lit(0)))))
+    joined = sides.join(sales, (F.col("_salt") == F.col("_sale_salt"))
+                        & F.col("property_id").eqNullSafe(F.col("_sale_pid")), how)
     return joined.select("date", "property_id", "listing_id", "pending_id", "county_fips_code",
                          "street_address", "city", "state", "zip", "listing_price",
                          "pending_price", "days_in_contract", "sold_date", "sold_price")
@@ -254,3 +255,95 @@ def weekly_inventory_flow(listings: DataFrame, pendings: DataFrame) -> DataFrame
         F.count("*").alias("prior_week_listings"), F.count_if(listed).alias("listed"),
         F.count_if(pending).alias("pending"), F.count_if(withdrawn).alias("withdrawn"),
         F.count_if(null_id).alias("null_id"))
+
+
+def listing_history(listings: DataFrame) -> DataFrame:
+    """One row per listing and period in which none of its values changed, with the
+    names of those that changed at its start."""
+    values = [c for c in listings.columns if c not in ("date", "listing_id", "load_date")]
+    spell = Window.partitionBy("listing_id").orderBy("date")
+    rows = listings.select("listing_id", "date", F.struct(*values).alias("_now")).withColumn(
+        "_before", F.lag("_now").over(spell))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
+    first = F.col("_before").isNull()
+    rows = rows.withColumn("_changed", F.when(first, F.array().cast("array<string>")).otherwise(changed))
+    starts = (first | (F.size("_changed") > 0)).cast("int")
+    return (rows.withColumn("version", F.sum(starts).over(spell).cast("int"))
+            .groupBy("listing_id", "version")
+            .agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to"),
+                 F.count("*").alias("snapshots"),
+                 F.min_by("_changed", "date").alias("changed_columns"),
+                 F.min_by("_now", "date").alias("_now"))
+            .select("listing_id", "version", "valid_from", "valid_to", "snapshots",
+                    "changed_columns", "_now.*"))
+
+
+def spells_before_sales(sales: DataFrame, spells: DataFrame) -> DataFrame:
+    """For each property and day of ``sales`` the spell (``property_id``, ``start``,
+    ``id``) that led to it: the latest that started before that day and not before the
+    property's previous sale day, then the one with the smallest id.
+
+    Sale days and start days of a property merge into one ordered stream, so a window
+    holds at most two rows per day, however many spells there are.  A spell leads to
+    one sale day at most.
+    """
+    starts = spells.groupBy("property_id", F.col("start").alias("_t")).agg(
+        F.struct(F.first("start").alias("start"), F.min("id").alias("id")).alias("_spell"))
+    days = sales.where(F.col("property_id").isNotNull()).select(
+        "property_id", F.col("date").alias("_t")).distinct()
+    # Sales come first on a shared day: the spell must have started before.
+    earlier = (Window.partitionBy("property_id").orderBy("_t", "_kind")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    merged = days.withColumn("_kind", F.lit(0)).unionByName(
+        starts.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    found = merged.select(
+        "property_id", F.col("_t").alias("date"), "_kind", F.max("_spell").over(earlier).alias("_last"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_t"))).over(earlier).alias("_previous"))
+    return found.where((F.col("_kind") == 0) & F.col("_last").isNotNull()
+                       & (F.col("_previous").isNull() | (F.col("_last.start") >= F.col("_previous")))
+                       ).select("property_id", "date", "_last.id", "_last.start")
+
+
+def _starts(snaps: DataFrame, id_column: str) -> DataFrame:
+    return snaps.where(F.col("property_id").isNotNull()).groupBy(
+        "property_id", F.col(id_column).alias("id")).agg(F.min("date").alias("start"))
+
+
+def sale_histories(solds: DataFrame, listings: DataFrame, pendings: DataFrame) -> DataFrame:
+    """Every sale with the listing and the contract that led to it, and the listing's
+    prices before the sale.  A reloaded sale counts once."""
+    sales = distinct_sales(solds).select("date", "property_id", "sold_date", "sold_price")
+    found = spells_before_sales(sales, _starts(listings, "listing_id")).select(
+        "property_id", F.col("date").alias("_sale_day"), F.col("id").alias("listing_id"),
+        F.col("start").alias("first_listed"))
+    order = Window.partitionBy("property_id", "listing_id").orderBy("date")
+    prices = (listings.select("property_id", "listing_id", "date", "price")
+              .join(found, ["property_id", "listing_id"]).where(F.col("date") < F.col("_sale_day"))
+              .withColumn("_cut", F.col("price") < F.lag("price").over(order))
+              .groupBy("property_id", F.col("_sale_day").alias("date"), "listing_id", "first_listed")
+              .agg(F.min_by("price", "date").alias("first_price"),
+                   F.max_by("price", "date").alias("last_price"),
+                   F.count_if("_cut").alias("price_cuts")))
+    contracts = spells_before_sales(sales, _starts(pendings, "pending_id")).select(
+        "property_id", "date", F.col("id").alias("pending_id"), F.col("start").alias("first_pending"))
+    keys = ["property_id", "date"]
+    return left_join_keyed(left_join_keyed(sales, prices, keys), contracts, keys).select(
+        "date", "property_id", "sold_date", "sold_price", "listing_id", "first_listed",
+        "first_price", "last_price", "price_cuts", "pending_id", "first_pending")
+
+
+def agent_office_sale_to_list(pendings: DataFrame, solds: DataFrame) -> DataFrame:
+    """Per agent office (NULL is a group) of the contract that led to a sale: such
+    sales and their exact median sale-to-list ratio."""
+    sales = distinct_sales(solds.where(F.col("property_id").isNotNull()))
+    contracts = spells_before_sales(sales, _starts(pendings, "pending_id"))
+    offices = pendings.select("property_id", F.col("pending_id").alias("id"),
+                              F.col("date").alias("start"), F.col("agent_office").alias("_office"))
+    led = contracts.join(offices, ["property_id", "id", "start"]).select(
+        "property_id", "date", "_office")
+    rows = sales.join(led, ["property_id", "date"]).select(
+        F.col("_office").alias("agent_office"),
+        sale_to_list_ratio(F.col("sold_price"), F.col("list_price_final")).alias("_ratio"))
+    return group_medians(rows, ["agent_office"], [F.count("*").alias("sales")],
+                         {"median_sale_to_list_ratio": F.col("_ratio")})

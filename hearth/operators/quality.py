@@ -6,6 +6,8 @@ tag and aggregate once, instead of scanning each table per statistic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,3 +186,18 @@ def top_zips_by_listings(listings: DataFrame, k: int) -> DataFrame:
     return top.select(rank.alias("rank"), "zip", "listing_rows",
                       (F.col("listing_rows") / F.lit(float(total))).alias("share"),
                       "distinct_properties")
+
+
+def table_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table its columns in order, rows, first and last date, and for the ZIP
+    mapping how many rows have a display name (NULL where a table lacks them)."""
+    parts = []
+    for name, df in tables.items():
+        day = F.col("date") if "date" in df.columns else F.lit(None).cast("date")
+        named = (F.count("display_name") if "display_name" in df.columns
+                 else F.lit(None).cast("bigint"))
+        parts.append(df.agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"),
+                            F.max(day).alias("last_date"), named.alias("named_rows")).select(
+            F.lit(name).alias("table_name"), F.array(*map(F.lit, df.columns)).alias("column_names"),
+            "row_count", "first_date", "last_date", "named_rows"))
+    return reduce(DataFrame.unionByName, parts)

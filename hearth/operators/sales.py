@@ -2,9 +2,7 @@
 
 Sale records keep their event dates as delivered text; reports parse them
 with :func:`hearth.functions.sale_month` and drop what does not read as a
-date.  Medians are Spark's exact ``median`` (partial aggregation keeps one
-count per distinct value and group, so the shuffle carries distinct prices,
-not rows).
+date.  Medians are exact (:mod:`hearth.operators.median`).
 """
 
 from __future__ import annotations
@@ -26,6 +24,12 @@ def dated_sales(solds: DataFrame) -> DataFrame:
             .where(F.col("sold_month").isNotNull()))
 
 
+def distinct_sales(solds: DataFrame) -> DataFrame:
+    """Sales without the repeats that loading a file again leaves behind: rows
+    equal in all columns but ``load_date`` are one sale."""
+    return solds.dropDuplicates([c for c in solds.columns if c != "load_date"])
+
+
 def _ratio() -> F.Column:
     return sale_to_list_ratio(F.col("sold_price"), F.col("list_price_final"))
 

@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "latest_dates": quality.latest_dates,
     "missing_parcels": quality.missing_parcels,
     "listing_sample": quality.listing_sample,
+    "pending_sample": quality.pending_sample,
     "unmapped_zips": quality.unmapped_zips,
     "zips_in_many_metros": quality.zips_in_many_metros,
     "code_format_audit": quality.code_format_audit,
@@ -57,6 +58,7 @@ JOBS: dict[str, Job] = {
     "inventory_age_by_metro": markets.inventory_age_by_metro,
     "price_cut_share_by_metro": markets.price_cut_share_by_metro,
     "agent_office_conversion": markets.agent_office_conversion,
+    "months_of_supply": markets.months_of_supply,
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,
@@ -67,10 +69,15 @@ JOBS: dict[str, Job] = {
     "listing_price_changes": properties.listing_price_changes,
     "new_listings_by_week": properties.new_listings_by_week,
     "weekly_inventory_flow": properties.weekly_inventory_flow,
+    "listing_history": properties.listing_history,
+    "sale_histories": properties.sale_histories,
+    "agent_office_sale_to_list": properties.agent_office_sale_to_list,
     "load_listings_feed": loads.load_listings_feed,
     "load_pendings_feed": loads.load_pendings_feed,
     "load_solds_feed": loads.load_solds_feed,
     "weekly_load": loads.weekly_load,
+    "initialize_store": loads.initialize_store,
+    "delivery_to_market_report": loads.delivery_to_market_report,
     "feed_rejects": loads.feed_rejects,
     "feed_file_audit": loads.feed_file_audit,
     "feed_listing_duplicates": loads.feed_listing_duplicates,

@@ -1,9 +1,9 @@
 """Load jobs: weekly feeds, snapshot deletion, the ZIP mapping and its names.
 
 A job opens a warehouse (a root folder of date-partitioned tables).  Given
-only a data folder, it creates a fresh warehouse under the session's
-checkpoint folder holding the stored tables the load needs, since the data
-folder itself is read-only input.
+only a data folder, it opens a fresh warehouse under the session's checkpoint
+folder on top of the stored tables, since the data folder itself is read-only
+input.  Only what the load changes is written there.
 """
 
 from __future__ import annotations
@@ -11,48 +11,47 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.operators import loading as L
 from hearth.operators import mapping as M
-from hearth.schemas import FACT_TABLES
+from hearth.operators import quality as Q
+from hearth.operators.markets import week_by_market
+from hearth.schemas import FACT_TABLES, FEED_KINDS, SCHEMAS
 from hearth.session import work_dir
-from hearth.sources.sinks import report
+from hearth.sources.feed import read_feed_files
+from hearth.sources.sinks import report, work_table
 from hearth.sources.tables import Tables
 from hearth.sources.warehouse import Warehouse, load_id
 
 LOAD_DAY = "2025-07-05"
 
 
-def open_warehouse(spark: SparkSession, base: str, tables: list[str],
-                   root: str | None = None) -> Warehouse:
-    """A warehouse at ``root``; without one, a new warehouse holding copies
-    of the named stored tables of ``base``."""
+def open_warehouse(spark: SparkSession, base: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``; without one, a new one on top of the stored
+    tables of ``base``."""
     if root:
         return Warehouse(spark, root)
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
-    src = Tables(spark, base)
-    for name in tables:
-        wh.create(name, src[name])
-    return wh
+    return Warehouse(spark, work_dir(spark, "warehouse"), below=Tables(spark, base))
 
 
 def load_listings_feed(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
                        warehouse: str | None = None) -> DataFrame:
-    wh = open_warehouse(spark, base, ["listing_snaps"], warehouse)
+    wh = open_warehouse(spark, base, warehouse)
     L.load_kind(wh, Tables(spark, base).feed_lines, "listings", load_day)
     return wh.read("listing_snaps")
 
 
 def load_pendings_feed(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
                        warehouse: str | None = None) -> DataFrame:
-    wh = open_warehouse(spark, base, ["pending_snaps"], warehouse)
+    wh = open_warehouse(spark, base, warehouse)
     L.load_kind(wh, Tables(spark, base).feed_lines, "pendings", load_day)
     return wh.read("pending_snaps")
 
 
 def load_solds_feed(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
                     warehouse: str | None = None) -> DataFrame:
-    wh = open_warehouse(spark, base, ["sold_records"], warehouse)
+    wh = open_warehouse(spark, base, warehouse)
     L.load_kind(wh, Tables(spark, base).feed_lines, "solds", load_day)
     return wh.read("sold_records")
 
@@ -60,13 +59,16 @@ def load_solds_feed(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
 def weekly_load(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
                 warehouse: str | None = None) -> DataFrame:
     """Load whichever kinds were delivered; one stats row per kind that ran."""
-    wh = open_warehouse(spark, base, list(FACT_TABLES), warehouse)
-    feed_lines = Tables(spark, base).feed_lines
-    stats = [L.load_kind(wh, feed_lines, kind, load_day) for kind in ("listings", "pendings", "solds")]
+    return _load_all(open_warehouse(spark, base, warehouse), Tables(spark, base).feed_lines,
+                     load_day)
+
+
+def _load_all(wh: Warehouse, feed_lines: DataFrame, load_day: str) -> DataFrame:
+    stats = [L.load_kind(wh, feed_lines, kind, load_day) for kind in FEED_KINDS]
     rows = [(s.table_name, s.files, s.refused_files, s.loaded_rows, s.rejected_rows)
             for s in stats if s is not None]
-    return spark.createDataFrame(rows, "table_name string, files bigint, refused_files bigint,"
-                                       " loaded_rows bigint, rejected_rows bigint")
+    return wh.spark.createDataFrame(rows, "table_name string, files bigint, refused_files bigint,"
+                                          " loaded_rows bigint, rejected_rows bigint")
 
 
 def load_files(spark: SparkSession, warehouse: str, paths: str | list[str],
@@ -74,21 +76,16 @@ def load_files(spark: SparkSession, warehouse: str, paths: str | list[str],
     """Load delivered CSV files (any mix of listing, pending and sale files)
     into the warehouse at ``warehouse``; one stats row per kind loaded.
     ``load_day`` defaults to today."""
-    from hearth.sources.feed import read_feed_files
-
-    day = load_day or dt.date.today().isoformat()
-    wh = Warehouse(spark, warehouse)
     feed_lines = read_feed_files(spark, paths).persist()
-    stats = [L.load_kind(wh, feed_lines, kind, day) for kind in ("listings", "pendings", "solds")]
+    stats = _load_all(Warehouse(spark, warehouse), feed_lines,
+                      load_day or dt.date.today().isoformat())
     feed_lines.unpersist()
-    rows = [(s.table_name, s.files, s.refused_files, s.loaded_rows, s.rejected_rows)
-            for s in stats if s is not None]
-    return spark.createDataFrame(rows, "table_name string, files bigint, refused_files bigint,"
-                                       " loaded_rows bigint, rejected_rows bigint")
+    return stats
 
 
 def feed_rejects(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> DataFrame:
-    return L.feed_rejects(Tables(spark, base).feed_lines, load_day)
+    """Every refused or rejected line, also kept as a table of its own."""
+    return work_table(L.feed_rejects(Tables(spark, base).feed_lines, load_day), L.REJECTS_TABLE)
 
 
 def feed_file_audit(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> DataFrame:
@@ -115,8 +112,7 @@ def delete_snapshot_week(spark: SparkSession, base: str, table: str = "listing_s
         raise ValueError(f"unknown table {table!r}; expected one of {', '.join(FACT_TABLES)}")
     if not isinstance(day, str) or len(day) != 10 or not _valid_day(day):
         raise ValueError(f"day must be a valid yyyy-mm-dd date, got {day!r}")
-    wh = open_warehouse(spark, base, [table], warehouse)
-    from pyspark.sql import functions as F
+    wh = open_warehouse(spark, base, warehouse)
     wh.finish_open_swap(table)
     deleted = wh.read(table).where(F.col("date") == F.lit(day).cast("date")).count()
     if deleted:
@@ -127,23 +123,75 @@ def delete_snapshot_week(spark: SparkSession, base: str, table: str = "listing_s
 
 def import_zip_metros(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Replace the stored mapping with the delivered mapping file."""
-    wh = open_warehouse(spark, base, ["zip_metros"], warehouse)
+    return _replace_mapping(open_warehouse(spark, base, warehouse), Tables(spark, base).feed_lines)
+
+
+def _replace_mapping(wh: Warehouse, feed_lines: DataFrame) -> DataFrame:
     wh.finish_open_swap("zip_metros")
-    new = M.mapping_from_file(Tables(spark, base).feed_lines)
-    wh.replace_whole("zip_metros", new, load_id("zip_metros", M.ZIP_FILE))
+    wh.replace_whole("zip_metros", M.mapping_from_file(feed_lines), load_id("zip_metros", M.ZIP_FILE))
     return wh.read("zip_metros")
 
 
 def assign_display_names(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Set display names from the delivered pattern list and store the mapping."""
-    wh = open_warehouse(spark, base, ["zip_metros"], warehouse)
+    return _name_metros(open_warehouse(spark, base, warehouse), Tables(spark, base).feed_lines)
+
+
+def _name_metros(wh: Warehouse, feed_lines: DataFrame) -> DataFrame:
     wh.finish_open_swap("zip_metros")
-    patterns = M.name_patterns(Tables(spark, base).feed_lines)
-    updated = M.assign_display_names(wh.read("zip_metros"), patterns)
+    updated = M.assign_display_names(wh.read("zip_metros"), M.name_patterns(feed_lines))
     wh.replace_whole("zip_metros", updated, load_id("zip_metros", M.NAMES_FILE))
     return wh.read("zip_metros")
 
 
+def import_mapping_file(spark: SparkSession, warehouse: str, path: str) -> DataFrame:
+    """Replace the mapping of the warehouse at ``warehouse`` with a CSV file."""
+    lines = read_feed_files(spark, path).withColumn("feed_file", F.lit(M.ZIP_FILE))
+    return _replace_mapping(Warehouse(spark, warehouse), lines)
+
+
+def assign_names_file(spark: SparkSession, warehouse: str, path: str) -> DataFrame:
+    """Set the display names of the warehouse at ``warehouse`` from a CSV file."""
+    lines = read_feed_files(spark, path).withColumn("feed_file", F.lit(M.NAMES_FILE))
+    return _name_metros(Warehouse(spark, warehouse), lines)
+
+
+def create_empty_tables(spark: SparkSession, warehouse: str) -> Warehouse:
+    """A warehouse whose tables have their declared columns and types and no rows;
+    a table that exists already is an error."""
+    wh = Warehouse(spark, warehouse)
+    for name, schema in SCHEMAS.items():
+        wh.create(name, spark.createDataFrame([], schema))
+    return wh
+
+
+def initialize_store(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
+                     warehouse: str | None = None) -> DataFrame:
+    """First start without old data: create the tables empty, load every delivered
+    file into them, and report what each table holds."""
+    wh = create_empty_tables(spark, warehouse or work_dir(spark, "warehouse"))
+    feed_lines = Tables(spark, base).feed_lines
+    _load_all(wh, feed_lines, load_day)
+    _replace_mapping(wh, feed_lines)
+    _name_metros(wh, feed_lines)
+    return Q.table_contents({name: wh.read(name) for name in SCHEMAS})
+
+
+def delivery_to_market_report(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
+                              week: str | None = None, warehouse: str | None = None,
+                              output_dir: str | None = None) -> DataFrame:
+    """Load everything delivered, then report one week per market from the tables so
+    loaded; ``week`` defaults to the latest listing date."""
+    wh = open_warehouse(spark, base, warehouse)
+    feed_lines = Tables(spark, base).feed_lines
+    _load_all(wh, feed_lines, load_day)
+    _replace_mapping(wh, feed_lines)
+    _name_metros(wh, feed_lines)
+    found = week_by_market(wh.read("listing_snaps"), wh.read("pending_snaps"),
+                           wh.read("sold_records"), wh.read("zip_metros"), week)
+    return report(spark, found, "market_report", output_dir)
+
+
 def display_name_match_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.display_name_match_counts(t.zip_metros, M.name_patterns(t.feed_lines))

@@ -45,3 +45,8 @@ def price_cut_share_by_metro(spark: SparkSession, base: str) -> DataFrame:
 def agent_office_conversion(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.agent_office_conversion(t.pendings, t.solds)
+
+
+def months_of_supply(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.months_of_supply(t.listings, t.solds, t.zip_metros)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import properties as P
-from hearth.sources.sinks import report
+from hearth.sources.sinks import report, work_table
 from hearth.sources.tables import Tables
 
 TARGET_WEEK = "2025-04-25"
@@ -63,3 +63,18 @@ def new_listings_by_week(spark: SparkSession, base: str) -> DataFrame:
 def weekly_inventory_flow(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return P.weekly_inventory_flow(t.listings, t.pendings)
+
+
+def listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """The change history of all listings, kept as a table of its own."""
+    return work_table(P.listing_history(Tables(spark, base).listings), "listing_history")
+
+
+def sale_histories(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return P.sale_histories(t.solds, t.listings, t.pendings)
+
+
+def agent_office_sale_to_list(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return P.agent_office_sale_to_list(t.pendings, t.solds)

@@ -67,3 +67,9 @@ def table_schema_report(spark: SparkSession, base: str) -> DataFrame:
 
 def top_zips_by_listings(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return Q.top_zips_by_listings(Tables(spark, base).listings, k)
+
+
+def pending_sample(spark: SparkSession, base: str, n: int = 5,
+                   output_dir: str | None = None) -> DataFrame:
+    df = Q.sample_rows(Tables(spark, base).pendings, n, "date", "pending_id")
+    return report(spark, df, "pending_sample", output_dir)

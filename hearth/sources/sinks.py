@@ -21,22 +21,36 @@ CSV_OPTIONS = {
 }
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh work folder and return the written
+    table: its rows are computed once, and any executor can read them again."""
+    path = f"{work_dir(df.sparkSession, 'tables')}/{name}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _save_csv(df: DataFrame, path: str, skip_empty: bool) -> int:
+    rows = df.count()
+    if rows or not skip_empty:
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    return rows
+
+
 def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> int:
     """Write ``df`` as a headed CSV folder and return the rows written.
 
     The frame is persisted while it is counted and written, so both share
-    one computation, and released afterwards.  With ``skip_empty`` nothing is
-    written for an empty frame.  An existing folder at ``path`` is an error,
-    never overwritten.
+    one computation, and released afterwards; one that the caller has persisted
+    stays so.  With ``skip_empty`` nothing is written for an empty frame.  An
+    existing folder at ``path`` is an error, never overwritten.
     """
+    if df.is_cached:
+        return _save_csv(df, path, skip_empty)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = df.count()
-        if rows or not skip_empty:
-            df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        return _save_csv(df, path, skip_empty)
     finally:
         df.unpersist()
-    return rows
 
 
 def report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None,
@@ -48,9 +62,7 @@ def report(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None
     empty text kept exactly); the CSV is written from that table and the
     returned frame reads it, so nothing stays cached and lineage is cut.
     """
-    work = work_dir(spark, "reports")
-    target = f"{output_dir.rstrip('/')}/{name}" if output_dir else f"{work}/{name}"
-    df.write.mode("errorifexists").parquet(f"{work}/{name}.parquet")
-    stored = spark.read.parquet(f"{work}/{name}.parquet")
-    write_csv(stored, target, skip_empty=skip_empty)
+    stored = work_table(df, name)
+    target = output_dir.rstrip("/") if output_dir else work_dir(spark, "reports")
+    _save_csv(stored, f"{target}/{name}", skip_empty)
     return stored

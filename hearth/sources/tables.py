@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.schemas import SCHEMAS
+from hearth.sources.warehouse import Warehouse, path_exists
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet file or a date-partitioned folder)."""
+    """Read one stored table: ``<name>.parquet`` of a data folder, or the table of
+    that name if ``base`` is the root of a warehouse."""
+    if name in SCHEMAS and not path_exists(spark, table_path(base, name)):
+        warehouse = Warehouse(spark, base)
+        if warehouse.exists(name):
+            return warehouse.read(name)
     return spark.read.parquet(table_path(base, name))
 
 

@@ -20,12 +20,19 @@ Sale records only append.  Each delivered file lands in its own
 ``load_batch`` partition, written with a dynamic overwrite, so loading the
 same file again (or replaying it after a restart) rewrites the same
 partitions instead of appending twice.
+
+A warehouse can stand on top of stored tables that must not change.  It then holds
+only what loads have changed: the dates of snapshot tables they touched, new
+sale records, and a note under ``_dropped/<table>`` for each date deleted.  All
+other rows are read from the tables below, so no load copies a whole table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,22 +82,43 @@ def load_id(*parts: object) -> str:
 
 
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under one root folder, on top of the tables ``below`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 below: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.below = below
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS") or path_exists(
-            self.spark, self.path(table))
+        return self.below is not None or path_exists(self.spark, self.path(table))
 
     # -- reading ---------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """The table with its declared columns in declared order."""
+        if self.below is None:
+            return self._read_own(table)
+        own = self._read_own(table) if path_exists(self.spark, self.path(table)) else None
+        below = self.below[table].select(*columns(table))
+        if "date" not in below.columns:
+            return below if own is None else own
+        gone = self._days(f"{self.root}/_dropped/{table}")
+        if table != "sold_records":
+            gone += self._days(self.path(table))
+        if gone:
+            below = below.where(F.col("date").isNull() | ~F.col("date").isin(gone))
+        return below if own is None else below.unionByName(own)
+
+    def _days(self, folder: str) -> list[dt.date]:
+        """The dates that the ``date=`` folders directly under ``folder`` name."""
+        pattern, fs = _jvm_path(self.spark, f"{folder}/date=*-*-*")
+        return [dt.date.fromisoformat(status.getPath().getName().removeprefix("date="))
+                for status in fs.globStatus(pattern) or []]
+
+    def _read_own(self, table: str) -> DataFrame:
         schema = SCHEMAS[table]
         if table == "sold_records":
             with_batch = StructType([*schema.fields, StructField(BATCH, StringType(), True)])
@@ -164,7 +192,13 @@ class Warehouse:
 
     def drop_date(self, table: str, day: str) -> None:
         """Remove every row of one date through a static partition overwrite
-        of an external catalog table over the folder."""
+        of an external catalog table over the folder.  Rows of the tables below
+        are left alone and no longer read."""
+        if self.below is not None:
+            note, fs = _jvm_path(self.spark, f"{self.root}/_dropped/{table}/date={day}")
+            fs.mkdirs(note)
+            if not path_exists(self.spark, f"{self.path(table)}/date={day}"):
+                return
         name = f"hearth_{table}_{load_id(self.root, table)}"
         schema = SCHEMAS[table]
         fields = [f for f in schema.fields if f.name != "date"]

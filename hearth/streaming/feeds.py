@@ -7,7 +7,8 @@ parallel splits) or as Parquet files of feed lines (``feed_file``,
 order, and applies each with the batch load rules
 (:func:`hearth.operators.loading.load_kind`): listing and pending files
 upsert the dates they touch, sale files append under their own
-``load_batch``, rejected lines go to the rejects table.  The checkpoint
+``load_batch``, rejected lines go to the rejects table.  A delivery that lands in
+several Parquet files is loaded again, whole, with each further part.  The checkpoint
 records which files each micro-batch held, and a replayed micro-batch
 rewrites exactly what it wrote before, so no file is lost or applied twice.
 """
@@ -15,6 +16,7 @@ rewrites exactly what it wrote before, so no file is lost or applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.loading import load_kind
@@ -49,7 +51,14 @@ def run_feed_stream(spark: SparkSession, landing: str, warehouse_root: str, kind
     wh = Warehouse(spark, warehouse_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch) if landing_format == "csv" else batch
+        if landing_format == "csv":
+            lines = number_lines(batch)
+        else:
+            # The batch names the deliveries; other parts of them, the header among
+            # them, can lie in files of earlier batches.
+            names = [r[0] for r in batch.select("feed_file").distinct().collect()]
+            lines = spark.read.schema(FEED_LINES).parquet(landing).where(
+                F.col("feed_file").isin(names))
         load_kind(wh, lines, kind, load_day)
 
     writer = (feed_stream(spark, landing, landing_format=landing_format)
