@@ -7,11 +7,14 @@ and are compared there.  Each round also compares vectors that are next to each
 other in a few fresh random orders, which gives the first graph and lets vectors
 meet that no common neighbour leads to.
 
+Vectors whose whole list passes the threshold are saturated: they have more links
+than the list holds.  A link between two such vectors can be missing from both
+lists, so every component that has one is compared in full, in blocks, with itself
+and with all others of its group.  Two blocks are left out only if their centres lie
+too far apart for any link between them.
+
 An audit compares a fixed number of vectors with all others and measures how many
-nearest links the graph has; rounds go on until it has enough of them and finds no
-more.  Vectors whose whole list passes the threshold are saturated: they have more
-links than the list holds.  Their lists are enlarged to everything they are linked
-with, directly or not, which is compared in full, in blocks.
+of them have all their links; rounds go on until enough do and no more are found.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from hearth.operators.components import connected_components
 
 NEIGHBOURS = 10
 ORDERS = 4
-# Vectors compared with each other at a time in a pool, and in an enlarged list.
+# Vectors compared with each other at a time in a pool, and in a block.
 POOL_SIZE = 128
 BLOCK_SIZE = 1024
 AUDITED = 1000
@@ -37,6 +40,8 @@ MIN_RECALL = 0.95
 # Below this the search keeps a pair for the exact check, which single precision
 # could otherwise miss.
 SLACK = 1e-5
+# Added to the angles that decide whether two blocks can be left out, for rounding.
+ANGLE_SLACK = 1e-6
 
 
 def unit_vectors(vectors: DataFrame, vector: str, group: str) -> DataFrame:
@@ -127,9 +132,9 @@ def best_neighbours(pairs: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS))
 
 
-def audit(nodes: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """The share of ``AUDITED`` vectors with links whose nearest one is in the graph;
-    the truth comes from comparing them with all vectors."""
+def audit(nodes: DataFrame, groups: DataFrame, threshold: float) -> float:
+    """The share of ``AUDITED`` vectors with links that have all of them in
+    ``groups``; the truth comes from comparing them with all vectors."""
     chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select(
         "node", "class", "unit").collect()
     by_class = {}
@@ -138,53 +143,128 @@ def audit(nodes: DataFrame, graph: DataFrame, threshold: float) -> float:
     queries = {c: (np.array([r.node for r in rows]), np.array([r.unit for r in rows]))
                for c, rows in by_class.items()}
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, names = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            weight = batch.column(3).to_numpy()
             for name in np.unique(classes):
                 if name in queries:
                     rows = np.flatnonzero(classes == name)
                     asked, units = queries[name]
-                    cosine = units @ matrix(batch.column(2).take(pa.array(rows))).T
-                    cosine[asked[:, None] == names[rows]] = -2
-                    yield pa.record_batch({"u": asked, "truth": cosine.max(axis=1)})
-
-    truth = (nodes.select("class", "node", "unit").mapInArrow(nearest, "u long, truth double")
-             .groupBy("u").agg(F.max("truth").alias("truth")).where(F.col("truth") >= threshold))
-    found = graph.where("place = 1").select("u", "cosine")
-    row = truth.join(found, "u", "left").agg(
-        F.count("*"), F.count_if(F.col("cosine") >= F.col("truth") - SLACK)).first()
+                    near = units @ matrix(batch.column(2).take(pa.array(rows))).T >= threshold + SLACK
+                    near[asked[:, None] == names[rows]] = False
+                    yield pa.record_batch({"node": asked, "truth": near @ weight[rows]})
+
+    truth = (nodes.select("class", "node", "unit", "members").mapInArrow(count, "node long, truth long")
+             .groupBy("node").agg(F.sum("truth").alias("truth")).where("truth > 0"))
+    row = truth.join(groups, "node", "left").agg(
+        F.count("*"), F.count_if(F.col("linked") >= F.col("truth"))).first()
     return row[1] / row[0] if row[0] else 1.0
 
 
-def enlarged_lists(members: DataFrame, threshold: float) -> DataFrame:
-    """``node`` and the ``linked`` rows among all of its component, for members
-    (``root``, ``node``, ``unit``, ``members``) of components that need it.  Every
-    two blocks of a component are compared in a task of their own."""
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
-    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+def near_blocks(rows: DataFrame, threshold: float) -> DataFrame:
+    """Every two blocks (``a``, ``b``) of a class that can hold a link, each block
+    with itself included, for vectors (``class``, ``block``, ``unit``).
+
+    A link spans at most the threshold's angle, so blocks whose centres are further
+    apart than that and both radii have none."""
+    reach = float(np.arccos(np.clip(threshold, -1, 1))) + ANGLE_SLACK
+
+    def ball(table: pa.Table) -> pa.Table:
+        unit = matrix(table["unit"].combine_chunks())
+        centre = unit.sum(axis=0)
+        centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > SLACK else unit[0]
+        return pa.table({"class": table["class"][:1], "block": table["block"][:1],
+                         "centre": pa.array([centre.tolist()], pa.list_(pa.float64())),
+                         "radius": [float(np.arccos(np.clip(unit @ centre, -1, 1)).max())]})
+
+    balls = stored(rows.select("class", "block", "unit").groupBy("class", "block").applyInArrow(
+        ball, "class long, block long, centre array<double>, radius double"), "balls")
+    sizes = balls.groupBy("class").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("block"), F.col("parts")).cast("int")
     others = F.sequence(F.lit(0), F.col("parts") - 1)
-    tasks = members.join(sizes, "root").withColumn("block", block).select(
-        "root", "block", "node", "unit", "members", F.explode(F.transform(others, lambda other: F.struct(
-            F.least(other, F.col("block")).alias("a"), F.greatest(other, F.col("block")).alias("b"))))
+    tasks = balls.join(sizes, "class").withColumn("part", part).select(
+        "class", "part", "block", "centre", "radius", F.explode(F.transform(others, lambda other: F.struct(
+            F.least(other, F.col("part")).alias("a"), F.greatest(other, F.col("part")).alias("b"))))
         .alias("task"))
 
+    def pair(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        part, task = table["part"].to_numpy(), table["task"].combine_chunks().flatten()
+        block, radius = table["block"].to_numpy(), table["radius"].to_numpy()
+        centre = matrix(table["centre"].combine_chunks())
+        one, other = (np.flatnonzero(part == side[0].as_py()) for side in task)
+        angle = np.arccos(np.clip(centre[one] @ centre[other].T, -1, 1))
+        close = angle <= radius[one][:, None] + radius[other] + reach
+        if task[0][0] == task[1][0]:
+            np.fill_diagonal(close, True)
+            close = np.triu(close)
+        a, b = np.nonzero(close)
+        return pa.table({"a": block[one[a]], "b": block[other[b]]})
+
+    return tasks.repartition("class", "task").groupBy("class", "task").applyInArrow(pair, "a long, b long")
+
+
+def compare_components(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``linked`` rows of each ``node`` in one block after another, with the
+    node's ``root`` and that of the block (``other``), for all members (``class``,
+    ``root``, ``node``, ``unit``, ``members``) of some components.  Every two blocks
+    are compared in a task of their own."""
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("parts"))
+    rows = stored(members.join(sizes, "root").withColumn("block", F.xxhash64(
+        "root", F.pmod(F.xxhash64("node"), F.col("parts")))).drop("parts"), "blocks")
+    pairs = stored(near_blocks(rows, threshold), "block-pairs")
+    tasks = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")).join(
+        rows.drop("class"), "block")
+
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        block, task = table["block"].to_numpy(), table["task"].combine_chunks().flatten()
-        nodes, weight = table["node"].to_numpy(), table["members"].to_numpy()
+        block, nodes = table["block"].to_numpy(), table["node"].to_numpy()
+        roots, weight = table["root"].to_numpy(), table["members"].to_numpy()
         unit = matrix(table["unit"].combine_chunks())
-        one, other = block == task[0][0].as_py(), block == task[1][0].as_py()
+        a, b = table["a"][0].as_py(), table["b"][0].as_py()
+        one, other = np.flatnonzero(block == a), np.flatnonzero(block == b)
         near = unit[one] @ unit[other].T >= threshold
-        if task[0][0] == task[1][0]:
+        if a == b:
             np.fill_diagonal(near, False)
-            return pa.table({"node": nodes[one], "linked": near @ weight[other]})
-        return pa.table({"node": np.r_[nodes[one], nodes[other]],
-                         "linked": np.r_[near @ weight[other], weight[one] @ near]})
+            return pa.table({"node": nodes, "linked": near @ weight, "root": roots, "other": roots})
+        both = np.r_[one, other]
+        return pa.table({"node": nodes[both], "linked": np.r_[near @ weight[other], weight[one] @ near],
+                         "root": roots[both], "other": np.r_[np.full(len(one), roots[other[0]]),
+                                                             np.full(len(other), roots[one[0]])]})
 
-    # Dealt by both: a component's tasks would otherwise stay together.
-    return tasks.repartition("root", "task").groupBy("root", "task").applyInArrow(count, "node long, linked long").groupBy(
-        "node").agg(F.sum("linked").alias("linked"))
+    # Dealt by both: a block's tasks would otherwise stay together.
+    return tasks.repartition("a", "b").groupBy("a", "b").applyInArrow(
+        count, "node long, linked long, root long, other long").where("linked > 0")
+
+
+def linked_groups(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """``node``, the ``root`` of its component and how many rows of other vectors it
+    is ``linked`` with, for every vector with a link."""
+    unit = nodes.select("node", "unit", "members")
+    cosine = F.aggregate(F.zip_with("unit", "_other", lambda a, b: a * b), F.lit(0.0),
+                         lambda total, x: total + x)
+    near = graph.where(F.col("cosine") >= threshold - SLACK)
+    checked = (near.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+               .join(unit.select(F.col("node").alias("u"), F.col("unit").alias("_other"),
+                                 F.col("members").alias("u_members")), "u")
+               .join(unit.withColumnRenamed("node", "v"), "v").where(cosine >= threshold)
+               .select("u", "v", "u_members", F.col("members").alias("v_members")))
+    checked = stored(checked, "links")
+    roots = connected_components(checked.select("u", "v"))
+    listed = checked.select(F.col("u").alias("node"), F.col("v_members").alias("n")).union(
+        checked.select("v", "u_members")).groupBy("node").agg(F.sum("n").alias("listed"))
+    saturated = near.where(F.col("place") == NEIGHBOURS).select(F.col("u").alias("node"))
+    wide = roots.join(saturated, "node", "left_semi").select("root").distinct()
+    compared = stored(compare_components(roots.join(wide, "root", "left_semi").join(
+        nodes.select("class", "node", "unit", "members"), "node"), threshold), "compared")
+    joined = connected_components(compared.where("root <> other").select(
+        F.col("root").alias("u"), F.col("other").alias("v")).distinct())
+    counted = compared.groupBy("node").agg(F.sum("linked").alias("linked"))
+    return stored(roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("first")),
+                             "root", "left").join(listed, "node").join(counted, "node", "left").select(
+        "node", F.coalesce("first", "root").alias("root"),
+        F.coalesce("linked", "listed").alias("linked")), "groups")
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_column: str = "vec_id",
@@ -202,7 +282,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_column: str = "
     nodes = stored(unit_vectors(rows, vector, group), "vectors")
     size = nodes.agg(F.coalesce(F.max(F.size("unit")), F.lit(0))).first()[0]
 
-    graph, links, round_number, recall = None, -1, 0, 0.0
+    graph, groups, links, round_number = None, None, -1, 0
     while size:
         pairs = compare_runs(random_orders(nodes, size, round_number), NEIGHBOURS)
         if graph is not None:
@@ -210,35 +290,17 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_column: str = "
                 neighbour_pools(graph, nodes, round_number), NEIGHBOURS // 2))
         graph = stored(best_neighbours(pairs), f"graph-{round_number}")
         now = graph.where(F.col("cosine") >= threshold).count()
-        recall = audit(nodes, graph, threshold) if now <= 1.01 * links else 0.0
-        if recall >= MIN_RECALL:
-            break
+        if now <= 1.01 * links:
+            groups = linked_groups(graph, nodes, threshold)
+            if audit(nodes, groups, threshold) >= MIN_RECALL:
+                break
         links, round_number = now, round_number + 1
 
-    if graph is None:
+    if groups is None:
         return rows.select(F.col("_id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                            F.col("_id").alias("component_id"))
-    unit = nodes.select("node", "unit", "members")
-    cosine = F.aggregate(F.zip_with("unit", "_other", lambda a, b: a * b), F.lit(0.0),
-                         lambda total, x: total + x)
-    near = graph.where(F.col("cosine") >= threshold - SLACK)
-    checked = (near.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-               .join(unit.select(F.col("node").alias("u"), F.col("unit").alias("_other"),
-                                 F.col("members").alias("u_members")), "u")
-               .join(unit.withColumnRenamed("node", "v"), "v").where(cosine >= threshold)
-               .select("u", "v", "u_members", F.col("members").alias("v_members")))
-    checked = stored(checked, "links")
-    roots = connected_components(checked.select("u", "v"))
-    listed = checked.select(F.col("u").alias("node"), F.col("v_members").alias("n")).union(
-        checked.select("v", "u_members")).groupBy("node").agg(F.sum("n").alias("linked"))
-    saturated = near.where(F.col("place") == NEIGHBOURS).select(F.col("u").alias("node"))
-    wide = roots.join(saturated, "node", "left_semi").select("root").distinct()
-    enlarged = enlarged_lists(roots.join(wide, "root", "left_semi").join(unit, "node"), threshold)
-    counted = listed.join(enlarged.withColumnRenamed("linked", "all"), "node", "left").select(
-        "node", F.coalesce("all", "linked").alias("linked"))
-
-    named = nodes.select("node", "members", "first_id").join(roots, "node", "left").join(
-        counted, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = nodes.select("node", "members", "first_id").join(groups, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
     first = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = named.join(first, "root").select("node", "component_id", (
         F.coalesce("linked", F.lit(0)) + F.col("members") - 1).alias("n_links"))

@@ -38,6 +38,23 @@ def test_links_of_clusters_pairs_and_odd_rows(spark, monkeypatch):
     assert got == sorted((r[0], n, roots.get(r[0], r[0])) for r, n in zip(rows, links))
 
 
+def test_tight_groups_that_link_across(spark, monkeypatch):
+    """Every vector has more close partners in its own group than a list holds, and
+    the links between groups are all further away."""
+    monkeypatch.setattr(vector_links, "BLOCK_SIZE", 8)
+    rng = np.random.default_rng(7)
+    center = rng.normal(size=64)
+    versions = [center + 0.2 * rng.normal(size=64) for _ in range(5)] + [rng.normal(size=64) for _ in range(3)]
+    units = np.array([v + 0.01 * rng.normal(size=64) for v in versions for _ in range(12)])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    near = units @ units.T >= 0.93
+    assert near[:60, :60].all() and near[60:].sum() == 36 * 12
+    got = link_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, got.collect())) == [
+        (i, 59, 0) if i < 60 else (i, 11, i // 12 * 12) for i in range(96)]
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame(
         [], "vec_id long, embedding array<float>, label int")).collect() == []
