@@ -3,10 +3,12 @@
 The measures catch texts that are too short or repeat themselves.  The rest are
 judged by how they are written: a log-likelihood ratio compares two multinomial
 models of hashed n-grams, one counted over trusted documents and one over the
-whole corpus.  The n-grams are the last three characters of each word, which
-tell prose from lists, shouting and broken markup in any language and are shared
-by words that occur once.  The ratio is averaged over a text's n-grams, so length
-does not matter, and every text at or above a fixed threshold is kept.
+whole corpus.  The n-grams are every whole word, and every two neighbouring words by
+their last three characters.  Whole words tell real ones from invented ones; the
+pairs tell prose from lists and jumbled words in any language, and endings are shared
+by words that occur once.  The ratio is averaged over a text's words and over its
+pairs, so length does not matter, and every text is kept whose lower average is at or
+above a fixed threshold.
 
 Everything is built from Spark's own functions: no Python runs on the executors.
 """
@@ -21,11 +23,16 @@ from pyspark.sql import functions as F
 from hearth.llm.tables import SPACE
 from hearth.operators.metro import bounded_broadcast
 
-BUCKETS = 1 << 14
-NGRAM_CHARS = 3
-# Average log-likelihood ratio below which a text is rejected.  Corpora that are
-# mostly sound put sound texts near or above zero.
-MIN_RATIO = -0.2
+# Numbers of the model for words, and for pairs, of which there are many more.
+WORD_BUCKETS = 1 << 14
+PAIR_BUCKETS = 1 << 18
+ENDING_CHARS = 3
+# N-grams that each bucket gets besides those counted, as often trusted as the corpus
+# at large, so that rare ones weigh little.
+PRIOR = 10
+# Average log-likelihood ratio below which a text is rejected.  It lies between
+# the good and the bad documents that were kept out of the trusted counts.
+MIN_RATIO = -0.27
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -46,9 +53,15 @@ def with_words(docs: DataFrame, column: str) -> DataFrame:
         "_words", F.array_remove(F.split("_spaced", " "), ""))
 
 
-def bucket(word: F.Column) -> F.Column:
-    """The bucket of a word's hashed n-gram."""
-    return F.pmod(F.xxhash64(F.right(word, F.lit(NGRAM_CHARS))), F.lit(BUCKETS)).cast("int")
+def with_ngrams(docs: DataFrame) -> DataFrame:
+    """Adds the buckets of the hashed n-grams of ``_words``: ``_singles``, one for each
+    word, and ``_pairs``, one for its ending with that of the next word.  The last
+    word's ending stands alone."""
+    docs = docs.withColumn("_endings", F.transform("_words", lambda w: F.right(w, F.lit(ENDING_CHARS))))
+    return docs.withColumn("_singles", F.transform("_words", lambda w: F.pmod(
+        F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int"))).withColumn("_pairs", F.transform(
+            "_endings", lambda e, i: (WORD_BUCKETS + F.pmod(F.xxhash64(
+                e, F.get("_endings", i + 1)), F.lit(PAIR_BUCKETS))).cast("int"))).drop("_endings")
 
 
 def with_repeated_words(docs: DataFrame) -> DataFrame:
@@ -80,24 +93,21 @@ def with_repeated_words(docs: DataFrame) -> DataFrame:
 def ratio_weights(docs: DataFrame, trusted: DataFrame, id_column: str, column: str) -> list[float]:
     """The log-likelihood ratio of each bucket, trusted against all documents.
 
-    The counts cover every document.  Each bucket gets one more n-gram that is as
-    often trusted as the corpus at large, so rare ones weigh little.  Without
-    trusted text every ratio is zero.  The result has ``BUCKETS`` numbers at any scale.
+    The counts cover every document.  Without trusted text every ratio is zero.
+    The result is equally long at any scale.
     """
     ids = trusted.select(F.col(id_column).alias("_id"), F.lit(True).alias("_trusted")).where(
         F.col("_id").isNotNull()).distinct()
     texts = with_words(docs.select(F.col(id_column).alias("_id"), column), column)
-    grams = (texts.join(bounded_broadcast(ids, BROADCAST_IDS), "_id", "left")
-             .select(F.explode_outer("_words").alias("word"),
-                     F.coalesce("_trusted", F.lit(False)).alias("trusted"))
-             .where(F.col("word").isNotNull())
-             .select(bucket(F.col("word")).alias("bucket"), "trusted"))
+    grams = (with_ngrams(texts.join(bounded_broadcast(ids, BROADCAST_IDS), "_id", "left"))
+             .select(F.explode(F.concat("_singles", "_pairs")).alias("bucket"),
+                     F.coalesce("_trusted", F.lit(False)).alias("trusted")))
     counted = grams.groupBy("bucket").agg(F.count("*").alias("all"),
                                           F.count_if("trusted").alias("good")).collect()
     share = sum(r["good"] for r in counted) / max(sum(r["all"] for r in counted), 1)
-    weights = [0.0] * BUCKETS
+    weights = [0.0] * (WORD_BUCKETS + PAIR_BUCKETS)
     for r in counted if share else []:
-        weights[r["bucket"]] = math.log((r["good"] + share) / (r["all"] + 1) / share)
+        weights[r["bucket"]] = math.log((r["good"] + PRIOR * share) / (r["all"] + PRIOR) / share)
     return weights
 
 
@@ -112,16 +122,16 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     judged alike, and a column of ``docs`` named like the result is replaced.
     """
     weights = ratio_weights(docs, trusted, id_column, column)
-    # A constant that the optimizer folds into one array of BUCKETS numbers.
-    table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
+    # A constant that the optimizer folds into one array of numbers.
+    table = F.split(F.lit(",".join(f"{w:.3f}" for w in weights)), ",").cast("array<double>")
     text = F.coalesce(F.col(column), F.lit(""))
-    measured = (with_repeated_words(with_words(docs, column))
+    measured = (with_ngrams(with_repeated_words(with_words(docs, column)))
                 .withColumn("_n", F.size("_words").cast("long"))
                 .withColumn("_lines", F.filter(F.split(text, "\n"),
                                                lambda line: line.rlike(f"[^{SPACE}]")))
-                .withColumn("_ratio", F.aggregate(
-                    "_words", F.lit(0.0), lambda total, w: total + table[bucket(w)])
-                    / F.greatest(F.size("_words"), F.lit(1))))
+                .withColumn("_ratio", F.least(*(F.aggregate(
+                    ngrams, F.lit(0.0), lambda total, ngram: total + table[ngram])
+                    for ngrams in ("_singles", "_pairs"))) / F.greatest(F.size("_words"), F.lit(1))))
     n, repeated, ratio = F.col("_n"), F.col("_repeated").cast("long"), F.col("_ratio")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
     # Always true, but not known beforehand: it keeps a later filter on "kept" from
@@ -134,4 +144,4 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"), ratio.alias("ratio"), failed.alias("base_failed"),
         (settled & ~failed & (ratio >= MIN_RATIO)).alias("kept"))).drop(
-            "_spaced", "_words", "_repeated", "_n", "_lines", "_ratio")
+            "_spaced", "_words", "_singles", "_pairs", "_repeated", "_n", "_lines", "_ratio")

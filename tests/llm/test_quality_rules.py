@@ -49,6 +49,23 @@ def test_measures_and_verdicts(spark):
         r["quality"].kept for r in got)
 
 
+def test_word_order_and_whole_words_count(spark):
+    """Jumbled and invented words with the endings of trusted text (all made up)."""
+    rng = random.Random(3)
+
+    def text(stems, endings):
+        return " ".join(rng.choice(stems) + endings[i % 3] for i in range(60))
+
+    stems, invented = [c + "al" for c in "bcdfghklmnpr"], [c + "ox" for c in "bcdfghklmnpr"]
+    texts = [text(stems, ("ing", "ely", "ted")) for _ in range(60)]
+    texts += [text(stems, ("ted", "ely", "ing")) for _ in range(12)]
+    texts += [text(invented, ("ing", "ely", "ted")) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = judge_documents(docs, docs.where("doc_id < 30").select("doc_id")).collect()
+    assert not any(r["quality"].base_failed for r in judged)
+    assert sorted(r.doc_id for r in judged if r["quality"].kept) == list(range(60))
+
+
 def test_without_trusted_text_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long")
