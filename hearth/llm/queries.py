@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import (kneser_ney, line_quality, main_text, quality_rules, simhash, source_mix,
+from hearth.llm import (kneser_ney, line_quality, main_text, phrase_search, quality_rules, simhash, source_mix,
                         token_spans, url_rules, vector_links, word_bpe)
 from hearth.llm.tables import WORD, text_batches
 from hearth.sources.tables import read_table
@@ -127,3 +127,17 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     labelled = pages.withColumn("doc_id", number.try_cast("long")).join(labels, "doc_id")
     return url_rules.judge_urls(pages, labelled.select("url", "bad"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of
+    how many items; the ids of these items as a digest."""
+    text_batches(spark)
+    found = phrase_search.find_items(read_table(spark, base, "documents"),
+                                     read_table(spark, base, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"),
+                      lambda n, span: n + span["last"] - span["first"] + 1)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import work_dir
@@ -23,6 +26,29 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
+# Lower-cases A-Z and makes a space of every ASCII character but letters and digits.
+TERMS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalnum() else 32
+              for c in range(256))
+# Text split at a time, which bounds the memory that a very long one takes.
+TERM_BYTES = 1 << 20
+
+
+def text_terms(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text without ASCII punctuation, A-Z lower-cased, in
+    lists of bounded size."""
+    text, start = text.translate(TERMS), 0
+    while start < len(text):
+        end = text.find(b" ", start + TERM_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
+def text_bytes(text: pa.Scalar) -> bytes:
+    """The UTF-8 bytes of a text as it is stored; a NULL text counts as empty."""
+    return text.as_buffer().to_pybytes() if text.is_valid else b""
+
+
 def text_batches(spark: SparkSession) -> None:
     """Have the session send fewer rows at a time to Python than is usual, since
     whole documents are long; a smaller setting stays."""
