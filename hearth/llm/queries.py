@@ -3,14 +3,16 @@ function of the session and the folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import (kneser_ney, line_quality, main_text, phrase_search, quality_rules, simhash, source_mix,
-                        token_spans, url_rules, vector_links, word_bpe)
-from hearth.llm.tables import WORD, text_batches
+                        token_spans, url_rules, vector_codes, vector_links, word_bpe)
+from hearth.llm.tables import WORD, stored, text_batches
+from hearth.operators.metro import bounded_broadcast
 from hearth.sources.tables import read_table
 
 # Documents that score less are taken for bad.
@@ -141,3 +143,15 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every embedding, how far it is off, and the errors of each label."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.encode(vectors, codebooks).drop("embedding"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return coded.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
