@@ -9,8 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import (kneser_ney, line_quality, main_text, phrase_search, quality_rules, simhash, source_mix,
-                        token_spans, url_rules, vector_codes, vector_links, word_bpe)
+from hearth.llm import (kneser_ney, line_quality, main_text, phrase_search, quality_rules,
+                        ranked_search, simhash, source_mix, token_spans, url_rules, vector_codes,
+                        vector_links, word_bpe)
 from hearth.llm.tables import WORD, stored, text_batches
 from hearth.operators.metro import bounded_broadcast
 from hearth.sources.tables import read_table
@@ -155,3 +156,10 @@ def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
     return coded.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    text_batches(spark)
+    return ranked_search.rank_documents(read_table(spark, base, "documents"),
+                                        read_table(spark, base, "benchmark"))
