@@ -112,7 +112,7 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
         if KEYS[table]:
             upsert_snapshots(wh, table, last_per_key(good, table), load, sorted(counts["dates"]))
         else:
-            wh.append_batch(table, good.withColumn(BATCH, F.col("feed_file")))
+            wh.append_batch(table, good.withColumn(BATCH, F.col("feed_file")), accepted_files)
     parsed.unpersist()
     return LoadStats(table, len(heads), len(refused), int(counts["ok"]), int(counts["bad"]))
 
@@ -124,6 +124,27 @@ def feed_rejects(feed_lines: DataFrame, load_day: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def redelivery_impact(listings: DataFrame, feed_lines: DataFrame, load_day: str) -> DataFrame:
+    """Per date and column, how many of the stored listings that the delivered files
+    replace would lose a value (``blanked``), gain one (``filled``) or get another one
+    (``changed``).  A trial of the load: the new rows are compared with the stored
+    ones in one pass, and no table changes."""
+    keys = KEYS["listing_snaps"]
+    compared = [c for c in columns("listing_snaps") if c not in (*keys, "load_date")]
+    good = feed.parse(feed_lines, "listings", load_day).where(F.col("reason").isNull())
+    new = last_per_key(good, "listing_snaps").select(*keys, F.struct(*compared).alias("new"))
+    old = listings.select(*keys, F.struct(*compared).alias("old"))
+    counts = []
+    for c in compared:
+        before, after = F.col(f"old.{c}"), F.col(f"new.{c}")
+        counts.append(F.struct(F.lit(c).alias("column_name"), F.count("*").alias("replaced_rows"),
+                               F.count_if(before.isNotNull() & after.isNull()).alias("blanked"),
+                               F.count_if(before.isNull() & after.isNotNull()).alias("filled"),
+                               F.count_if(before != after).alias("changed")))
+    found = old.join(new, list(keys)).groupBy("date").agg(F.array(*counts).alias("_columns"))
+    return found.select("date", F.inline("_columns"))
+
+
 def feed_file_audit(feed_lines: DataFrame, load_day: str) -> DataFrame:
     """One row per delivered weekly file: kind, date, header, line counts by
     outcome and distinct accepted keys (NULL for sale files)."""

@@ -44,7 +44,7 @@ def mapping_from_file(feed_lines: DataFrame) -> DataFrame:
     kept, ``display_name`` present and NULL."""
     rows = file_fields(feed_lines, ZIP_FILE, [["metro", "market_area"], ["zipcode"]])
     zipcode = _strip(F.col("zipcode"))
-    zipcode = F.when(zipcode.rlike(r"^[0-9]{1,4}$"), F.lpad(zipcode, 5, "0")).otherwise(zipcode)
+    zipcode = F.when(zipcode.rlike(r"^[0-9]{1,4}\z"), F.lpad(zipcode, 5, "0")).otherwise(zipcode)
     return rows.select(_strip(F.col("metro")).alias("metro"), zipcode.alias("zipcode"),
                        F.lit(None).cast("string").alias("display_name"))
 

@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "price_cut_share_by_metro": markets.price_cut_share_by_metro,
     "agent_office_conversion": markets.agent_office_conversion,
     "months_of_supply": markets.months_of_supply,
+    "comparable_sales_value": markets.comparable_sales_value,
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,
@@ -80,6 +81,8 @@ JOBS: dict[str, Job] = {
     "delivery_to_market_report": loads.delivery_to_market_report,
     "feed_rejects": loads.feed_rejects,
     "feed_file_audit": loads.feed_file_audit,
+    "feed_records": loads.feed_records,
+    "redelivery_impact": loads.redelivery_impact,
     "feed_listing_duplicates": loads.feed_listing_duplicates,
     "delete_snapshot_week": loads.delete_snapshot_week,
     "import_zip_metros": loads.import_zip_metros,

@@ -19,7 +19,7 @@ from hearth.operators import quality as Q
 from hearth.operators.markets import week_by_market
 from hearth.schemas import FACT_TABLES, FEED_KINDS, SCHEMAS
 from hearth.session import work_dir
-from hearth.sources.feed import read_feed_files
+from hearth.sources.feed import read_feed_files, read_records, record_fields
 from hearth.sources.sinks import report, work_table
 from hearth.sources.tables import Tables
 from hearth.sources.warehouse import Warehouse, load_id
@@ -88,6 +88,19 @@ def feed_rejects(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> Da
     return work_table(L.feed_rejects(Tables(spark, base).feed_lines, load_day), L.REJECTS_TABLE)
 
 
+def feed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of the delivered files with its field values, also where a quoted
+    field runs over several lines."""
+    return read_records(Tables(spark, base).feed_lines).select(
+        "feed_file", "record_no", "first_line", "last_line", record_fields(F.col("record")).alias("fields"))
+
+
+def redelivery_impact(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> DataFrame:
+    """What loading the delivered listing files would blank, fill or change."""
+    t = Tables(spark, base)
+    return L.redelivery_impact(t.listings, t.feed_lines, load_day)
+
+
 def feed_file_audit(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> DataFrame:
     return L.feed_file_audit(Tables(spark, base).feed_lines, load_day)
 
@@ -127,8 +140,11 @@ def import_zip_metros(spark: SparkSession, base: str, warehouse: str | None = No
 
 
 def _replace_mapping(wh: Warehouse, feed_lines: DataFrame) -> DataFrame:
+    """The stored mapping, replaced if a mapping file was delivered."""
     wh.finish_open_swap("zip_metros")
-    wh.replace_whole("zip_metros", M.mapping_from_file(feed_lines), load_id("zip_metros", M.ZIP_FILE))
+    if not feed_lines.where(F.col("feed_file") == M.ZIP_FILE).isEmpty():
+        wh.replace_whole("zip_metros", M.mapping_from_file(feed_lines),
+                         load_id("zip_metros", M.ZIP_FILE))
     return wh.read("zip_metros")
 
 

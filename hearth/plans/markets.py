@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.operators import comparables
 from hearth.operators import markets as M
 from hearth.sources.tables import Tables
 
@@ -50,3 +51,8 @@ def agent_office_conversion(spark: SparkSession, base: str) -> DataFrame:
 def months_of_supply(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.months_of_supply(t.listings, t.solds, t.zip_metros)
+
+
+def comparable_sales_value(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return comparables.comparable_sales_value(t.listings, t.solds)

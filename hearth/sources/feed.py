@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.window import Window
 
 from hearth.functions.codes import load_code
 from hearth.operators.metro import bounded_broadcast
@@ -21,10 +22,13 @@ from hearth.schemas import FEED_KINDS, KEYS, SCHEMAS, SOLD_FEED_ALIASES, columns
 # either a quoted run (with "" for a quote) or text without commas; one
 # left-to-right scan finds them all.  A quoted run ends at a comma or the line's
 # end, and its possessive groups never backtrack, so long fields cost no stack.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
-_PLAIN_INT = r"^-?[0-9]+$"
-_INT_WITH_POINT_ZERO = r"^-?[0-9]+(\.0)?$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+# In a record a comma separates fields unless a quote is open before it; a quote
+# that is never closed runs to the record's end.
+_RECORD_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_PLAIN_INT = r"^-?[0-9]+\z"
+_INT_WITH_POINT_ZERO = r"^-?[0-9]+(\.0)?\z"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Reasons a data line is set aside, in the order they are checked.
 REASONS = ("unknown_column", "bad_shape", "bad_date", "bad_key", "bad_property_id")
@@ -32,6 +36,9 @@ REASONS = ("unknown_column", "bad_shape", "bad_date", "bad_key", "bad_property_i
 # A mapping of every file ever delivered stays far below this many headers.
 HEADER_BROADCAST_ROWS = 1_000_000
 
+# Lines of a file that are counted together.
+CHUNK_LINES = 100_000
+
 
 def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -45,6 +52,53 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, lambda f: F.nullif(unquote(f), F.lit("")))
 
 
+def record_fields(record: Column) -> Column:
+    """Fields of one record, which can hold line breaks: unquoted, empty ones as NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_RECORD_FIELD), 1)
+    return F.transform(raw, lambda f: F.nullif(unquote(f), F.lit("")))
+
+
+def _running(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` with ``name``, the total of ``value`` over the lines of the file up to
+    and including this one.  Files are cut into chunks of lines: one small row per
+    chunk carries the total of the earlier ones, so no task holds a whole file."""
+    chunk = ["feed_file", "_chunk"]
+    earlier = Window.partitionBy("feed_file").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*chunk).agg(F.sum(value).alias("_sum"))
+              .select(*chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    within = Window.partitionBy(*chunk).orderBy("line_no")
+    return rows.join(bounded_broadcast(before), chunk).withColumn(
+        name, F.col("_before") + F.sum(value).over(within)).drop("_before")
+
+
+def read_records(feed_lines: DataFrame) -> DataFrame:
+    """The records of delivered files: ``feed_file``, ``record_no`` (from 1),
+    ``first_line``, ``last_line`` and ``record``, its lines joined by line feeds.
+
+    A record goes on to the next line as long as a quote is open, wherever a file is
+    split for reading.  A carriage return at its end is dropped, and an empty line
+    between records is no record.
+    """
+    rows = feed_lines.select("feed_file", "line_no", "line",
+                             F.floor(F.col("line_no") / CHUNK_LINES).alias("_chunk"),
+                             (F.length("line") - F.length(F.replace("line", F.lit('"')))).alias("_own"))
+    rows = _running(rows, F.col("_own"), "_quotes")
+    begins = (F.col("_quotes") - F.col("_own")) % 2 == 0
+    starts = begins & ~F.col("line").isin("", "\r")
+    rows = _running(rows, starts.cast("long"), "record_no").where(starts | ~begins)
+    whole = begins & (F.col("_own") % 2 == 0)
+    record = ["feed_file", "record_no"]
+    line = F.col("line_no")
+    parts = rows.where(~whole).groupBy(*record).agg(
+        F.min(line).alias("first_line"), F.max(line).alias("last_line"),
+        F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"))
+    joined = parts.select(*record, "first_line", "last_line", F.array_join("lines", "\n").alias("record"))
+    return rows.where(whole).select(*record, line.alias("first_line"), line.alias("last_line"),
+                                    F.col("line").alias("record")).unionByName(joined).withColumn(
+        "record", F.regexp_replace("record", r"\r\z", ""))
+
+
 def files_of_kind(feed_lines: DataFrame, kind: str) -> DataFrame:
     """Lines of the files named ``<kind>_*.csv``."""
     name = F.col("feed_file")
@@ -87,7 +141,7 @@ def _field(c: str) -> Column:
 
 def _int_or_null(raw: Column) -> Column:
     return F.when(raw.rlike(_INT_WITH_POINT_ZERO),
-                  F.regexp_replace(raw, r"\.0$", "").try_cast("bigint"))
+                  F.regexp_replace(raw, r"\.0\z", "").try_cast("bigint"))
 
 
 def _plain_int(raw: Column) -> Column:
@@ -188,8 +242,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
     earlier splits of the same file (one small row per split), so numbering
     never needs a whole file in one task.
     """
-    from pyspark.sql import Window
-
     # Ids increase in read order within a split; taken right on the scan.
     raw = raw.withColumn("_id", F.monotonically_increasing_id())
     blocks = raw.groupBy("feed_file", "_block").agg(F.count("*").alias("_lines"),
@@ -205,8 +257,15 @@ def number_lines(raw: DataFrame) -> DataFrame:
                            "line")
 
 
+def join_records(lines: DataFrame) -> DataFrame:
+    """Feed lines with each record on one line."""
+    return read_records(lines).select("feed_file", F.col("first_line").alias("line_no"),
+                                      F.col("record").alias("line"))
+
+
 def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
     """Delivered CSV files as feed lines: ``feed_file`` (the file name),
     ``line_no`` (1-based) and ``line``; large files are read in parallel
-    splits (see :func:`number_lines`)."""
-    return number_lines(text_lines(spark, paths))
+    splits (see :func:`number_lines`).  A record with line breaks inside quotes is
+    one line, numbered as its first."""
+    return join_records(number_lines(text_lines(spark, paths)))

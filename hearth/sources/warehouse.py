@@ -81,6 +81,12 @@ def load_id(*parts: object) -> str:
     return hashlib.sha1("\x1f".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
+def _with_batch(table: str) -> StructType:
+    """The stored columns of a table: sale records name their batch too."""
+    batch = [StructField(BATCH, StringType(), True)] if table == "sold_records" else []
+    return StructType([*SCHEMAS[table].fields, *batch])
+
+
 class Warehouse:
     """The stored tables under one root folder, on top of the tables ``below`` if given."""
 
@@ -119,12 +125,8 @@ class Warehouse:
                 for status in fs.globStatus(pattern) or []]
 
     def _read_own(self, table: str) -> DataFrame:
-        schema = SCHEMAS[table]
-        if table == "sold_records":
-            with_batch = StructType([*schema.fields, StructField(BATCH, StringType(), True)])
-            df = self.spark.read.schema(with_batch).parquet(self.path(table))
-            return df.select(*columns(table))
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*columns(table))
+        return self.spark.read.schema(_with_batch(table)).parquet(self.path(table)).select(
+            *columns(table))
 
     # -- creating ----------------------------------------------------------
     def create(self, table: str, df: DataFrame) -> None:
@@ -183,12 +185,19 @@ class Warehouse:
         self._swap(table, staging)
         _delete_own(self.spark, staging)
 
-    def append_batch(self, table: str, rows: DataFrame) -> None:
-        """Append rows tagged with their ``load_batch`` (one per delivered
-        file); repeating a batch rewrites its own partitions only."""
+    def append_batch(self, table: str, rows: DataFrame, batches: list[str]) -> None:
+        """Append rows tagged with their ``load_batch``, one of ``batches`` (one per
+        delivered file); repeating a batch replaces the rows of its earlier version."""
         (rows.select(*columns(table), BATCH).hint("rebalance", "date", BATCH)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", BATCH).parquet(self.path(table)))
+        if path_exists(self.spark, self.path(table)):
+            # A new version can lack dates that the earlier one had.
+            places = [F.col("date").cast("string"), F.col(BATCH)]
+            held = self.spark.read.schema(_with_batch(table)).parquet(self.path(table)).where(
+                F.col(BATCH).isin(batches)).select(*places).distinct()
+            for day, batch in held.exceptAll(rows.select(*places).distinct()).collect():
+                self._empty(table, {"date": day, BATCH: batch})
 
     def drop_date(self, table: str, day: str) -> None:
         """Remove every row of one date through a static partition overwrite
@@ -199,28 +208,28 @@ class Warehouse:
             fs.mkdirs(note)
             if not path_exists(self.spark, f"{self.path(table)}/date={day}"):
                 return
+        self._empty(table, {"date": day})
+
+    def _empty(self, table: str, place: dict[str, str]) -> None:
+        """Remove the rows of a date, or of one batch of a date."""
         name = f"hearth_{table}_{load_id(self.root, table)}"
-        schema = SCHEMAS[table]
-        fields = [f for f in schema.fields if f.name != "date"]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        parts = "date"
-        if table == "sold_records":
-            ddl += f", `{BATCH}` string"
-            parts = f"date, {BATCH}"
+        schema = _with_batch(table)
+        parts = [c for c in ("date", BATCH) if c in schema.names]
+        fields = [f for f in schema.fields if f.name not in parts]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark = self.spark
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, `date` date) USING parquet "
-                  f"PARTITIONED BY ({parts}) LOCATION '{self.path(table)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.path(table)}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        nothing = [f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields]
+        nothing += ["CAST(NULL AS STRING)" for c in parts if c not in place]
+        value = {c: v.replace("\\", "\\\\").replace("'", "\\'") for c, v in place.items()}
+        spec = [f"{c} = '{value[c]}'" if c in place else c for c in parts]
         try:
-            if table == "sold_records":
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (date = DATE'{day}', {BATCH}) "
-                          f"SELECT {nulls}, CAST(NULL AS STRING) WHERE false")
-            else:
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (date = DATE'{day}') "
-                          f"SELECT {nulls} WHERE false")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({', '.join(spec)}) "
+                      f"SELECT {', '.join(nothing)} WHERE false")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.loading import load_kind
 from hearth.schemas import FEED_LINES
-from hearth.sources.feed import line_columns, number_lines
+from hearth.sources.feed import join_records, line_columns, number_lines
 from hearth.sources.warehouse import Warehouse
 
 LOAD_DAY = "2025-07-05"
@@ -52,7 +52,7 @@ def run_feed_stream(spark: SparkSession, landing: str, warehouse_root: str, kind
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if landing_format == "csv":
-            lines = number_lines(batch)
+            lines = join_records(number_lines(batch))
         else:
             # The batch names the deliveries; other parts of them, the header among
             # them, can lie in files of earlier batches.

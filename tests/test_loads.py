@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import loading as L
 from hearth.operators import mapping as M
-from hearth.plans.loads import delete_snapshot_week
+from hearth.plans.loads import _replace_mapping, delete_snapshot_week, load_files
 from hearth.sources import feed as feedmod
 from hearth.sources.warehouse import Warehouse
 from tests.rows import day, feed, table
@@ -242,3 +242,66 @@ def test_long_and_oddly_quoted_fields(spark):
     fields = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(
         feedmod.split_fields(F.col("line"))).collect()]
     assert fields == [["1", long, "x"], ['"Oak" St', 'a "b", c', None], ['"open', "2"]]
+
+
+def test_corrected_sale_file_leaves_no_row_of_its_older_version(spark):
+    wh = fresh_warehouse(spark, solds=[{"date": day("2025-06-20"), "property_id": 1}])
+    name = "solds_2025-07-04_it's.csv"
+    for lines in (["2025-06-20,2", "2025-07-04,3"], ["2025-06-27,4", "2025-07-04,5"]):
+        L.load_kind(wh, feed(spark, {name: ["date,property_id", *lines]}), "solds", "2025-07-05")
+    assert sorted(r.property_id for r in wh.read("sold_records").collect()) == [1, 4, 5]
+
+
+def test_line_ends_are_no_part_of_ids_and_dates(spark):
+    lines = feed(spark, {"listings_2025-07-04_a.csv": [
+        "date,listing_id,property_id", "2025-07-04,1,123\r", "2025-07-04,1\r,1", "2025-07-04\r,1,1"]})
+    reasons = [r.reason for r in L.feed_rejects(lines, "2025-07-05").orderBy("line_no").collect()]
+    assert reasons == ["bad_property_id", "bad_key", "bad_date"]
+
+
+def test_delivery_without_a_mapping_keeps_the_stored_one(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create("zip_metros", table(spark, "zip_metros", [{"metro": "A", "zipcode": "00001"}]))
+    assert _replace_mapping(wh, feed(spark, {"metros_msa.csv": ["MSA name,display name"]})).count() == 1
+    renewed = _replace_mapping(wh, feed(spark, {"zip_market_areas.csv": ["market_area,zipcode"]}))
+    assert renewed.count() == 0
+
+
+def test_records_run_over_lines_and_file_parts(spark, monkeypatch):
+    monkeypatch.setattr(feedmod, "CHUNK_LINES", 2)
+    lines = feed(spark, {
+        "a.csv": ["id,note", "", '1,"two', "", ' ""lines"", here"', "\r", "2,x\r", '3,"a,b"c,"', "left open"],
+        "b.csv": ['"x"'], "c.csv": ["", "\r"]})
+    found = feedmod.read_records(lines).withColumn("fields", feedmod.record_fields(F.col("record")))
+    got = [(r.feed_file, r.record_no, r.first_line, r.last_line, r.fields)
+           for r in found.orderBy("feed_file", "record_no").collect()]
+    assert got == [("a.csv", 1, 1, 1, ["id", "note"]), ("a.csv", 2, 3, 5, ["1", 'two\n\n "lines", here']),
+                   ("a.csv", 3, 7, 7, ["2", "x"]), ("a.csv", 4, 8, 9, ["3", '"a,b"c', '"\nleft open']),
+                   ("b.csv", 1, 1, 1, ["x"])]
+
+
+def test_delivered_file_with_line_breaks_loads_whole(spark, tmp_path):
+    path = tmp_path / "listings_2025-07-04_a.csv"
+    path.write_text("date,listing_id,street_address,price\n" + "".join(
+        f'2025-07-04,{i},"{i} Main St\n\nUnit ""{i}""",{i}\n' for i in range(400)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        load_files(spark, str(tmp_path / "wh"), str(path), "2025-07-05")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = Warehouse(spark, str(tmp_path / "wh")).read("listing_snaps").collect()
+    assert {(r.listing_id, r.street_address, r.price) for r in rows} == {
+        (i, f'{i} Main St\n\nUnit "{i}"', i) for i in range(400)}
+
+
+def test_redelivery_shows_what_it_would_change(spark):
+    listings = table(spark, "listing_snaps", [
+        {**stored("2025-06-27", 1, 100), "city": "A", "beds": 2}, {**stored("2025-06-27", 2, None), "city": "B"},
+        stored("2025-06-20", 1, 90)])
+    lines = feed(spark, {"listings_2025-06-27_a.csv": [
+        "date,listing_id,price,city", "2025-06-27,1,100,a", "2025-06-27,2,5,B", "2025-06-27,2,7,B",
+        "2025-06-27,3,1,C", "2025-06-20,x,1,C"]})
+    found = {r.column_name: tuple(r)[2:] for r in L.redelivery_impact(listings, lines, "2025-07-05").collect()}
+    assert len(found) == 16 and found["zip"] == (2, 0, 0, 0)
+    assert found["price"] == (2, 0, 1, 0) and found["city"] == (2, 0, 0, 1) and found["beds"] == (2, 1, 0, 0)
+    assert found["property_id"] == (2, 2, 0, 0)
