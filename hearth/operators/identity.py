@@ -18,7 +18,8 @@ from hearth.functions.codes import normalize_code
 from hearth.operators.components import connected_components
 
 
-def _clean_text(c: F.Column) -> F.Column:
+def clean_address(c: F.Column) -> F.Column:
+    """An address in comparable form: trimmed, upper-case, single spaces."""
     return F.upper(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
@@ -27,7 +28,7 @@ def link_keys(df: DataFrame) -> DataFrame:
     fips = normalize_code(F.col("county_fips_code"))
     zipc = normalize_code(F.col("zip"))
     parcel = F.upper(F.trim(F.regexp_replace(F.col("parcel_number"), r"(?U)^\s+|\s+$", "")))
-    address = _clean_text(F.col("street_address"))
+    address = clean_address(F.col("street_address"))
     # concat is NULL when any part is NULL, so each normalized value is used
     # once and a missing code or empty text yields no key.
     parcel_key = F.concat(F.lit("P|"), fips, F.lit("|"), F.nullif(parcel, F.lit("")))

@@ -16,12 +16,14 @@ Rejected lines are kept in a side table ``feed_rejects`` next to the data.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.sources import feed
+from hearth.sources.sinks import work_table
 from hearth.sources.warehouse import BATCH, Warehouse, load_id
 from hearth.schemas import FEED_KINDS, KEYS, columns
 
@@ -117,6 +119,45 @@ def load_kind(wh: Warehouse, feed_lines: DataFrame, kind: str, load_day: str) ->
     return LoadStats(table, len(heads), len(refused), int(counts["ok"]), int(counts["bad"]))
 
 
+def reload_weeks(wh: Warehouse, feed_lines: DataFrame, load_day: str) -> DataFrame:
+    """Replace every date that the delivered files hold with just their accepted lines.
+
+    One row per table and date: ``deleted_rows``, ``loaded_rows`` and ``lost_keys``, the
+    keys that only the deleted rows had (NULL for sales).  Loading the same files again
+    leaves the same tables."""
+    reports = []
+    for kind, table in FEED_KINDS.items():
+        wh.finish_open_swap(table)
+        parsed = feed.parse(feed_lines, kind, load_day)
+        write_rejects(wh, parsed.where(F.col("reason").isNotNull()),
+                      feed.files_of_kind(feed_lines, kind).select("feed_file").distinct())
+        good = parsed.where(F.col("reason").isNull())
+        key = KEYS[table][1] if KEYS[table] else None
+        new = work_table(last_per_key(good, table) if key else
+                         good.withColumn(BATCH, F.col("feed_file")), f"reloaded-{table}")
+        loaded = new.groupBy("date").agg(F.count("*").alias("loaded_rows"))
+        dates = [r[0] for r in loaded.select("date").collect()]
+        if not dates:
+            continue
+        old = wh.read(table).where(F.col("date").isin(dates))
+        deleted = old.groupBy("date").agg(F.count("*").alias("deleted_rows"))
+        if key:
+            lost = old.join(new, ["date", key], "left_anti").groupBy("date").agg(
+                F.count_distinct(key).alias("lost_keys"))
+            deleted = deleted.join(lost, "date", "left")
+        zero = F.lit(0).cast("long")
+        reports.append(work_table(loaded.join(deleted, "date", "left").select(
+            F.lit(table).alias("table_name"), "date",
+            F.coalesce("deleted_rows", zero).alias("deleted_rows"), "loaded_rows",
+            (F.coalesce("lost_keys", zero) if key else F.lit(None).cast("long")).alias("lost_keys")),
+            f"reload-report-{table}"))
+        wh.replace_dates(table, new, load_id(table, load_day, "reload", *dates))
+    if not reports:
+        return wh.spark.createDataFrame([], "table_name string, date date, deleted_rows long, "
+                                            "loaded_rows long, lost_keys long")
+    return reduce(DataFrame.union, reports)
+
+
 def feed_rejects(feed_lines: DataFrame, load_day: str) -> DataFrame:
     """Every data line the loads refuse or reject, with its first reason."""
     parts = [feed.parse(feed_lines, kind, load_day).where(F.col("reason").isNotNull())

@@ -58,6 +58,9 @@ JOBS: dict[str, Job] = {
     "inventory_age_by_metro": markets.inventory_age_by_metro,
     "price_cut_share_by_metro": markets.price_cut_share_by_metro,
     "agent_office_conversion": markets.agent_office_conversion,
+    "repeat_sales_index": sales.repeat_sales_index,
+    "rolling_median_sold_price": sales.rolling_median_sold_price,
+    "time_until_withdrawal": withdrawals.time_until_withdrawal,
     "months_of_supply": markets.months_of_supply,
     "comparable_sales_value": markets.comparable_sales_value,
     "common_properties": properties.common_properties,
@@ -82,6 +85,8 @@ JOBS: dict[str, Job] = {
     "feed_rejects": loads.feed_rejects,
     "feed_file_audit": loads.feed_file_audit,
     "feed_records": loads.feed_records,
+    "reload_weeks": loads.reload_weeks,
+    "repair_property_ids": loads.repair_property_ids,
     "redelivery_impact": loads.redelivery_impact,
     "feed_listing_duplicates": loads.feed_listing_duplicates,
     "delete_snapshot_week": loads.delete_snapshot_week,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hearth.operators import loading as L
 from hearth.operators import mapping as M
 from hearth.operators import quality as Q
+from hearth.operators import repair as R
 from hearth.operators.markets import week_by_market
 from hearth.schemas import FACT_TABLES, FEED_KINDS, SCHEMAS
 from hearth.session import work_dir
@@ -88,6 +89,19 @@ def feed_rejects(spark: SparkSession, base: str, load_day: str = LOAD_DAY) -> Da
     return work_table(L.feed_rejects(Tables(spark, base).feed_lines, load_day), L.REJECTS_TABLE)
 
 
+def reload_weeks(spark: SparkSession, base: str, load_day: str = LOAD_DAY,
+                 warehouse: str | None = None) -> DataFrame:
+    """Replace the delivered weeks whole, as when each is deleted and loaded again."""
+    return L.reload_weeks(open_warehouse(spark, base, warehouse), Tables(spark, base).feed_lines,
+                          load_day)
+
+
+def repair_property_ids(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Fill in missing property ids of the stored tables; one row for each repaired
+    or still unknown row."""
+    return R.repair_tables(open_warehouse(spark, base, warehouse))
+
+
 def feed_records(spark: SparkSession, base: str) -> DataFrame:
     """Every record of the delivered files with its field values, also where a quoted
     field runs over several lines."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.operators import prices
 from hearth.operators import sales as S
 from hearth.session import work_dir
-from hearth.sources.sinks import report, write_csv
+from hearth.sources.sinks import report, work_table, write_csv
 from hearth.sources.tables import Tables
 
 
@@ -93,3 +94,15 @@ def sales_summary_report(spark: SparkSession, base: str, top50: bool = False,
     written = [("monthly_counts", write_csv(counts, f"{out}/monthly_counts")),
                ("summary", write_csv(summary, f"{out}/summary"))]
     return spark.createDataFrame(written, "report string, rows bigint")
+
+
+def repeat_sales_index(spark: SparkSession, base: str) -> DataFrame:
+    return prices.repeat_sales_index(Tables(spark, base).solds)
+
+
+def rolling_median_sold_price(spark: SparkSession, base: str) -> DataFrame:
+    """Median price per market and type over the 13 weeks up to each delivery.  The price
+    summaries behind it are stored and answer any other period too."""
+    t = Tables(spark, base)
+    return prices.rolling_median_sold_price(
+        work_table(prices.price_summaries(t.solds, t.zip_metros), "price-summaries"))

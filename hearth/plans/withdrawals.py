@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.operators import survival
 from hearth.operators import withdrawals as W
 from hearth.sources.sinks import report
 from hearth.sources.tables import Tables
@@ -107,3 +108,8 @@ def withdrawal_report(spark: SparkSession, base: str, week: str = TARGET_WEEK,
               ("metro_stats", write_csv(metros, f"{out}/metro_stats"))]
     withdrawn.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def time_until_withdrawal(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return survival.time_until_withdrawal(t.listings, t.pendings, t.solds)

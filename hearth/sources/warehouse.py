@@ -16,10 +16,10 @@ attempt that is not marked; whatever changes the table next first swaps it in,
 before it reads the table, so no rows are lost and no old content comes back.
 An unfinished attempt is left alone.
 
-Sale records only append.  Each delivered file lands in its own
+Loads append to the sale records.  Each delivered file lands in its own
 ``load_batch`` partition, written with a dynamic overwrite, so loading the
 same file again (or replaying it after a restart) rewrites the same
-partitions instead of appending twice.
+partitions instead of appending twice.  Whole dates of them can be replaced too.
 
 A warehouse can stand on top of stored tables that must not change.  It then holds
 only what loads have changed: the dates of snapshot tables they touched, new
@@ -34,7 +34,7 @@ import hashlib
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -108,15 +108,29 @@ class Warehouse:
         if self.below is None:
             return self._read_own(table)
         own = self._read_own(table) if path_exists(self.spark, self.path(table)) else None
+        if "date" not in columns(table):
+            return self.below[table].select(*columns(table)) if own is None else own
+        below = self._below(table)
+        return below if own is None else below.unionByName(own)
+
+    def read_batches(self, table: str) -> DataFrame:
+        """The table as :meth:`read` gives it; sale records name their batch too."""
+        if table != "sold_records":
+            return self.read(table)
+        if self.below is None:
+            return self.spark.read.schema(_with_batch(table)).parquet(self.path(table))
+        own = self.spark.createDataFrame([], _with_batch(table))
+        if path_exists(self.spark, self.path(table)):
+            own = self.spark.read.schema(_with_batch(table)).parquet(self.path(table))
+        return self._below(table).withColumn(BATCH, F.lit(INITIAL_BATCH)).unionByName(own)
+
+    def _below(self, table: str) -> DataFrame:
+        """The rows of the table below that no change has replaced."""
         below = self.below[table].select(*columns(table))
-        if "date" not in below.columns:
-            return below if own is None else own
         gone = self._days(f"{self.root}/_dropped/{table}")
         if table != "sold_records":
             gone += self._days(self.path(table))
-        if gone:
-            below = below.where(F.col("date").isNull() | ~F.col("date").isin(gone))
-        return below if own is None else below.unionByName(own)
+        return below.where(F.col("date").isNull() | ~F.col("date").isin(gone)) if gone else below
 
     def _days(self, folder: str) -> list[dt.date]:
         """The dates that the ``date=`` folders directly under ``folder`` name."""
@@ -157,13 +171,17 @@ class Warehouse:
     def _swap(self, table: str, staging: str) -> None:
         """Put staged content in place and mark it as used.  Repeating a swap
         changes nothing, as long as no other load came in between."""
-        staged = self.spark.read.schema(SCHEMAS[table]).parquet(staging).select(*columns(table))
-        writer = staged.write.mode("overwrite")
-        if "date" in staged.columns:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("date")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table))
+        schema = _with_batch(table)
+        parts = [c for c in ("date", BATCH) if c in schema.names]
+        staged = self.spark.read.schema(schema).parquet(staging).select(*schema.names)
+        writer = staged.write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if parts else "static")
+        writer.partitionBy(*parts).parquet(self.path(table))
+        if table == "sold_records":
+            days = [r[0] for r in staged.select("date").distinct().collect()]
+            self._empty_stale(staged, F.col("date").isin(days))
+            for day in days if self.below is not None else ():
+                self._leave_out(table, day.isoformat())
         marker, fs = _jvm_path(self.spark, f"{staging}/{USED}")
         fs.create(marker, True).close()
 
@@ -177,10 +195,13 @@ class Warehouse:
     def replace_dates(self, table: str, content: DataFrame, load: str) -> None:
         """Swap in ``content`` as the full new rows of the dates it holds.
 
-        ``content`` is written to ``_staging/<table>/<load>`` first.
+        ``content`` is written to ``_staging/<table>/<load>`` first.  Sale records name
+        their batch; those without one count as stored from the start.
         """
         staging = new_attempt(f"{self.root}/_staging/{table}/{load}")
-        (content.select(*columns(table)).hint("rebalance", "date")
+        if table == "sold_records" and BATCH not in content.columns:
+            content = content.withColumn(BATCH, F.lit(INITIAL_BATCH))
+        (content.select(*_with_batch(table).names).hint("rebalance", "date")
          .write.mode("errorifexists").partitionBy("date").parquet(staging))
         self._swap(table, staging)
         _delete_own(self.spark, staging)
@@ -191,21 +212,30 @@ class Warehouse:
         (rows.select(*columns(table), BATCH).hint("rebalance", "date", BATCH)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", BATCH).parquet(self.path(table)))
+        # A new version can lack dates that the earlier one had.
         if path_exists(self.spark, self.path(table)):
-            # A new version can lack dates that the earlier one had.
-            places = [F.col("date").cast("string"), F.col(BATCH)]
-            held = self.spark.read.schema(_with_batch(table)).parquet(self.path(table)).where(
-                F.col(BATCH).isin(batches)).select(*places).distinct()
-            for day, batch in held.exceptAll(rows.select(*places).distinct()).collect():
-                self._empty(table, {"date": day, BATCH: batch})
+            self._empty_stale(rows, F.col(BATCH).isin(batches))
+
+    def _empty_stale(self, new: DataFrame, replaced: Column) -> None:
+        """Remove those batches of a date among the ``replaced`` sale records that
+        ``new`` does not hold."""
+        table, places = "sold_records", [F.col("date").cast("string"), F.col(BATCH)]
+        held = self.spark.read.schema(_with_batch(table)).parquet(self.path(table)).where(replaced)
+        stale = held.select(*places).distinct().exceptAll(new.select(*places).distinct())
+        for day, batch in stale.collect():
+            self._empty(table, {"date": day, BATCH: batch})
+
+    def _leave_out(self, table: str, day: str) -> None:
+        """No longer read a date from the tables below."""
+        note, fs = _jvm_path(self.spark, f"{self.root}/_dropped/{table}/date={day}")
+        fs.mkdirs(note)
 
     def drop_date(self, table: str, day: str) -> None:
         """Remove every row of one date through a static partition overwrite
         of an external catalog table over the folder.  Rows of the tables below
         are left alone and no longer read."""
         if self.below is not None:
-            note, fs = _jvm_path(self.spark, f"{self.root}/_dropped/{table}/date={day}")
-            fs.mkdirs(note)
+            self._leave_out(table, day)
             if not path_exists(self.spark, f"{self.path(table)}/date={day}"):
                 return
         self._empty(table, {"date": day})
