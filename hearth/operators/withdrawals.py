@@ -93,6 +93,15 @@ def withdrawn_listings(listings: DataFrame, pendings: DataFrame, week: str,
     return flags.where(F.col(WITHDRAWN)).select(*columns("listing_snaps"))
 
 
+def withdrawn_by_week(listings: DataFrame, pendings: DataFrame,
+                      single_family: bool = True) -> DataFrame:
+    """The withdrawn listings of every snapshot week, which ``target_week`` names, in one
+    pass."""
+    flags = history_flags(listings, pendings, single_family)
+    return flags.where(F.col(WITHDRAWN)).select(F.col(WEEK).alias("target_week"),
+                                                *columns("listing_snaps"))
+
+
 def withdrawn_by_market(listings: DataFrame, pendings: DataFrame, zip_metros: DataFrame,
                         week: str, single_family: bool = True, market: str = "") -> DataFrame:
     """Withdrawn rows with ``metro`` and ``display_name``, narrowed to a market.

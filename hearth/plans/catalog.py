@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "withdrawal_history": withdrawals.withdrawal_history,
     "withdrawal_history_null_tolerant": withdrawals.withdrawal_history_null_tolerant,
     "withdrawal_history_by_metro": withdrawals.withdrawal_history_by_metro,
+    "withdrawn_listings_by_week": withdrawals.withdrawn_listings_by_week,
     "withdrawal_report": withdrawals.withdrawal_report,
     "solds_summary": sales.solds_summary,
     "solds_summary_top50": sales.solds_summary_top50,

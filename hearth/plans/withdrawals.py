@@ -113,3 +113,9 @@ def withdrawal_report(spark: SparkSession, base: str, week: str = TARGET_WEEK,
 def time_until_withdrawal(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return survival.time_until_withdrawal(t.listings, t.pendings, t.solds)
+
+
+def withdrawn_listings_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """The withdrawn listings of every snapshot week."""
+    t = Tables(spark, base)
+    return W.withdrawn_by_week(t.listings, t.pendings)
