@@ -9,27 +9,31 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def _ascii_lower(c: Column) -> Column:
+def ascii_lower(c: Column) -> Column:
+    """``c`` with A-Z in lower case and all other characters as they are."""
     return F.translate(c, _UPPER, _LOWER)
 
 
+def fold_ascii(text: str) -> str:
+    return text.translate(str.maketrans(_UPPER, _LOWER))
+
+
 def like_pattern(text: str) -> str:
     """``%text%`` LIKE pattern: ``%`` and ``_`` in the text stay wildcards, a
     backslash is literal, ASCII letters are folded to lower case."""
-    folded = text.translate(str.maketrans(_UPPER, _LOWER))
-    return "%" + folded.replace("\\", "\\\\") + "%"
+    return "%" + fold_ascii(text).replace("\\", "\\\\") + "%"
 
 
 def contains_like(c: Column, text: str) -> Column:
     """True where ``c`` contains ``text`` as a LIKE pattern, ignoring the case
     of ASCII letters only; NULL text never matches."""
-    return _ascii_lower(c).like(like_pattern(text))
+    return ascii_lower(c).like(like_pattern(text))
 
 
 def contains_like_column(c: Column, pattern_text: Column) -> Column:
     """As :func:`contains_like` with the search text taken from a column."""
-    folded = _ascii_lower(F.regexp_replace(pattern_text, r"\\", r"\\\\"))
-    return F.like(_ascii_lower(c), F.concat(F.lit("%"), folded, F.lit("%")))
+    folded = ascii_lower(F.regexp_replace(pattern_text, r"\\", r"\\\\"))
+    return F.like(ascii_lower(c), F.concat(F.lit("%"), folded, F.lit("%")))
 
 
 def is_blank(c: Column) -> Column:

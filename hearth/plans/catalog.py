@@ -67,6 +67,7 @@ JOBS: dict[str, Job] = {
     "common_properties": properties.common_properties,
     "common_properties_sold_only": properties.common_properties_sold_only,
     "find_address": properties.find_address,
+    "search_addresses": properties.search_addresses,
     "property_timeline": properties.property_timeline,
     "relisted_properties": properties.relisted_properties,
     "listing_outcomes": properties.listing_outcomes,

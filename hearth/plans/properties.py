@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.operators import address_index as A
 from hearth.operators import properties as P
+from hearth.session import work_dir
 from hearth.sources.sinks import report, work_table
 from hearth.sources.tables import Tables
 
@@ -33,6 +35,17 @@ def find_address(spark: SparkSession, base: str, text: str = "juniper",
                   output_dir)
 
 
+def search_addresses(spark: SparkSession, base: str, text: str = "juniper",
+                     index: str | None = None) -> DataFrame:
+    """The rows that ``find_address`` returns, read through an address index.  ``index``
+    is the folder of one that exists already; without it the stored tables get a new one."""
+    sources = ["listings", "pendings", "solds"]
+    if index is None:
+        t, index = Tables(spark, base), work_dir(spark, "address-index")
+        A.build_address_index(dict(zip(sources, (t.listings, t.pendings, t.solds))), index)
+    return A.search_address_index(spark, index, sources, text)
+
+
 def property_timeline(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return P.property_timeline(t.listings, t.pendings, t.solds)

@@ -49,15 +49,19 @@ def run_feed_stream(spark: SparkSession, landing: str, warehouse_root: str, kind
     (``availableNow``); otherwise it keeps polling every ``interval``.
     """
     wh = Warehouse(spark, warehouse_root)
+    arrived = f"{wh.root}/_arrived/{kind}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if landing_format == "csv":
             lines = join_records(number_lines(batch))
         else:
-            # The batch names the deliveries; other parts of them, the header among
-            # them, can lie in files of earlier batches.
+            # Other parts of these deliveries, the header among them, can have come in
+            # earlier batches, so each delivery gathers in a partition of its own.
             names = [r[0] for r in batch.select("feed_file").distinct().collect()]
-            lines = spark.read.schema(FEED_LINES).parquet(landing).where(
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("feed_file", "batch_id").parquet(arrived))
+            lines = spark.read.schema(FEED_LINES).parquet(arrived).where(
                 F.col("feed_file").isin(names))
         load_kind(wh, lines, kind, load_day)
 
