@@ -10,6 +10,7 @@ label between menus goes.
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearth.llm.tables import text_string
+
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""
 a an and are as at be by for from in is it of on or that the this to was with you
@@ -25,6 +28,8 @@ als auf das dem den der des die ein eine für im in ist mit nicht sich und von z
 al como con del el en es la las los no para por que se su un una y
 """.split())
 
+PUNCTUATION = string.punctuation + "«»„“”‘’…¿¡"
+
 LONG_CHARS = 70
 STOP_DENSITY = 0.3
 LINK_DENSITY = 0.5
@@ -142,12 +147,10 @@ def first_pass(block: Block) -> bool | None:
     if block.surrounding:
         return False
     if block.link_chars > LINK_DENSITY * len(block.text):
-        return None if block.part else False
+        return False
     words = block.text.lower().split()
-    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    if len(block.text) >= LONG_CHARS and (dense or block.part):
-        return True
-    return None
+    dense = sum(w.strip(PUNCTUATION) in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
+    return True if dense and len(block.text) >= LONG_CHARS else None
 
 
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
@@ -182,10 +185,11 @@ def page_text(html: str) -> str:
 
 
 def main_text(html: Column) -> Column:
-    """The main text of a column of pages; empty for NULL and for pages without any."""
+    """The main text of a column of pages; empty for NULL and for pages without any.
+    U+FFFD stands for bytes that are no UTF-8."""
 
     @F.arrow_udf("string")
     def text(pages: pa.Array) -> pa.Array:
-        return pa.array([page_text(p.as_py() or "") for p in pages], pa.string())
+        return pa.array([page_text(text_string(p)) for p in pages], pa.string())
 
     return text(html.cast("string"))

@@ -49,6 +49,11 @@ def text_bytes(text: pa.Scalar) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
+def text_string(text: pa.Scalar) -> str:
+    """A stored text; U+FFFD stands for bytes that are no UTF-8, as crawled pages hold."""
+    return text_bytes(text).decode("utf-8", "replace")
+
+
 def text_batches(spark: SparkSession) -> None:
     """Have the session send fewer rows at a time to Python than is usual, since
     whole documents are long; a smaller setting stays."""

@@ -11,6 +11,7 @@ document's sections always add up to its own.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,10 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearth.llm.tables import text_string
+
+# White space as the pattern sees it; longer runs than this would exhaust its stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -30,14 +35,28 @@ class SpanEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
+        # The same tokens for a text that the pattern would not part.
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks,
+                                       special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
 
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text.  The last white space of a run goes with what follows."""
+        found, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += [self.encoding.encode_to_numpy(text[start:run.start()], disallowed_special=()),
+                      self.whole.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            start = end
+        return np.concatenate([*found, self.encoding.encode_to_numpy(
+            text[start:], disallowed_special=())])
+
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """First character of each token, and the one after its last.  Tokens that
         share a character both span it."""
-        ends = np.cumsum(self.sizes[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        ends = np.cumsum(self.sizes[self.encode(text)])
         starts = np.r_[0, ends[:-1]] if len(ends) else ends
         if not text.isascii():
             data = np.frombuffer(text.encode(), np.uint8)
@@ -73,14 +92,14 @@ def section_tokens(sections: Column, path: str) -> Column:
     array of texts that make up the document when put together.
 
     NULL sections count as empty, and empty ones have no tokens; a NULL or empty
-    array gives an empty array.  ``path`` is a file of token ranks, which every
+    array gives an empty array.  U+FFFD stands for bytes that are no UTF-8.  ``path`` is a file of token ranks, which every
     executor must be able to read.
     """
 
     @F.arrow_udf("array<bigint>")
     def counts(arrays: pa.Array) -> pa.Array:
         encoder = span_encoder(path)
-        return pa.array([encoder.count([s or "" for s in x.as_py() or []]) for x in arrays],
+        return pa.array([encoder.count([text_string(s) for s in x.values or []]) for x in arrays],
                         pa.list_(pa.int64()))
 
     return counts(sections)

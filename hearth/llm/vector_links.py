@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -44,14 +44,18 @@ SLACK = 1e-5
 ANGLE_SLACK = 1e-6
 
 
+def comparable(group: str, vector: str) -> Column:
+    """Whether a row has a group and a vector of finite numbers."""
+    return F.col(group).isNotNull() & F.forall(
+        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def unit_vectors(vectors: DataFrame, vector: str, group: str) -> DataFrame:
     """Distinct usable vectors with ``node`` (a hash of group and vector), their
     ``unit`` vector, how many rows share them (``members``) and the ``first_id``."""
     norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda total, x: total + x * x))
-    usable = F.col("_group").isNotNull() & F.forall(
-        "_v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     classes = (vectors.select(F.col(group).alias("_group"), F.col(vector).cast("array<double>")
-                              .alias("_v"), "_id").where(usable)
+                              .alias("_v"), "_id").where(comparable("_group", "_v"))
                .groupBy("_group", "_v").agg(F.count("*").alias("members"), F.min("_id").alias("first_id"))
                .withColumn("_norm", norm).where("_norm > 0 and _norm < double('infinity')"))
     # Vectors of different lengths are never compared.
@@ -305,7 +309,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_column: str = "
     named = named.join(first, "root").select("node", "component_id", (
         F.coalesce("linked", F.lit(0)) + F.col("members") - 1).alias("n_links"))
     node = F.xxhash64(F.col(group), F.col(vector).cast("array<double>"))
-    return rows.withColumn("node", F.when(F.col(group).isNotNull(), node)).join(
+    # The hash of a vector with a NULL would be that of the vector without it.
+    return rows.withColumn("node", F.when(comparable(group, vector), node)).join(
         named, "node", "left").select(
             F.col("_id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("component_id", "_id").alias("component_id"))

@@ -21,17 +21,56 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
+
+from hearth.llm.tables import text_string
 
 # Unicode white space, as the tokenizer's patterns see it.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # What str.split takes for white space beyond that.
 SEPARATOR_CODES = "\x1c\x1d\x1e\x1f"
-# How a word without white space falls apart.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+
+
+def as_ranges(characters: list[str]) -> str:
+    """Characters in order as ranges of a pattern's class."""
+    codes = list(map(ord, characters))
+    starts = [c for last, c in zip([-2, *codes], codes) if c != last + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -2]) if after != c + 1]
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends, strict=True))
+
+
+@lru_cache
+def piece_rules() -> tuple[re.Pattern, dict[int, str]]:
+    """How a word without white space falls apart, and the lower case of letters that are
+    newer than Python's tables.  The tokenizer's library tells what these are."""
+    kinds = {"L": [], "N": [], "Cn": []}
+    for c in map(chr, range(LETTERS_END)):
+        kind = unicodedata.category(c)
+        kinds.get(kind if kind == "Cn" else kind[0], []).append(c)
+    unnamed, classes = "".join(kinds["Cn"]), []
+    for kind in "LN":
+        split = Split(Regex(rf"\p{{{kind}}}"), behavior="removed", invert=True)
+        newer = [c for c, _ in split.pre_tokenize_str(unnamed)]
+        classes.append(as_ranges(sorted(kinds[kind] + newer)))
+    letters, numerals = classes
+    lower = {ord(a): b for a, b in zip(unnamed, Lowercase().normalize_str(unnamed), strict=True) if a != b}
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numerals}]|[^{letters}{numerals}]+"), lower
+
+
+def word_pieces(word: str) -> list[str]:
+    if word.isalpha():
+        return [word]
+    pattern, lower = piece_rules()
+    return pattern.findall(word if word.isascii() else word.translate(lower))
+
+
 WORD_END = "</w>"
+# No letter or numeral has a code from here on.
+LETTERS_END = 0x40000
 NO_RANK = np.iinfo(np.int64).max
 # Words remembered between batches, and characters of text encoded at a time.
 REMEMBERED = 250_000
@@ -123,7 +162,7 @@ class WordBpe:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that are not remembered yet."""
-        pieces = [[w] if w.isalpha() else PIECES.findall(w) for w in words]
+        pieces = list(map(word_pieces, words))
         ids, counts = self.encode_pieces([p.encode() for x in pieces for p in x])
         ends = np.r_[0, np.cumsum(counts)][np.cumsum([len(x) for x in pieces])] * 4
         data, start = ids.astype("<u4").tobytes(), 0
@@ -168,14 +207,15 @@ def vocabulary(path: str) -> WordBpe:
 
 
 def encode(text: Column, path: str) -> Column:
-    """The token ids of a text column as ``array<int>``; NULL counts as empty.
+    """The token ids of a text column as ``array<int>``; NULL counts as empty, and
+    U+FFFD stands for bytes that are no UTF-8.
     ``path`` is the vocabulary file, which every executor must be able to read."""
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         bpe, encoded, waiting, chars = vocabulary(path), [], [], 0
         for text in texts:
-            waiting.append(text.as_py() or "")
+            waiting.append(text_string(text))
             chars += len(waiting[-1])
             if chars > CHARS_AT_ONCE:
                 encoded += bpe.encode(waiting)

@@ -34,6 +34,18 @@ def test_odd_pages(spark):
     assert rows[5].t == "" and rows[6].t == "text"
 
 
+def test_list_of_links_in_an_article_goes():
+    links = "".join(f"<li><a href=/{x}>{x}</a>" for x in ("Home", "Sign in", "Contact"))
+    page = f"<article><ul>{links}</ul><h1>Foxes</h1><p>{LONG}<p>Short.<p>{LONG}</article>"
+    assert page_text(page) == f"Foxes\n{LONG}\nShort.\n{LONG}"
+
+
+def test_bytes_that_are_no_text(spark):
+    # Made up for the test, as a page with a wrong character set would hold them.
+    page = spark.range(1).select(main_text(F.expr("cast(unhex('3C703E61FF62') as string)")).alias("t"))
+    assert page.first().t == "a\ufffdb"
+
+
 def test_given_and_mined_rules(spark):
     urls = [f"http://{h}.site.com/{p}/{i}" for i in range(30) for h, p in (
         ("spam", "win"), ("spam", "news"), ("good", "win"), ("good", "news"))]

@@ -55,6 +55,12 @@ def test_tight_groups_that_link_across(spark, monkeypatch):
         (i, 59, 0) if i < 60 else (i, 11, i // 12 * 12) for i in range(96)]
 
 
+def test_vector_with_a_null_is_not_the_one_without(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 0), (2, [1.0, None, 2.0], 0), (3, [1.0, 2.0], 0)],
+                                 "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, link_vectors(rows).collect())) == [(1, 1, 1), (2, 0, 2), (3, 1, 1)]
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame(
         [], "vec_id long, embedding array<float>, label int")).collect() == []

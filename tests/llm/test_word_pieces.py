@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -75,3 +76,32 @@ def test_lines_with_nulls(spark):
     rows = docs.select(lines.alias("lines"), token_spans.section_tokens(lines, RANKS).alias("n")).collect()
     assert rows[0].lines == ["one two\n", "\n", "three"] and sum(rows[0].n) > 3
     assert rows[1].n == rows[2].n == [0]
+
+
+def test_every_code_point_as_in_the_library():
+    library, bpe = Tokenizer.from_file(PATH), word_bpe.vocabulary(PATH)
+    texts = [f"a{chr(c)}b {chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(texts), 100_000):
+        part = texts[start:start + 100_000]
+        want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(part, add_special_tokens=False)]
+        assert bpe.encode(part) == want
+
+
+def test_bytes_that_are_no_text(spark):
+    # Made up for the test, as a page with a wrong character set would hold them.
+    row = spark.range(1).select(F.expr("cast(unhex('61FF6220C3') as string)").alias("text")).select(
+        word_bpe.encode(F.col("text"), PATH).alias("ids"),
+        token_spans.section_tokens(F.array("text"), RANKS).alias("counts")).first()
+    text = "a\ufffdb \ufffd"
+    assert row.ids == Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
+    assert row.counts == [len(token_spans.span_encoder(RANKS).encoding.encode(text))]
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n", "\t\u3000  "])
+def test_long_white_space_has_the_same_tokens(monkeypatch, space):
+    encoder = token_spans.span_encoder(RANKS)
+    for text in (f"a{space * 700}b", f"{space * 700}", f"a.{space * 700}\n{space * 40}'s 1{space * 700}"):
+        want = encoder.encoding.encode(text)
+        monkeypatch.setattr(token_spans, "LONG_SPACE", re.compile(r"\s{50,}"))
+        assert encoder.encode(text).tolist() == want
+    assert encoder.count(["a" + space * 1_000_000, "b"]).sum() > 1
