@@ -26,10 +26,13 @@ from pyspark.sql.window import Window
 from hearth.operators.metro import bounded_broadcast
 
 BLOCK_WORDS = 20_000
+# The draws take fewer than a billion blocks, so those of a very large mix are larger.
+MAX_BLOCKS = 500_000_000
 SHARD_BLOCKS = 50
 # A source's documents are ordered by a hash; slices of its range are added up
-# apart, so that no task orders a whole source.
+# apart, so that no task orders a whole source.  A large one has more of them.
 SLICES = 1024
+SLICE_WORDS = 1 << 26
 MAX_EPOCHS = 3
 
 
@@ -56,6 +59,11 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1
     return targets
 
 
+def block_words(total: float) -> int:
+    """The words of a block in a mix of ``total`` words."""
+    return max(BLOCK_WORDS, int(np.ceil(total / MAX_BLOCKS)))
+
+
 @lru_cache(maxsize=100_000)
 def left_quotas(quotas: tuple[int, ...], low: int, high: int, seed: int) -> tuple[int, ...]:
     """The blocks of each source that the left half of shards ``low`` to ``high``
@@ -102,24 +110,26 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     docs = docs.drop("source_size", "target", "draws").withColumn("_size", size)
     sizes = {r[0]: r[1] for r in docs.groupBy(source_column).agg(F.sum("_size")).collect()}
     targets = source_targets(sizes)
-    quotas = {s: int(np.ceil(t / BLOCK_WORDS)) for s, t in targets.items()}
+    block = block_words(sum(targets.values()))
+    quotas = {s: int(np.ceil(t / block)) for s, t in targets.items()}
     shards = max(1, -(-sum(quotas.values()) // SHARD_BLOCKS))
     quota = tuple(quotas.values())
     named = docs.sparkSession.createDataFrame(
         [(s, i, sizes[s], targets[s]) for i, s in enumerate(quotas)],
         "_source string, _number int, source_size long, target double")
 
+    slices = max(SLICES, 1 << (max(sizes.values(), default=0) // SLICE_WORDS).bit_length())
     key = F.xxhash64(F.lit(seed), id_column, "_size")
     docs = docs.withColumn("_key", key).withColumn(
-        "_slice", F.shiftrightunsigned("_key", 64 - (SLICES - 1).bit_length()).cast("int"))
-    slices = docs.groupBy(F.col(source_column).alias("_source"), F.col("_slice").alias("_part")).agg(
+        "_slice", F.shiftrightunsigned("_key", 64 - (slices - 1).bit_length()).cast("int"))
+    parts = docs.groupBy(F.col(source_column).alias("_source"), F.col("_slice").alias("_part")).agg(
         F.sum("_size").alias("_words"))
     before = F.sum("_words").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_words")
-    slices = slices.select("_source", "_part", before.alias("_before")).join(
-        bounded_broadcast(named), slices["_source"].eqNullSafe(named["_source"])).select(
+    parts = parts.select("_source", "_part", before.alias("_before")).join(
+        bounded_broadcast(named), parts["_source"].eqNullSafe(named["_source"])).select(
             named["_source"], "_part", "_before", "_number", "source_size", "target")
-    docs = docs.join(bounded_broadcast(slices), docs[source_column].eqNullSafe(slices["_source"])
-                     & (docs["_slice"] == slices["_part"])).drop("_source", "_part")
+    docs = docs.join(bounded_broadcast(parts), docs[source_column].eqNullSafe(parts["_source"])
+                     & (docs["_slice"] == parts["_part"])).drop("_source", "_part")
     order = Window.partitionBy(source_column, "_slice").orderBy("_key", id_column, "_size")
     start = F.col("_before") + F.sum("_size").over(
         order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
@@ -128,7 +138,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     middles = F.transform(F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1)), lambda epoch: (
         epoch * F.col("source_size") + F.col("_start") + F.col("_size") / 2))
     blocks = F.transform(F.filter(middles, lambda m: m < F.col("target")),
-                         lambda m: F.floor(m / BLOCK_WORDS).cast("long"))
+                         lambda m: F.floor(m / block).cast("long"))
 
     @F.arrow_udf("array<int>")
     def shard_of(source: pa.Array, taken: pa.Array) -> pa.Array:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from hearth.operators.metro import bounded_broadcast
 
-# Share of labelled URLs that must hold a combination, and of those that hold it
-# which must be bad.
+# Share and number of labelled URLs that must hold a combination and be bad, and the
+# share of those that hold it which must be.
 MIN_SUPPORT = 0.002
+MIN_URLS = 20
 MIN_CONFIDENCE = 0.8
 BAD = "bad"
 
@@ -60,7 +61,8 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     a boolean ``bad``.  Rows with a NULL label teach nothing."""
     items = F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
     baskets = labelled.where(F.col("bad").isNotNull()).select(items.alias("items"))
-    rules = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
+    support = min(1.0, max(MIN_SUPPORT, MIN_URLS / max(1, baskets.count())))
+    rules = FPGrowth(minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
     return rules.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
         F.col("antecedent").alias("tokens"), "confidence", "support")
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.llm.main_text import main_text, page_text
-from hearth.llm.url_rules import HostRule, judge_urls
+from hearth.llm.url_rules import MIN_CONFIDENCE, MIN_URLS, HostRule, judge_urls, mine_rules
 
 LONG = "The quick brown fox is one of the animals that jump over a lazy dog in the garden."
 
@@ -64,3 +68,18 @@ def test_given_and_mined_rules(spark):
     for r in rows:
         assert (r.host, r.path, r.rule, r.verdict) == asked[r.url]
     assert judge_urls(pages.limit(0), labelled.limit(0), rules).collect() == []
+
+
+def test_mined_rules_equal_counting_every_combination(spark):
+    rng = random.Random(9)
+    parts = ["host:a", "host:b", "path:x", "path:y", "path:z"]
+    rows = [(sorted(rng.sample(parts, rng.randrange(1, 5))), None) for _ in range(800)]
+    rows = [(t, "host:a" in t and "path:x" in t and rng.random() < 0.9) for t, _ in rows]
+    want = {}
+    for size in range(1, 5):
+        for combination in combinations(parts, size):
+            labels = [bad for t, bad in rows if set(combination) <= set(t)]
+            if sum(labels) >= MIN_URLS and sum(labels) >= MIN_CONFIDENCE * len(labels):
+                want[combination] = sum(labels) / len(labels)
+    rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean")).collect()
+    assert {tuple(sorted(r.tokens)): r.confidence for r in rules} == pytest.approx(want) and want

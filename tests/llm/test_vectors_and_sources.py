@@ -83,6 +83,13 @@ def test_every_block_is_dealt_once():
     assert (deal_blocks(quotas, shards, 1, source[order], block[order]) == shard[order]).all()
 
 
+def test_blocks_of_a_very_large_mix():
+    total = 10 ** 14
+    quotas = tuple(-(-total * share // (4 * source_mix.block_words(total))) for share in (1, 3))
+    source, block = np.array([0, 1, 1]), np.array([0, 5, quotas[1] - 1])
+    assert (deal_blocks(quotas, 10_000_000, 1, source, block) < 10_000_000).all()
+
+
 def test_mix_reaches_its_targets(spark, monkeypatch):
     monkeypatch.setattr(source_mix, "BLOCK_WORDS", 50)
     monkeypatch.setattr(source_mix, "SHARD_BLOCKS", 20)
