@@ -43,9 +43,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents as often as the mix of sources takes them, shuffled by shard."""
-    size = F.regexp_count("text", F.lit(WORD))
-    mixed = source_mix.mix_sources(docs.withColumn("_words", size), size_column="_words")
-    return source_mix.draw_documents(mixed).select(docs.columns)
+    # All columns travel in one, so that none clashes with those of the mix.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source",
+                         F.regexp_count("text", F.lit(WORD)).alias("size"))
+    return source_mix.draw_documents(source_mix.mix_sources(packed)).select("doc.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
