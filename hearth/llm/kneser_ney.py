@@ -1,14 +1,19 @@
 """Log-probabilities of texts under an interpolated modified Kneser-Ney model.
 
-The model is a bigram model over words.  Spark counts words and word pairs over
-all training texts; the counts are stored as sorted arrays of hashes, cut into
-files by hash, in the shared work folder.  Scoring tasks map these files into
-memory, so they read only the pages that their words touch, however large the
-model is.  The work folder must therefore be mounted on every machine.
+The model is a trigram model over words.  Spark counts words and runs of three
+words over all training texts; the counts are stored as sorted arrays of hashes,
+cut into files by hash, in the shared work folder.  Scoring tasks map these files
+into memory, so they read only the pages that their words touch, however large
+the model is.  The work folder must therefore be mounted on every machine.
+
+A run of three is chosen by how often it occurs, and backs off to pairs and then
+to words, which count by how many different words precede them.
 
 Words are known by 64-bit hashes, and a word's number is its place in the sorted
 hashes.  Tasks count within blocks of text before anything is shuffled, and send
-packed arrays, so a frequent word costs no more than a rare one.
+packed arrays, so a frequent word costs no more than a rare one.  Pairs and runs
+of three are found by 32 bits of their hash within a narrow range, which takes an
+unseen one for a seen one about once in a hundred million times.
 """
 
 from __future__ import annotations
@@ -28,15 +33,16 @@ from pyspark.sql import functions as F
 from hearth.llm.tables import lower_words, stored
 from hearth.session import work_dir
 
-# Stands for the end of a text, and for what precedes its first word.
+# Stands for the end of a text, and for both words that precede its first one.
 END = b""
-# Distinct words and counted pairs in one file, tokens handled at a time, and
-# word hashes a task remembers.
+# Distinct words and counted runs in one file, bytes of text handled at a time,
+# word hashes a task remembers, and bits that three local word numbers may take
+# to be sorted as one number.
 FILE_WORDS = 1 << 21
-FILE_PAIRS = 1 << 23
-BYTES_AT_ONCE = 8_000_000
-PAIRS_AT_ONCE = 1 << 22
+FILE_RUNS = 1 << 22
+BYTES_AT_ONCE = 12_000_000
 REMEMBERED = 500_000
+KEY_BITS = 63
 # Kept of each word: how often another token follows it, how many different ones
 # do so once, twice and more often, and how many different ones it follows.
 STATS = ("followed", "once", "twice", "more", "follows")
@@ -93,12 +99,23 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
+def first_of_equal(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+
+
 def sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of their counts."""
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
-    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+    starts = first_of_equal(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def mix(keys: np.ndarray, more: np.ndarray | int = 0) -> np.ndarray:
+    """Evenly spread 64-bit hashes of pairs, or of pairs and the words after them."""
+    mixed = (keys ^ keys >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + np.asarray(more, np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(31)
 
 
 def spread(keys: np.ndarray, files: int) -> np.ndarray:
@@ -107,15 +124,42 @@ def spread(keys: np.ndarray, files: int) -> np.ndarray:
     return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(files)).astype(np.int64)
 
 
+def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for a pair of word numbers."""
+    return before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
+
+
+def count_kinds(counts: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Of each run of counts the sum, and how many are one, two and more."""
+    return [np.add.reduceat(x.astype(np.int64), starts)
+            for x in (counts, counts == 1, counts == 2, counts > 2)]
+
+
+def save_counts(folder: str, name: str, hashes: np.ndarray, values: np.ndarray) -> None:
+    """Store rows of counts under hashes.  The first bits of a hash name a range of
+    about 16 rows, and 32 more bits are kept.  The first count of a row is its largest;
+    rows that do not fit into bytes are kept apart, with 255 in their place."""
+    order = np.argsort(hashes)
+    hashes, values = hashes[order], values[order]
+    bits = max(1, len(hashes).bit_length() - 4)
+    ranges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    large = np.flatnonzero(values[:, 0] > 254)
+    save(folder, f"{name}-ranges", ranges.astype(np.uint32))
+    save(folder, f"{name}-hashes", (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
+    save(folder, f"{name}-counts", np.minimum(values, 255).astype(np.uint8))
+    save(folder, f"{name}-large", np.column_stack([large, values[large]]))
+
+
 class Model(NamedTuple):
     """Where the arrays lie, and the totals that every probability needs."""
 
     folder: str
     word_bits: int
     word_starts: tuple[int, ...]
-    pair_files: int
+    run_files: int
     tokens: int = 0
     discounts: tuple[float, ...] = (0.0,) * 4
+    pair_discounts: tuple[float, ...] = (0.0,) * 4
     word_discounts: tuple[float, ...] = (0.0,) * 4
     pair_types: int = 0
     word_backoff: float = 1.0
@@ -157,13 +201,30 @@ class Arrays:
             out[rows] = self.array(f"{name}-{file}")[ids[rows] - starts[file]]
         return out
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(pairs), np.int64)
-        for file, rows in self._groups(spread(pairs, self.model.pair_files)):
-            if os.path.exists(f"{self.model.folder}/pairs-{file}.npy"):
-                stored = self.array(f"pairs-{file}")
-                at = np.minimum(np.searchsorted(stored, pairs[rows]), len(stored) - 1)
-                out[rows] = np.where(stored[at] == pairs[rows], self.array(f"counts-{file}")[at], 0)
+    def counts(self, kind: str, pairs: np.ndarray, hashes: np.ndarray, width: int = 1) -> np.ndarray:
+        """Rows of counts stored for hashes, in the files of their pairs; 0 where none are."""
+        out = np.zeros((len(pairs), width), np.int64)
+        for file, rows in self._groups(spread(pairs, self.model.run_files)):
+            if not os.path.exists(f"{self.model.folder}/{kind}-{file}-large.npy"):
+                continue
+            ranges, stored, counts, large = (self.array(f"{kind}-{file}-{part}")
+                                             for part in ("ranges", "hashes", "counts", "large"))
+            bits = len(ranges).bit_length() - 1
+            rows = rows[np.argsort(hashes[rows])]
+            place = (hashes[rows] >> np.uint64(64 - bits)).astype(np.int64)
+            wanted = (hashes[rows] << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+            at, end = ranges[place].astype(np.int64), ranges[place + 1].astype(np.int64)
+            last = end
+            while (open_ := at < end).any():
+                middle = (at + end) // 2
+                less = open_ & (stored[np.minimum(middle, len(stored) - 1)] < wanted)
+                at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
+            found = at < last
+            found[found] = stored[at[found]] == wanted[found]
+            rows, at = rows[found], at[found]
+            out[rows] = counts[at]
+            big = out[rows, 0] == 255
+            out[rows[big]] = large[np.searchsorted(large[:, 0], at[big]), 1:]
         return out
 
 
@@ -176,12 +237,22 @@ def arrays(model: Model) -> Arrays:
     return Arrays(model)
 
 
-def pair_keys(ids: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
-    """Each token's number after that of the token before it; a text's first token
-    follows an end."""
-    before = np.r_[end, ids[:-1]]
-    before[np.cumsum(counts)[:-1]] = end
-    return before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)
+def shifted(values: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """What stands before each token; ``first`` before the first one of a text."""
+    before = np.r_[first, values[:-1]]
+    before[starts] = first
+    return before
+
+
+def count_runs(place: np.ndarray, starts: np.ndarray, end: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of three tokens in order, given as three rows, and their counts.
+    Tokens are numbers below ``words``."""
+    before = shifted(place, starts, end)
+    runs, bits = np.stack([shifted(before, starts, end), before, place]), int(words).bit_length()
+    if 3 * bits > KEY_BITS:  # a single text of over two million different words
+        return np.unique(runs, axis=1, return_counts=True)
+    keys, counts = np.unique((runs[0] << 2 * bits) | (runs[1] << bits) | runs[2], return_counts=True)
+    return np.stack([keys >> 2 * bits, keys >> bits, keys]) & ((1 << bits) - 1), counts
 
 
 def discounts(of_counts: np.ndarray) -> tuple[float, ...]:
@@ -207,7 +278,7 @@ def mounted(path: str) -> str:
 
 
 def train(docs: DataFrame, column: str = "text") -> Model:
-    """Count the words and word pairs of all texts of ``docs`` and store the model."""
+    """Count the words and runs of three words of all texts of ``docs`` and store the model."""
     folder = mounted(work_dir(docs.sparkSession, "language-model"))
     os.makedirs(folder)
     texts = docs.select(F.col(column).cast("string").alias("text"))
@@ -235,8 +306,8 @@ def train(docs: DataFrame, column: str = "text") -> Model:
     sizes = dict(words.withColumn("file", file).groupBy("file").applyInArrow(
         save_words, "file int, size long").collect())
     starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(1 << bits))])
-    model = Model(folder, bits, tuple(starts.tolist()), 1 + tokens // FILE_PAIRS, tokens)
-    return _count_pairs(texts, model) if tokens else model
+    model = Model(folder, bits, tuple(starts.tolist()), 1 + tokens // FILE_RUNS, tokens)
+    return _count_runs(texts, model) if tokens else model
 
 
 def _by_file(files: np.ndarray, columns: np.ndarray, kind: str) -> Iterator[pa.RecordBatch]:
@@ -247,41 +318,62 @@ def _by_file(files: np.ndarray, columns: np.ndarray, kind: str) -> Iterator[pa.R
                                "packed": pa.array([pack(columns[:, rows])], pa.binary())})
 
 
-def _count_pairs(texts: DataFrame, model: Model) -> Model:
+def _of_counts(counts: np.ndarray, kind: str) -> Iterator[pa.RecordBatch]:
+    """How many counts are 1 to 4."""
+    return _by_file(np.full(4, -1), np.stack([np.arange(1, 5), [(counts == k).sum() for k in range(1, 5)]]),
+                    kind)
+
+
+def _count_runs(texts: DataFrame, model: Model) -> Model:
     packed = "file int, kind string, packed binary"
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known, waiting, size = arrays(model), Hashes(), [], 0
-        end = own.word_ids(np.array([known[END]], np.uint64))[0]
-        for batch in chain(batches, [None]):
-            for hashes, counts in token_blocks(batch.column(0), known) if batch else ():
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, known = arrays(model), Hashes()
+        for batch in batches:
+            for hashes, counts in token_blocks(batch.column(0), known):
                 words, place = np.unique(hashes, return_inverse=True)
-                waiting.append(pair_keys(own.word_ids(words)[place], counts, end))
-                size += len(hashes)
-            if waiting and (size > PAIRS_AT_ONCE or batch is None):
-                pairs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-                yield from _by_file(spread(pairs, model.pair_files),
-                                    np.stack([pairs.view(np.int64), counts]), "pairs")
-                waiting, size = [], 0
+                (earlier, before, after), times = count_runs(
+                    place, np.cumsum(counts) - counts, np.searchsorted(words, np.uint64(known[END])),
+                    len(words))
+                ids = own.word_ids(words)
+                pairs = joined(ids[earlier], ids[before])
+                yield from _by_file(spread(pairs, model.run_files),
+                                    np.stack([pairs.view(np.int64), ids[after], times]), "runs")
+
+    def save_runs(table: pa.Table) -> pa.Table:
+        """Store the runs of a file, and pass on how many words precede each pair."""
+        name = table["file"][0].as_py()
+        pairs, after, counts = np.hstack([unpack(x.as_py(), 3) for x in table["packed"]])
+        contexts, place = np.unique(pairs.view(np.uint64), return_inverse=True)
+        runs, counts = sum_by(place << 32 | after, counts)
+        place, after = runs >> 32, runs & 0xFFFFFFFF
+        pairs = contexts[place]
+        save_counts(model.folder, f"runs-{name}", mix(pairs, after), counts[:, None])
+        followed = np.stack(count_kinds(counts, first_of_equal(place)), axis=1)
+        # A pair followed once needs no row, but for the start of a text, which is no pair in one.
+        kept = (followed[:, 0] > 1) | (contexts >> np.uint64(32) == contexts & np.uint64(0xFFFFFFFF))
+        save_counts(model.folder, f"contexts-{name}", mix(contexts[kept]), followed[kept])
+        later, preceded = np.unique(joined(pairs & np.uint64(0xFFFFFFFF), after), return_counts=True)
+        return pa.Table.from_batches([
+            *_by_file(spread(later, model.run_files), np.stack([later.view(np.int64), preceded]), "pairs"),
+            *_of_counts(counts, "of runs")])
 
     def save_pairs(table: pa.Table) -> pa.Table:
         name = table["file"][0].as_py()
+        if name < 0:
+            return table
         pairs, counts = np.hstack([unpack(x.as_py(), 2) for x in table["packed"]])
         pairs, counts = sum_by(pairs.view(np.uint64), counts)
-        save(model.folder, f"pairs-{name}", pairs)
-        save(model.folder, f"counts-{name}", counts.astype(np.uint32 if counts.max() < 1 << 32
-                                                           else np.uint64))
+        save_counts(model.folder, f"pairs-{name}", mix(pairs), counts[:, None])
         before, after = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF))
-        first = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
-        followed = np.stack([before[first], *(np.add.reduceat(x.astype(np.int64), first) for x in (
-            counts, counts == 1, counts == 2, counts > 2))])
+        first = first_of_equal(before)
+        followed = np.stack([before[first], *count_kinds(counts, first)])
         follows = np.stack(np.unique(after.astype(np.int64), return_counts=True))
-        of_counts = np.stack([np.arange(1, 5), [(counts == k).sum() for k in range(1, 5)]])
         starts = np.array(model.word_starts)
         return pa.Table.from_batches([
             *_by_file(np.searchsorted(starts, followed[0], side="right") - 1, followed, "followed"),
             *_by_file(np.searchsorted(starts, follows[0], side="right") - 1, follows, "follows"),
-            *_by_file(np.full(4, -1), of_counts, "of counts")])
+            *_of_counts(counts, "of pairs")])
 
     def save_stats(table: pa.Table) -> pa.Table:
         name = table["file"][0].as_py()
@@ -297,17 +389,33 @@ def _count_pairs(texts: DataFrame, model: Model) -> Model:
                          "of_counts": pa.array([[(follows == k).sum() for k in range(1, 5)]],
                                                pa.list_(pa.int64()))})
 
-    counted = texts.mapInArrow(count_pairs, packed).groupBy("file").applyInArrow(save_pairs, packed)
+    counted = texts.mapInArrow(count, packed)
+    for save_file in (save_runs, save_pairs):
+        counted = counted.groupBy("file").applyInArrow(save_file, packed)
     counted = stored(counted, "pair-statistics")
-    # A few numbers from each file of pairs, and of words.
-    of_pairs = sum(unpack(r.packed, 2)[1] for r in counted.where("file = -1").collect())
+    # A few numbers from each file of runs, of pairs, and of words.
+    of_counts = {"of runs": 0, "of pairs": 0}
+    for r in counted.where("file = -1").collect():
+        of_counts[r.kind] += unpack(r.packed, 2)[1]
     rows = counted.where("file >= 0").groupBy("file").applyInArrow(
         save_stats, "types long, more long, of_counts array<long>").collect()
     of_words, types = np.sum([r.of_counts for r in rows], axis=0), sum(r.types for r in rows)
     off = discounts(of_words)
     left = off[1] * of_words[0] + off[2] * of_words[1] + off[3] * sum(r.more for r in rows)
-    return model._replace(discounts=discounts(of_pairs), word_discounts=off, pair_types=types,
-                          word_backoff=float(left / types))
+    return model._replace(discounts=discounts(of_counts["of runs"]),
+                          pair_discounts=discounts(of_counts["of pairs"]), word_discounts=off,
+                          pair_types=types, word_backoff=float(left / types))
+
+
+def above(counts: np.ndarray, off: tuple[float, ...]) -> np.ndarray:
+    """Counts less their discounts."""
+    return np.maximum(counts - np.array(off)[np.minimum(counts, 3).astype(int)], 0)
+
+
+def left_over(stats: np.ndarray, off: tuple[float, ...]) -> np.ndarray:
+    """The share that discounts leave to shorter runs, from rows of how often something
+    is followed and by how many things once, twice and more; all of it if never."""
+    return np.where(stats[:, 0] > 0, stats[:, 1:4] @ off[1:] / np.maximum(stats[:, 0], 1), 1)
 
 
 def block_scores(own: Arrays, hashes: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
@@ -319,24 +427,36 @@ def block_scores(own: Arrays, hashes: np.ndarray, counts: np.ndarray, end: int)
     uses, stats = np.zeros(len(ids)), np.zeros((len(ids), len(STATS)))
     uses[known] = own.word_values("uses", ids[known])
     stats[known] = own.word_values("stats", ids[known])
-    followed, follows = stats[:, 0], stats[:, 4]
-    alone = model.word_backoff / (distinct + 1) + np.maximum(
-        follows - np.array(model.word_discounts)[np.minimum(follows, 3).astype(int)], 0
-    ) / max(model.pair_types, 1)
-    backoff = np.where(followed > 0, stats[:, 1:4] @ model.discounts[1:] / np.maximum(followed, 1), 1)
-
-    before = np.r_[0, place[:-1]]
-    before[np.r_[0, np.cumsum(counts)[:-1]]] = np.searchsorted(words, np.uint64(end))
-    both = known[place] & known[before]
-    pairs, pair = np.unique(ids[before[both]].astype(np.uint64) << np.uint64(32)
-                            | ids[place[both]].astype(np.uint64), return_inverse=True)
-    seen = np.zeros(len(hashes))
-    seen[both] = own.pair_counts(pairs)[pair]
-    chance = backoff[before] * alone[place] + np.maximum(
-        seen - np.array(model.discounts)[np.minimum(seen, 3).astype(int)], 0
-    ) / np.maximum(followed[before], 1)
-    base = np.log10((uses + 1) / (model.tokens + distinct + 1))
+    alone = model.word_backoff / (distinct + 1) + above(
+        stats[:, 4], model.word_discounts) / max(model.pair_types, 1)
+
     starts = np.cumsum(counts) - counts
+    before = shifted(place, starts, np.searchsorted(words, np.uint64(end)))
+    both = np.flatnonzero(known[place] & known[before])
+    pairs = joined(ids[before], ids[place])
+    different, pair = np.unique(pairs[both], return_inverse=True)
+    seen = np.zeros(len(hashes), np.int64)
+    seen[both] = own.counts("pairs", different, mix(different))[pair, 0]
+    chance = left_over(stats, model.pair_discounts)[before] * alone[place] + above(
+        seen, model.pair_discounts) / np.maximum(stats[before, 0], 1)
+
+    # The pair before each token, which occurred in training if it was seen above; a
+    # text's first token follows two ends.
+    earlier = np.r_[pairs[:1], pairs[:-1]]
+    context = np.r_[0, seen[:-1]] > 0
+    start = ids[before[0]]
+    earlier[starts], context[starts] = joined(start, start), start >= 0
+    after = np.flatnonzero(context)
+    different, pair = np.unique(earlier[after], return_inverse=True)
+    followed = own.counts("contexts", different, mix(different), 4)
+    followed[followed[:, 0] == 0] = 1, 1, 0, 0
+    run = np.zeros(len(after), np.int64)
+    likely = np.flatnonzero(seen[after])
+    asked = after[likely]
+    run[likely] = own.counts("runs", earlier[asked], mix(earlier[asked], ids[place[asked]]))[:, 0]
+    chance[after] = left_over(followed, model.discounts)[pair] * chance[after] + above(
+        run, model.discounts) / followed[pair, 0]
+    base = np.log10((uses + 1) / (model.tokens + distinct + 1))
     return np.stack([counts, *(np.add.reduceat(x, starts) for x in (
         known[place].astype(float), base[place], np.log10(chance)))])
 
