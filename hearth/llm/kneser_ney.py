@@ -39,8 +39,8 @@ END = b""
 # word hashes a task remembers, and bits that three local word numbers may take
 # to be sorted as one number.
 FILE_WORDS = 1 << 21
-FILE_RUNS = 1 << 22
-BYTES_AT_ONCE = 12_000_000
+FILE_RUNS = 1 << 21
+BYTES_AT_ONCE = 6_000_000
 REMEMBERED = 500_000
 KEY_BITS = 63
 # Kept of each word: how often another token follows it, how many different ones
