@@ -61,3 +61,52 @@ def property_groups(tables: list[DataFrame]) -> DataFrame:
         "property_id", F.coalesce("root", "property_id").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return grouped.join(sizes, "group_id").select("property_id", "group_id", "group_size")
+
+
+def property_register(listings: DataFrame, pendings: DataFrame, solds: DataFrame,
+                      groups: DataFrame) -> DataFrame:
+    """One current record per group of property ids, as ``property_groups`` finds them.
+
+    ``listed`` and ``pending`` tell whether the property is in the latest snapshot.
+    The address is the comparable form that most rows have; the asking price is the
+    lowest of the latest date with one, and the sold price the highest of the latest
+    date with a sale.  Sales that were delivered twice count once.
+
+    Rows are first reduced to one per id and address, so that a group of very many
+    rows costs no more than others when ids are replaced by groups.
+    """
+    address = F.nullif(clean_address(F.col("street_address")), F.lit(""))
+    zipc = normalize_code(F.col("zip"))
+    whole = address.isNotNull() & zipc.isNotNull()
+    place = (F.when(whole, address).alias("street_address"), F.when(whole, zipc).alias("zip"))
+
+    def rows(df: DataFrame, kind: str) -> DataFrame:
+        priced = F.when(F.col("price").isNotNull(), F.struct(-F.unix_date("date"), "price"))
+        return df.select("property_id", *place, F.col("date").alias("seen"),
+                         F.col("date").alias(kind), priced.alias("asked"))
+
+    sales = solds.drop("load_date").distinct().groupBy("property_id").agg(
+        F.count("*").alias("sales"), F.max(F.struct("date", "sold_price")).alias("sale"))
+    seen = rows(listings, "listed").unionByName(rows(pendings, "pending"), allowMissingColumns=True)
+    seen = seen.unionByName(solds.select("property_id", *place, F.col("date").alias("seen")),
+                            allowMissingColumns=True)
+    latest = [F.max(c).alias(c) for c in ("seen", "listed", "pending")] + [F.min("asked").alias("asked")]
+    facts = seen.groupBy("property_id", "street_address", "zip").agg(F.count("*").alias("n"), *latest)
+    facts = facts.unionByName(sales, allowMissingColumns=True).join(groups, "property_id")
+
+    totals = [F.sum("sales").alias("sales"), F.max("sale").alias("sale")]
+    by_address = facts.groupBy("group_id", "street_address", "zip").agg(
+        F.sum("n").alias("n"), F.collect_set("property_id").alias("ids"), *latest, *totals)
+    main = F.min(F.when(F.col("zip").isNotNull(), F.struct(-F.col("n"), "street_address", "zip")))
+    register = by_address.groupBy("group_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("property_ids"),
+        main.alias("main"), *latest, *totals)
+
+    def current(df: DataFrame, kind: str) -> F.Column:
+        return F.coalesce(F.col(kind) == df.select(F.max("date")).scalar(), F.lit(False)).alias(kind)
+
+    return register.select(
+        "group_id", "property_ids", "main.street_address", "main.zip", current(listings, "listed"),
+        current(pendings, "pending"), F.col("seen").alias("last_seen"),
+        F.col("asked.price").alias("asking_price"), F.coalesce("sales", F.lit(0)).alias("sales"),
+        F.col("sale.date").alias("last_sale"), F.col("sale.sold_price").alias("last_sold_price"))

@@ -99,6 +99,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_properties_by_week": approx.approx_distinct_properties_by_week,
     "approx_listing_price_quantiles": approx.approx_listing_price_quantiles,
     "property_identity_resolution": approx.property_identity_resolution,
+    "property_register": approx.property_register,
     "sold_price_model": models.sold_price_model,
     "withdrawal_risk_model": models.withdrawal_risk_model,
 }

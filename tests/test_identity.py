@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hearth.operators.identity import link_keys, property_groups
+from hearth.operators.identity import link_keys, property_groups, property_register
 from tests.rows import day, table
 
 
@@ -72,3 +72,24 @@ def test_matches_brute_force_on_sample_tables(spark, sf_small):
     frames = [t.listings, t.pendings, t.solds]
     got = {r.property_id: (r.group_id, r.group_size) for r in property_groups(frames).collect()}
     assert got == brute_force(frames)
+
+
+def test_register_takes_the_latest_facts(spark):
+    old, new = day("2025-04-04"), day("2025-04-11")
+    home = {"zip": "75001", "street_address": "1 A St"}
+    listings = table(spark, "listing_snaps", [
+        {"date": old, "property_id": 5, "listing_id": 1, "price": 300, **home},
+        {"date": new, "property_id": 5, "listing_id": 1, "price": None, **home},
+        {"date": old, "property_id": 9, "listing_id": 2, "price": 200, "zip": "75001", "street_address": "1  a st"},
+        {"date": old, "property_id": 7, "listing_id": 3, "price": 50, "zip": None, "street_address": "2 B St"},
+        {"date": new, "property_id": None, "listing_id": 4, "price": 10, **home}])
+    pendings = table(spark, "pending_snaps", [])
+    sale = {"property_id": 9, "date": old, "sold_price": 250, **home}
+    solds = table(spark, "sold_records", [
+        {**sale, "load_date": old}, {**sale, "load_date": new}, {**sale, "sold_price": None},
+        {**sale, "date": day("2025-03-07"), "sold_price": 900}])
+    groups = property_groups([listings, pendings, solds])
+    got = {r.group_id: tuple(r)[1:] for r in property_register(listings, pendings, solds, groups).collect()}
+    assert got == {
+        5: ([5, 9], "1 A ST", "75001", True, False, new, 200, 3, old, 250),
+        7: ([7], None, None, False, False, old, 50, 0, None, None)}
