@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from hearth.llm.quality_rules import judge_documents
+from hearth.llm.quality_rules import ENDING_CHARS, PRIOR, judge_documents
 
 
 def plain_measures(text):
@@ -66,6 +68,36 @@ def test_word_order_and_whole_words_count(spark):
     assert sorted(r.doc_id for r in judged if r["quality"].kept) == list(range(60))
 
 
+def test_ratio_equals_that_of_plain_counts(spark):
+    """The likelihood ratio by counts of the n-grams themselves; so few do not collide."""
+    rng = random.Random(5)
+    vocabulary = ["sun", "moon", "river", "été", "ab", "house", "tree", "stone"]
+    texts = [" ".join(rng.choices(vocabulary, rng.choices((1, 2, 9), k=8), k=rng.randrange(1, 50)))
+             for _ in range(40)]
+    trusted = set(range(0, 40, 3))
+
+    def ngrams(text):
+        words = text.split()
+        ends = [w[-ENDING_CHARS:] for w in words]
+        return words, list(zip(ends, [*ends[1:], None]))
+
+    everything, good = Counter(), Counter()
+    for i, text in enumerate(texts):
+        for kind in ngrams(text):
+            everything.update(kind)
+            good.update(kind if i in trusted else ())
+    share = good.total() / everything.total()
+
+    def ratio(text):
+        return min(sum(math.log((good[g] + PRIOR * share) / (everything[g] + PRIOR) / share) for g in kind)
+                   / len(kind) for kind in ngrams(text))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = judge_documents(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id long"))
+    for r in judged.collect():
+        assert r["quality"].ratio == pytest.approx(ratio(r.text), abs=0.001)
+
+
 def test_without_trusted_text_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long")
