@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import glob
+import os
 
 import pytest
 
@@ -79,6 +80,37 @@ def test_streamed_delivery_in_several_files_loads_whole(spark, tmp_path):
         assert read_table(spark, wh.root, "sold_records").count() == 3
 
 
+def _batches(checkpoint) -> int:
+    return len([path for path in glob.glob(f"{checkpoint}/commits/*") if path.rsplit("/", 1)[1].isdigit()])
+
+
+def test_stream_applies_waiting_deliveries_together(spark, tmp_path):
+    wh = loads.create_empty_tables(spark, str(tmp_path / "store"))
+    for n, price in enumerate((5, 6, 7)):
+        lines = ["date,listing_id,price", f"2025-07-04,1,{price}", f"2025-07-04,{n + 2},{price}"]
+        spark.createDataFrame([(f"listings_{n}.csv", i, line) for i, line in enumerate(lines, 1)],
+                              FEED_LINES).write.parquet(str(tmp_path / f"landing/{n}"))
+    run_feed_stream(spark, str(tmp_path / "landing/*"), wh.root, "listings", str(tmp_path / "state"))
+    found = {r.listing_id: r.price for r in wh.read("listing_snaps").collect()}
+    assert found == {1: 7, 2: 5, 3: 6, 4: 7}
+    assert _batches(tmp_path / "state") == 1
+
+
+def test_streamed_csv_file_delivered_again_applies_after_the_first(spark, tmp_path):
+    wh = loads.create_empty_tables(spark, str(tmp_path / "store"))
+    for n, (name, rows) in enumerate((("listings_a.csv", ["1,5", "2,5"]), ("listings_b.csv", ["3,5"]),
+                                      ("listings_a.csv", ["1,6"]))):
+        path = tmp_path / f"landing/{n}/{name}"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(["date,listing_id,price", *[f"2025-07-04,{r}" for r in rows]]) + "\n")
+        os.utime(path, (1_750_000_000 + n, 1_750_000_000 + n))
+    run_feed_stream(spark, str(tmp_path / "landing/*"), wh.root, "listings", str(tmp_path / "state"),
+                    landing_format="csv")
+    found = {r.listing_id: r.price for r in wh.read("listing_snaps").collect()}
+    assert found == {1: 6, 2: 5, 3: 5}
+    assert _batches(tmp_path / "state") == 1
+
+
 def test_first_start_and_market_report(spark, sf_tiny):
     held = {r.table_name: r for r in loads.initialize_store(spark, sf_tiny).collect()}
     accepted = {r.table_name: r.loaded_rows for r in loads.weekly_load(spark, sf_tiny).collect()}
